@@ -8,7 +8,7 @@ RDD-based ``HashingTF`` of Spark MLlib.  Reference indices at 10,000 features:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 10000
@@ -20,24 +20,24 @@ def term_feature(term, num_features: int = NUM_FEATURES) -> Column:
     return F.pmod(F.hash(t), F.lit(num_features)).cast("int")
 
 
-def term_counts(terms, num_features: int = NUM_FEATURES) -> tuple[Column, Column]:
-    """Sparse term counts of an array of terms, computed inside the row.
+def with_term_counts(df: DataFrame, terms: Column, num_features: int = NUM_FEATURES,
+                     indices: str = "indices", values: str = "values") -> DataFrame:
+    """Add sparse term counts of an array of terms, computed inside each row.
 
-    Returns ``(indices, values)``: the distinct feature indices in ascending order and
-    how many terms map to each (colliding terms add).  The array is sorted once and
-    run-length encoded, so the cost is linear in the number of terms and nothing is
-    shuffled.
+    ``indices`` are the distinct feature indices in ascending order and ``values`` how
+    many terms map to each (colliding terms add).  The feature array is sorted once and
+    run-length encoded in separate projections, so every step is linear in the number
+    of terms (after the sort) and nothing is shuffled.
     """
-    arr = F.col(terms) if isinstance(terms, str) else terms
-    feats = F.array_sort(F.transform(arr, lambda t: term_feature(t, num_features)))
-    n = F.size(feats)
-    starts = F.filter(F.sequence(F.lit(0), n - 1),
-                      lambda i: (i == 0) | (F.get(feats, i) != F.get(feats, i - 1)))
-    indices = F.transform(starts, lambda s: F.get(feats, s))
-    values = F.transform(
-        starts,
-        lambda s, j: (F.coalesce(F.get(starts, j + 1), n) - s).cast("double"))
-    empty_i = F.array().cast("array<int>")
-    empty_v = F.array().cast("array<double>")
-    return (F.when(n > 0, indices).otherwise(empty_i),
-            F.when(n > 0, values).otherwise(empty_v))
+    feats = F.sort_array(F.transform(terms, lambda t: term_feature(t, num_features)))
+    staged = df.withColumn("_feats", feats).withColumn("_n", F.size("_feats"))
+    starts = F.filter(F.sequence(F.lit(0), F.col("_n") - 1),
+                      lambda i: (i == 0) | (F.get(F.col("_feats"), i)
+                                            != F.get(F.col("_feats"), i - 1)))
+    staged = staged.withColumn("_starts", F.when(F.col("_n") > 0, starts)
+                               .otherwise(F.array().cast("array<int>")))
+    idx = F.transform("_starts", lambda s: F.get(F.col("_feats"), s))
+    vals = F.transform("_starts", lambda s, j: (F.coalesce(F.get(F.col("_starts"), j + 1),
+                                                           F.col("_n")) - s).cast("double"))
+    return (staged.withColumn(indices, idx).withColumn(values, vals)
+            .drop("_feats", "_n", "_starts"))

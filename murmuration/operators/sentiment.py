@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murmuration.functions.hashing import NUM_FEATURES, term_counts
+from murmuration.functions.hashing import NUM_FEATURES, with_term_counts
 from murmuration.functions.text import tokens
 from murmuration.session import scratch_path
 
@@ -27,14 +27,8 @@ from murmuration.session import scratch_path
 def term_vectors(df: DataFrame, text: str = "text",
                  num_features: int = NUM_FEATURES) -> DataFrame:
     """Add ``size``, ``indices`` and ``values``: hashed counts of the text's words."""
-    idx, vals = term_counts(tokens(F.col(text)), num_features)
-    return (df.withColumn("size", F.lit(num_features).cast("int"))
-            .withColumn("indices", idx).withColumn("values", vals))
-
-
-def term_counts_of(text, num_features: int = NUM_FEATURES):
-    """``(indices, values)`` of hashed word counts of a text column."""
-    return term_counts(tokens(text), num_features)
+    sized = df.withColumn("size", F.lit(num_features).cast("int"))
+    return with_term_counts(sized, tokens(F.col(text)), num_features)
 
 
 def term_frequencies(reviews: DataFrame, key: str = "line_id",

@@ -13,15 +13,21 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.operators.windows import expand_to_windows, pane_start, window_end
 
 
+# Ship the per-partition summary code with the task, so executors need only pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
     counters = pd.Series(dtype="int64")
     total = 0

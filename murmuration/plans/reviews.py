@@ -150,9 +150,8 @@ def feed_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``status_id, margin, prediction`` (null for a status without text)."""
     _, _, weights = _model(spark, tables_dir)
     feed = read_table(spark, tables_dir, "feed_posts")
-    idx, vals = sm.term_counts_of(F.col("text"))
-    statuses = (feed.select("status_id", idx.alias("indices"), vals.alias("values"))
-                .groupBy("status_id")
+    vectors = sm.term_vectors(feed.select("status_id", "text"))
+    statuses = (vectors.groupBy("status_id")
                 .agg(F.any_value("indices").alias("indices"),
                      F.any_value("values").alias("values")))
     return sm.score(statuses, weights).select("status_id", "margin", "prediction")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,18 +34,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Taken from the context's checkpoint directory, which a cluster sets through
-    ``spark.checkpoint.dir``.  Raises if none is configured: job state must live in a
-    folder every executor and a restarted driver can reach.
+    ``spark.checkpoint.dir``.  Only a local-mode session, whose executors share the
+    driver's disk, gets a fresh temporary folder when none is set; on a cluster a
+    missing setting is an error, since state must live where every executor and a
+    restarted driver can reach it.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError("no checkpoint directory: set spark.checkpoint.dir or call "
-                       "SparkContext.setCheckpointDir with a shared folder")
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="murmuration-checkpoints-"))
+    else:
+        raise RuntimeError("no checkpoint directory: set spark.checkpoint.dir to a shared "
+                           "folder")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -58,3 +65,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing plain file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
