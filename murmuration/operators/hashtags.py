@@ -17,7 +17,9 @@ from murmuration.operators.ranking import global_positions, top_k, top_k_per_gro
 from murmuration.operators.statuses import distinct_statuses
 from murmuration.operators.windows import sliding_sums
 
-RANK_ORDER = [F.col("n").desc(), F.col("tag").asc()]
+def rank_order() -> list:
+    """Count descending, then tag ascending by code point."""
+    return [F.col("n").desc(), F.col("tag").asc()]
 
 
 def status_tags(feed: DataFrame, *extra: str) -> DataFrame:
@@ -38,13 +40,13 @@ def hashtag_counts(statuses: DataFrame) -> DataFrame:
 
 def ranked_hashtags(counts: DataFrame) -> DataFrame:
     """``rank, tag, n`` for every tag, ranks 1.. without gaps, computed in parallel."""
-    ranked = global_positions(counts, RANK_ORDER, "pos")
+    ranked = global_positions(counts, rank_order(), "pos")
     return ranked.select((F.col("pos") + 1).alias("rank"), "tag", "n")
 
 
 def top_hashtags(counts: DataFrame, k: int = 10) -> DataFrame:
     """``rank INT, tag, n`` for the ``k`` most frequent tags."""
-    return top_k(counts, RANK_ORDER, k).select(F.col("rank").cast("int"), "tag", "n")
+    return top_k(counts, rank_order(), k).select(F.col("rank").cast("int"), "tag", "n")
 
 
 def sliding_hashtag_counts(statuses: DataFrame, ts: str, size_seconds: int = 300,
@@ -57,7 +59,7 @@ def sliding_hashtag_counts(statuses: DataFrame, ts: str, size_seconds: int = 300
 
 def trending(window_counts: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` tags of every window: ``window_start, window_end, rank INT, tag, n``."""
-    return (top_k_per_group(window_counts, ["window_start"], RANK_ORDER, k)
+    return (top_k_per_group(window_counts, ["window_start"], rank_order(), k)
             .select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n"))
 
 
