@@ -27,14 +27,15 @@ def with_term_counts(df: DataFrame, terms: Column, num_features: int = NUM_FEATU
     ``indices`` are the distinct feature indices in ascending order and ``values`` how
     many terms map to each (colliding terms add).  The feature array is sorted once and
     run-length encoded in separate projections, so every step is linear in the number
-    of terms (after the sort) and nothing is shuffled.
+    of terms (after the sort) and nothing is shuffled.  A null array gives nulls.
     """
     feats = F.sort_array(F.transform(terms, lambda t: term_feature(t, num_features)))
     staged = df.withColumn("_feats", feats).withColumn("_n", F.size("_feats"))
     starts = F.filter(F.sequence(F.lit(0), F.col("_n") - 1),
                       lambda i: (i == 0) | (F.get(F.col("_feats"), i)
                                             != F.get(F.col("_feats"), i - 1)))
-    staged = staged.withColumn("_starts", F.when(F.col("_n") > 0, starts)
+    staged = staged.withColumn("_starts", F.when(F.col("_n").isNull(), F.lit(None))
+                               .when(F.col("_n") > 0, starts)
                                .otherwise(F.array().cast("array<int>")))
     idx = F.transform("_starts", lambda s: F.get(F.col("_feats"), s))
     vals = F.transform("_starts", lambda s, j: (F.coalesce(F.get(F.col("_starts"), j + 1),

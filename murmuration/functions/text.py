@@ -46,11 +46,15 @@ def char_count(text) -> Column:
     return F.when(t == "", F.lit(1)).otherwise(utf16_units.cast("int")).cast("int")
 
 
-def hashtags(text) -> Column:
-    """Words that start with ``#``, in text order, repeats kept; empty array for null."""
+def hashtags(text, null_as_empty: bool = True) -> Column:
+    """Words that start with ``#``, in text order, repeats kept.
+
+    Null text gives an empty array, or null with ``null_as_empty=False`` (used before
+    deduplication, so a delivery missing its text does not hide another's tags).
+    """
     t = _col(text)
-    return F.coalesce(F.filter(tokens(t), lambda w: w.startswith("#")),
-                      F.array().cast("array<string>"))
+    tags = F.filter(tokens(t), lambda w: w.startswith("#"))
+    return F.coalesce(tags, F.array().cast("array<string>")) if null_as_empty else tags
 
 
 def code_points(text) -> Column:

@@ -24,7 +24,7 @@ def rank_order() -> list:
 
 def status_tags(feed: DataFrame, *extra: str) -> DataFrame:
     """One row per status with its ``tags`` array (plus ``first_received_at``)."""
-    return distinct_statuses(feed, hashtags("text").alias("tags"), *extra)
+    return distinct_statuses(feed, hashtags("text", null_as_empty=False).alias("tags"), *extra)
 
 
 def tag_occurrences(statuses: DataFrame, *keep: str) -> DataFrame:

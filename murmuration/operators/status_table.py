@@ -24,7 +24,7 @@ COLUMNS = ("status_id", *ATTRIBUTES, "first_received_at", "last_received_at")
 def summarise(rows: DataFrame) -> DataFrame:
     """Per-status summary of feed rows: attributes and first/last delivery."""
     return (rows.groupBy("status_id")
-            .agg(*[F.any_value(a).alias(a) for a in ATTRIBUTES],
+            .agg(*[F.any_value(a, ignoreNulls=True).alias(a) for a in ATTRIBUTES],
                  F.min("received_at").alias("first_received_at"),
                  F.max("received_at").alias("last_received_at")))
 
@@ -55,7 +55,7 @@ class StatusTable:
                       "text string, first_received_at timestamp, last_received_at timestamp")
             return self.spark.createDataFrame([], schema)
         return (deltas.groupBy("status_id")
-                .agg(*[F.any_value(a).alias(a) for a in ATTRIBUTES],
+                .agg(*[F.any_value(a, ignoreNulls=True).alias(a) for a in ATTRIBUTES],
                      F.min("first_received_at").alias("first_received_at"),
                      F.max("last_received_at").alias("last_received_at"))
                 .select(*COLUMNS))

@@ -21,14 +21,16 @@ def distinct_statuses(feed: DataFrame, *values: Column | str,
     """One row per ``status_id`` with the given per-status columns.
 
     ``values`` are columns or expressions evaluated on each delivery before the
-    shuffle; since deliveries agree, any delivery's value is the status's value.
+    shuffle.  Deliveries agree, except that a field may be missing (null) from some
+    of them; the status takes a non-null value when any delivery has one, so values
+    that derive from a nullable field should be null when it is.
     With ``arrival`` the earliest ``received_at`` is added as ``first_received_at``.
     """
     cols = [F.col(v) if isinstance(v, str) else v for v in values]
     named = [c for c in cols]
     projected = feed.select("status_id", *( ["received_at"] if arrival else []), *named)
     names = [c for c in projected.columns if c not in ("status_id", "received_at")]
-    aggs = [F.any_value(F.col(n)).alias(n) for n in names]
+    aggs = [F.any_value(F.col(n), ignoreNulls=True).alias(n) for n in names]
     if arrival:
         aggs.append(F.min("received_at").alias("first_received_at"))
     return projected.groupBy("status_id").agg(*aggs)
@@ -42,7 +44,7 @@ def status_texts(feed: DataFrame) -> DataFrame:
 def delivery_summary(feed: DataFrame) -> DataFrame:
     """Per status: deliveries, first and last delivery time, and its attributes."""
     return (feed.groupBy("status_id")
-            .agg(*[F.any_value(a).alias(a) for a in STATUS_ATTRIBUTES],
+            .agg(*[F.any_value(a, ignoreNulls=True).alias(a) for a in STATUS_ATTRIBUTES],
                  F.count(F.lit(1)).alias("deliveries"),
                  F.min("received_at").alias("first_received_at"),
                  F.max("received_at").alias("last_received_at")))

@@ -9,15 +9,15 @@ from murmuration.functions.text import char_count, word_count
 
 
 def text_measures(text: Column | str = "text") -> list[Column]:
-    """Per-row measures to compute before any shuffle: has_text, n_words, n_chars."""
+    """Per-row measures to compute before any shuffle: n_words and n_chars, both null
+    exactly when the text is null."""
     t = F.col(text) if isinstance(text, str) else text
-    return [t.isNotNull().alias("has_text"), word_count(t).alias("n_words"),
-            char_count(t).alias("n_chars")]
+    return [word_count(t).alias("n_words"), char_count(t).alias("n_chars")]
 
 
 def stats_aggregates(count_name: str = "n_posts") -> list[Column]:
     """Partial-aggregatable sums over rows carrying ``text_measures``."""
-    return [F.count_if(F.col("has_text")).alias(count_name),
+    return [F.count("n_words").alias(count_name),
             F.sum("n_words").cast("long").alias("n_words"),
             F.sum("n_chars").cast("long").alias("n_chars")]
 

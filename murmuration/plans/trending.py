@@ -50,7 +50,7 @@ def window_text_stats(statuses: DataFrame, ts: str, size_seconds: int = WINDOW_S
                       slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Text statistics per window of ``ts`` over rows carrying ``text_measures``."""
     sums = sliding_sums(statuses, ts, [],
-                        {"n_posts": F.col("has_text").cast("long"),
+                        {"n_posts": F.col("n_words").isNotNull().cast("long"),
                          "n_words": F.col("n_words").cast("long"),
                          "n_chars": F.col("n_chars").cast("long")},
                         size_seconds, slide_seconds)

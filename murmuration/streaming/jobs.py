@@ -29,7 +29,7 @@ def _tag_rows(ts: str):
 
 def _stat_rows(ts: str):
     def contribute(new: DataFrame) -> DataFrame:
-        return new.select(ts, F.col("has_text").cast("long").alias("n_posts"),
+        return new.select(ts, F.col("n_words").isNotNull().cast("long").alias("n_posts"),
                           F.col("n_words").cast("long").alias("n_words"),
                           F.col("n_chars").cast("long").alias("n_chars"))
     return contribute
@@ -55,7 +55,7 @@ def trending_job(spark: SparkSession, root: str, k: int = TOP_K,
                  delay_seconds: int = 60) -> WindowedFeedJob:
     """Top ``k`` hashtags per arrival-time window."""
     return WindowedFeedJob(spark, root, ts="first_received_at",
-                           status_values=[hashtags("text").alias("tags")],
+                           status_values=[hashtags("text", null_as_empty=False).alias("tags")],
                            contribute=_tag_rows("first_received_at"), keys=["tag"],
                            measures=["n"], finish=_top(k), size_seconds=size_seconds,
                            slide_seconds=slide_seconds, delay_seconds=delay_seconds)
@@ -67,7 +67,7 @@ def event_time_trending_job(spark: SparkSession, root: str, k: int = TOP_K,
     """Top ``k`` hashtags per creation-time window; statuses first delivered more than
     ``lateness_seconds`` after creation go to the late side output."""
     return WindowedFeedJob(spark, root, ts="created_at",
-                           status_values=["created_at", hashtags("text").alias("tags")],
+                           status_values=["created_at", hashtags("text", null_as_empty=False).alias("tags")],
                            contribute=_tag_rows("created_at"), keys=["tag"], measures=["n"],
                            finish=_top(k), size_seconds=size_seconds,
                            slide_seconds=slide_seconds, delay_seconds=delay_seconds,
@@ -78,7 +78,7 @@ def hashtag_window_counts_job(spark: SparkSession, root: str, size_seconds: int
                               slide_seconds: int = 30, delay_seconds: int = 60) -> WindowedFeedJob:
     """Every hashtag's count per arrival-time window, appended as windows finish."""
     return WindowedFeedJob(spark, root, ts="first_received_at",
-                           status_values=[hashtags("text").alias("tags")],
+                           status_values=[hashtags("text", null_as_empty=False).alias("tags")],
                            contribute=_tag_rows("first_received_at"), keys=["tag"],
                            measures=["n"], finish=_counts, size_seconds=size_seconds,
                            slide_seconds=slide_seconds, delay_seconds=delay_seconds)

@@ -1,0 +1,34 @@
+"""Every query with a DuckDB reference statement returns the statement's rows.
+
+Run on the sf0.01 tables and on the small tables with nulls, repeats and odd rows.
+"""
+
+import pytest
+
+from murmuration.plans import draws, feed, geo, reviews, stations, streams, trending
+from tests.compare import assert_same
+
+MODULES = [draws, feed, geo, reviews, stations, streams, trending]
+STREAMING = {"trending_hashtags_stream", "window_text_stats_stream", "batch_text_stats_stream",
+             "feed_ingest_stream", "hashtag_window_counts_stream",
+             "event_time_trending_hashtags_stream"}
+
+
+def pairs():
+    out = []
+    for mod in MODULES:
+        for name in sorted(dir(mod)):
+            if name.endswith("_SQL") and not name.startswith("_"):
+                query = name[:-4].lower()
+                out.append(pytest.param(getattr(mod, query), getattr(mod, name), id=query))
+    return out
+
+
+@pytest.mark.parametrize("query,sql", pairs())
+def test_matches_reference_sql(spark, tables, query, sql):
+    assert_same(query(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("query,sql", [p for p in pairs() if p.id not in STREAMING])
+def test_matches_reference_sql_on_odd_rows(spark, odd_tables, query, sql):
+    assert_same(query(spark, odd_tables), odd_tables, sql)
