@@ -19,7 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmuration.session import checkpoint_root
+from murmuration.session import materialize
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
@@ -47,7 +47,6 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     if executors are lost and tasks rerun.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_bits = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
     ranged = (df.repartitionByRange(n_ranges, *order)
@@ -55,7 +54,7 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), part_bits)))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     sizes = dict(ranged.groupBy("_range").count().collect())  # one row per range
     n_parts = max(sizes) + 1 if sizes else 1
     offsets = [0] + list(accumulate(sizes.get(i, 0) for i in range(n_parts)))[:-1]

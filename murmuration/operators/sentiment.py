@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from murmuration.functions.hashing import NUM_FEATURES, with_term_counts
 from murmuration.functions.text import tokens
-from murmuration.session import scratch_path
+from murmuration.session import materialize, scratch_path
 
 
 def term_vectors(df: DataFrame, text: str = "text",
@@ -60,9 +60,12 @@ def train_test_split(examples: DataFrame, key: str = "line_id", fraction: float
     """``key, split`` with split ``'train'`` or ``'test'``.
 
     Unchosen examples equal to a training example in label and vector are dropped,
-    duplicates among test examples stay.
+    duplicates among test examples stay.  The examples are checkpointed to the
+    session's checkpoint folder.
     """
-    chosen = examples.withColumn("_train", keyed_sample(key, fraction, seed))
+    # Materialise the examples once: both sides of the anti join read them, and the
+    # join's inferred null filters would otherwise re-run the in-row feature code.
+    chosen = materialize(examples).withColumn("_train", keyed_sample(key, fraction, seed))
     train = chosen.where("_train")
     rest = chosen.where(~F.col("_train"))
     test = rest.join(train.select("label", "indices", "values"),

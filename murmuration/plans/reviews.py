@@ -10,7 +10,7 @@ from murmuration.operators import sentiment as sm
 from murmuration.operators.ranking import top_k_per_group
 from murmuration.operators.text_stats import text_stats
 from murmuration.plans.sql_text import CHARS, TOKENS
-from murmuration.session import scratch_path
+from murmuration.session import materialize, scratch_path
 from murmuration.sources import lines
 from murmuration.sources.tables import read_table
 
@@ -84,7 +84,7 @@ def review_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _model(spark: SparkSession, tables_dir: str):
     """Examples, their split and the weights trained on the training rows."""
-    examples = labelled_examples(spark, tables_dir)
+    examples = materialize(labelled_examples(spark, tables_dir))
     split = sm.train_test_split(examples, "line_id", FRACTION, SEED)
     train = examples.join(split.where(F.col("split") == "train").select("line_id"), "line_id")
     weights = sm.svm_train(train, work_path=scratch_path(spark, "svm-features"))

@@ -54,6 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df):
+    """Checkpoint ``df`` eagerly to the checkpoint folder and return the saved copy.
+
+    Used where a DataFrame is read several times or its lineage is costly to rerun;
+    the copy survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
