@@ -22,9 +22,20 @@ def rank_order() -> list:
     return [F.col("n").desc(), F.col("tag").asc()]
 
 
-def status_tags(feed: DataFrame, *extra: str) -> DataFrame:
-    """One row per status with its ``tags`` array (plus ``first_received_at``)."""
-    return distinct_statuses(feed, hashtags("text", null_as_empty=False).alias("tags"), *extra)
+def status_tags(feed: DataFrame, *extra: str, arrival: bool = False) -> DataFrame:
+    """One row per status that has text, with its ``tags`` array and the per-status
+    columns ``extra``.
+
+    Deliveries of a status with text agree, and deliveries without text carry no tags,
+    so a ``distinct`` over ``(status_id, *extra, tags)`` deduplicates with hash
+    aggregation and a map-side combine.  With ``arrival`` the earliest delivery of the
+    status (whether or not it carried the text) is added as ``first_received_at``.
+    """
+    tags = hashtags("text", null_as_empty=False).alias("tags")
+    if arrival:
+        return distinct_statuses(feed, tags, *extra).where(F.col("tags").isNotNull())
+    return (feed.where(F.col("text").isNotNull())
+            .select("status_id", *extra, tags).distinct())
 
 
 def tag_occurrences(statuses: DataFrame, *keep: str) -> DataFrame:

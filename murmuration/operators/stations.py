@@ -15,8 +15,12 @@ from pyspark.sql import types as T
 
 
 def distinct_stations(stations: DataFrame) -> DataFrame:
-    """One row per ``station_id`` (repeated rows are identical copies)."""
-    return stations.dropDuplicates(["station_id"])
+    """One row per ``station_id``.
+
+    Repeated rows of a station are identical copies, so a ``distinct`` over the whole
+    row deduplicates with hash aggregation (the nested list is part of the key).
+    """
+    return stations.distinct()
 
 
 def flatten_stations(stations: DataFrame) -> DataFrame:

@@ -45,15 +45,21 @@ def post_char_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("status_id", "char_count")
 
 
+def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ``(status_id, text)`` of the statuses that have text (hash dedup)."""
+    return (feed(spark, tables_dir).where(F.col("text").isNotNull())
+            .select("status_id", "text").distinct())
+
+
 def post_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per word occurrence with its 0-based position."""
-    s = st.status_texts(feed(spark, tables_dir))
+    s = _texts(spark, tables_dir)
     return s.select("status_id", F.posexplode(tokens("text")).alias("pos", "word"))
 
 
 def post_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per code point with its UTF-16 width."""
-    s = st.status_texts(feed(spark, tables_dir))
+    s = _texts(spark, tables_dir)
     exploded = s.select("status_id", F.posexplode(code_points("text")).alias("pos", "ch"))
     units = F.when(F.col("ch") == "", F.lit(1)).otherwise(code_point_units("ch"))
     return exploded.select("status_id", "pos", "ch", units.cast("int").alias("units"))
@@ -61,7 +67,7 @@ def post_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag occurrences with their word position."""
-    s = st.status_texts(feed(spark, tables_dir))
+    s = _texts(spark, tables_dir)
     words = s.select("status_id", F.posexplode(tokens("text")).alias("pos", "tag"))
     return words.where(F.col("tag").startswith("#"))
 

@@ -77,7 +77,7 @@ def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_trending(feed: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` hashtags per arrival-time window (status placed at first delivery)."""
-    s = ht.status_tags(feed)
+    s = ht.status_tags(feed, arrival=True)
     counts = ht.sliding_hashtag_counts(s, "first_received_at", WINDOW_SECONDS, SLIDE_SECONDS)
     return ht.trending(counts, k)
 
