@@ -84,3 +84,24 @@ def trending_report(top: DataFrame) -> DataFrame:
     text = F.concat(F.lit("\nTop 10 hashtags:\n"),
                     F.array_join(F.transform("_lines", lambda s: s["line"]), ""))
     return body.select("window_start", "window_end", text.alias("report"))
+
+
+def bursts(window_counts: DataFrame, size_seconds: int = 300, min_count: int = 10,
+           min_ratio: float = 3.0) -> DataFrame:
+    """Tags whose count in a window is at least ``min_ratio`` times their count in the
+    window one window length earlier (0 when absent), with at least ``min_count``
+    occurrences.
+
+    The earlier count is an equi-join of the window counts with themselves shifted by
+    one window length, on ``(window_start, tag)``; both sides come from the same
+    aggregate, so Spark reuses its shuffle.
+    """
+    shift = F.lit(size_seconds * 1_000_000)
+    earlier = window_counts.select(
+        F.timestamp_micros(F.unix_micros("window_start") + shift).alias("window_start"),
+        "tag", F.col("n").alias("n_prev"))
+    joined = (window_counts.where(F.col("n") >= min_count)
+              .join(earlier, ["window_start", "tag"], "left")
+              .withColumn("n_prev", F.coalesce("n_prev", F.lit(0)).cast("long")))
+    return (joined.where(F.col("n") >= F.lit(min_ratio) * F.col("n_prev"))
+            .select("window_start", "window_end", "tag", "n", "n_prev"))

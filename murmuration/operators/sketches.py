@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmuration.session import materialize
 from murmuration.operators.windows import expand_to_windows, pane_start, window_end
 
 
@@ -63,8 +64,10 @@ def heavy_hitters(items: DataFrame, item_col: str, min_share: float,
     summaries = items.select(F.col(item_col).alias("item")).where(F.col("item").isNotNull()) \
         .mapInPandas(lambda it: _misra_gries(it, capacity),
                      schema=f"item {col_type}, n long, total long")
-    merged = (summaries.groupBy("item")
-              .agg(F.sum("n").alias("n_est"), F.sum("total").alias("_total")))
+    # The merged summaries hold at most ``capacity`` rows per input partition; saving
+    # them once lets the total and the filter read them without a second input pass.
+    merged = materialize(summaries.groupBy("item")
+                         .agg(F.sum("n").alias("n_est"), F.sum("total").alias("_total")))
     total = merged.where(F.col("item").isNull()).select(F.col("_total").alias("T"))
     return (merged.where(F.col("item").isNotNull())
             .crossJoin(F.broadcast(total))

@@ -111,6 +111,12 @@ def approx_distinct_hashtags_per_window(spark: SparkSession, tables_dir: str) ->
         .withColumnRenamed("n_est", "n_tags_est")
 
 
+def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags that burst: at least 10 uses in a creation-time window and at least three
+    times their count in the window five minutes earlier."""
+    return ht.bursts(sliding_hashtag_counts(spark, tables_dir), WINDOW_SECONDS, 10, 3.0)
+
+
 # Windows of a status: ten starts, from its 30-second pane back by nine slides.
 _WINDOWS_OF = ("(SELECT s.*, time_bucket(INTERVAL 30 SECOND, s.{ts}) - k * INTERVAL 30 SECOND "
                "AS window_start FROM {src} s, range(10) r(k))")
@@ -154,3 +160,9 @@ TRENDING_REPORT_LINES_SQL = (
     "SELECT window_start, window_end, chr(10) || 'Top 10 hashtags:' || chr(10) || "
     "string_agg('(' || CAST(n AS VARCHAR) || ',' || tag || ')' || chr(10), '' ORDER BY rank) "
     f"AS report FROM ({_ARRIVAL_TRENDING_SQL}) GROUP BY window_start, window_end")
+
+HASHTAG_BURSTS_SQL = (
+    "SELECT c.window_start, c.window_end, c.tag, c.n, coalesce(p.n, 0) AS n_prev "
+    f"FROM ({SLIDING_HASHTAG_COUNTS_SQL}) c LEFT JOIN ({SLIDING_HASHTAG_COUNTS_SQL}) p "
+    "ON p.tag = c.tag AND p.window_start + INTERVAL 300 SECOND = c.window_start "
+    "WHERE c.n >= 10 AND c.n >= 3.0 * coalesce(p.n, 0)")
