@@ -2,7 +2,7 @@
 
 A term's feature index is ``pmod(hash(term), num_features)`` where ``hash`` is Spark's
 32-bit MurmurHash3 (seed 42) over the UTF-8 bytes, the same index space as the
-RDD-based ``HashingTF`` of Spark MLlib.  Reference indices at 10,000 features:
+RDD-based ``HashingTF`` of Spark MLlib.  Known indices at 10,000 features:
 'good' 6168, 'bad' 7086, 'movie' 1305, '' 3372, 'é' 6806, '😀' 5379.
 """
 

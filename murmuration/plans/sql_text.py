@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference statements of the plans.
+"""DuckDB expressions shared by the expected-result statements of the plans.
 
 They restate the word and character rules of ``functions.text`` for DuckDB, whose
 lists are one-based and whose ``length`` counts code points.

@@ -1,4 +1,4 @@
-"""Every query with a DuckDB reference statement returns the statement's rows.
+"""Every query with a DuckDB statement of its expected result returns the same rows.
 
 Run on the sf0.01 tables and on the small tables with nulls, repeats and odd rows.
 """
@@ -25,10 +25,10 @@ def pairs():
 
 
 @pytest.mark.parametrize("query,sql", pairs())
-def test_matches_reference_sql(spark, tables, query, sql):
+def test_matches_duckdb_statement(spark, tables, query, sql):
     assert_same(query(spark, tables), tables, sql)
 
 
 @pytest.mark.parametrize("query,sql", [p for p in pairs() if p.id not in STREAMING])
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, query, sql):
+def test_matches_duckdb_statement_on_odd_rows(spark, odd_tables, query, sql):
     assert_same(query(spark, odd_tables), odd_tables, sql)
