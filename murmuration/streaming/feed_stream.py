@@ -15,6 +15,7 @@ with an anti join, so redeliveries are ignored however late they come.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +58,10 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None,
     """Rows written by earlier batches (partition column ``batch``), or None."""
     if not path_exists(spark, root):
         return None
-    df = spark.read.parquet(root)
+    try:
+        df = spark.read.parquet(root)
+    except AnalysisException:  # the folder exists but no batch has written yet
+        return None
     if before is not None:
         df = df.where(F.col("batch") < before)
     if only is not None:
@@ -73,11 +77,19 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
 
 
 class StatusLedger:
-    """Statuses seen so far, one folder per micro-batch under ``path``."""
+    """Statuses seen so far, one folder per micro-batch under ``path``.
+
+    With ``horizon_seconds`` a batch only checks statuses first delivered within that
+    many seconds before its earliest row; Parquet min/max statistics then skip older
+    files, so the cost per batch stops growing with the stream's history.  Without it
+    (the default) every earlier status is checked, which is exact for redeliveries of
+    any age.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, horizon_seconds: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.horizon = horizon_seconds
 
     def new_statuses(self, rows: DataFrame, batch_id: int, values: list[Column | str]) -> DataFrame:
         """Statuses whose first delivery is in this batch, with ``first_received_at``
@@ -85,6 +97,11 @@ class StatusLedger:
         firsts = distinct_statuses(rows, *values)
         prior = read_batches(self.spark, self.path, before=batch_id)
         if prior is not None:
+            if self.horizon is not None:
+                earliest = rows.agg(F.min("received_at")).first()[0]
+                if earliest is not None:
+                    since = F.lit(earliest) - F.make_dt_interval(secs=F.lit(self.horizon))
+                    prior = prior.where(F.col("first_received_at") >= since)
             firsts = firsts.join(prior.select("status_id"), "status_id", "left_anti")
         return write_batch(firsts, self.path, batch_id)
 

@@ -42,7 +42,8 @@ class WindowedFeedJob:
                  keys: list[str], measures: list[str],
                  finish: Callable[[DataFrame], DataFrame],
                  size_seconds: int = 300, slide_seconds: int = 30,
-                 delay_seconds: int = 60, lateness_seconds: int | None = None):
+                 delay_seconds: int = 60, lateness_seconds: int | None = None,
+                 dedup_horizon_seconds: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ts = ts
@@ -55,7 +56,7 @@ class WindowedFeedJob:
         self.slide = slide_seconds
         self.delay = delay_seconds
         self.lateness = lateness_seconds
-        self.ledger = StatusLedger(spark, f"{self.root}/statuses")
+        self.ledger = StatusLedger(spark, f"{self.root}/statuses", dedup_horizon_seconds)
         self.state_path = f"{self.root}/panes"
         self.meta_path = f"{self.root}/clock"
         self.out_path = f"{self.root}/windows"
