@@ -37,27 +37,35 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 
 
 def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
-                     num_ranges: int | None = None) -> DataFrame:
+                     num_ranges: int | None = None,
+                     rows_per_range: int = 2_000_000) -> DataFrame:
     """Add the 0-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) so positions are
-    deterministic.  The range-partitioned, locally numbered rows are checkpointed to
-    the session's checkpoint folder: range bounds come from a sample, and fixing the
-    partitioning once keeps the per-range counts and the numbered rows consistent even
-    if executors are lost and tasks rerun.
+    deterministic.  The number of ranges is the larger of the shuffle partition count
+    and ``rows / rows_per_range``, so a range stays small enough to sort in one task
+    at any input size.  The range-partitioned, locally numbered rows are checkpointed
+    to the session's checkpoint folder: range bounds come from a sample, and fixing
+    the partitioning once keeps the per-range counts and the numbered rows consistent
+    even if executors are lost and tasks rerun.  The offsets (one row per range) are
+    joined back by broadcast.
     """
     spark = df.sparkSession
-    n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if num_ranges is None:
+        n_rows = df.count()
+        base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_ranges = max(base, -(-n_rows // rows_per_range))
     part_bits = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
-    ranged = (df.repartitionByRange(n_ranges, *order)
+    ranged = (df.repartitionByRange(num_ranges, *order)
               .sortWithinPartitions(*order)
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), part_bits)))
     ranged = materialize(ranged)
-    sizes = dict(ranged.groupBy("_range").count().collect())  # one row per range
-    n_parts = max(sizes) + 1 if sizes else 1
-    offsets = [0] + list(accumulate(sizes.get(i, 0) for i in range(n_parts)))[:-1]
-    offset = F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range"))
-    return (ranged.withColumn(pos_col, offset + F.col("_local"))
-            .drop("_range", "_local"))
+    sizes = sorted(ranged.groupBy("_range").count().collect())  # one row per range
+    starts = [0] + list(accumulate(n for _, n in sizes))[:-1]
+    offsets = spark.createDataFrame([(r, o) for (r, _), o in zip(sizes, starts)],
+                                    "_range int, _offset long")
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn(pos_col, F.col("_offset") + F.col("_local"))
+            .drop("_range", "_local", "_offset"))

@@ -32,11 +32,12 @@ def bucket_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_ordered(df: DataFrame, path: str) -> DataFrame:
-    """Write rows range partitioned and sorted by ``pos`` so files follow the order,
-    then read them back."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, "pos").sortWithinPartitions("pos")
-     .write.mode("overwrite").parquet(path))
+    """Write rows that ``global_positions`` numbered and read them back.
+
+    Its output is still split into the sorted ranges, in range order, so each range
+    becomes one file and the files follow the order without another shuffle.
+    """
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
