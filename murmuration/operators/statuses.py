@@ -27,8 +27,7 @@ def distinct_statuses(feed: DataFrame, *values: Column | str,
     With ``arrival`` the earliest ``received_at`` is added as ``first_received_at``.
     """
     cols = [F.col(v) if isinstance(v, str) else v for v in values]
-    named = [c for c in cols]
-    projected = feed.select("status_id", *( ["received_at"] if arrival else []), *named)
+    projected = feed.select("status_id", *(["received_at"] if arrival else []), *cols)
     names = [c for c in projected.columns if c not in ("status_id", "received_at")]
     aggs = [F.any_value(F.col(n), ignoreNulls=True).alias(n) for n in names]
     if arrival:

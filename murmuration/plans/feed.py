@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.functions.text import (char_count, code_point_units, code_points,
-                                        hashtags, tokens, word_count)
+from murmuration.functions.text import (char_count, code_point_units, code_points, tokens,
+                                        word_count)
 from murmuration.operators import statuses as st
 from murmuration.operators.status_table import StatusTable
 from murmuration.operators.text_stats import stats_aggregates, text_measures, with_averages

@@ -90,8 +90,7 @@ def trending_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags holding at least 0.1% of all occurrences, counts within 0.05%."""
     occ = ht.tag_occurrences(_tag_statuses(spark, tables_dir))
-    return heavy_hitters(occ, "tag", min_share=0.001, max_error_share=0.0005) \
-        .withColumnRenamed("n_est", "n_est")
+    return heavy_hitters(occ, "tag", min_share=0.001, max_error_share=0.0005)
 
 
 def approx_distinct_authors_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,3 +60,17 @@ def test_positions_with_a_hot_value(spark):
     assert got == sorted((r["v"], r["k"]) for r in df.collect())
     sizes = ranked.groupBy(F.floor(F.col("pos") / 1000)).count().collect()
     assert all(s["count"] <= 1000 for s in sizes)
+
+
+def test_positions_size_ranges_from_rows(spark):
+    df = spark.range(5000).select(F.col("id").alias("k"), (F.col("id") * 7919 % 1000).alias("v"))
+    ranked = global_positions(df, [F.col("v").desc(), F.col("k").asc()], "pos", rows_per_range=300)
+    got = [(r["v"], r["k"]) for r in ranked.orderBy("pos").collect()]
+    assert got == sorted(((r["v"], r["k"]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+
+
+def test_generated_draws_are_stable(spark):
+    from murmuration.sources.generated import random_integers
+    a = random_integers(spark, 1000, 50, seed=3).collect()
+    b = random_integers(spark, 1000, 50, seed=3).repartition(7).orderBy("draw_id").collect()
+    assert a == b and all(0 <= r["value"] < 50 for r in a)
