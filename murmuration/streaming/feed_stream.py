@@ -55,7 +55,16 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, before: int | None = None,
                  only: int | None = None) -> DataFrame | None:
-    """Rows written by earlier batches (partition column ``batch``), or None."""
+    """Rows written by batches (partition column ``batch``), or None.
+
+    ``only`` reads that batch's folder directly, so the cost does not grow with the
+    number of batches; the other forms list every batch folder.
+    """
+    if only is not None:
+        path = batch_folder(root, only)
+        if not path_exists(spark, path):
+            return None
+        return spark.read.parquet(path).withColumn("batch", F.lit(only))
     if not path_exists(spark, root):
         return None
     try:
@@ -64,8 +73,6 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None,
         return None
     if before is not None:
         df = df.where(F.col("batch") < before)
-    if only is not None:
-        df = df.where(F.col("batch") == only)
     return df
 
 
