@@ -86,23 +86,78 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
 class StatusLedger:
     """Statuses seen so far, one folder per micro-batch under ``path``.
 
+    Every ``index_every`` batches the ids and arrival times of all statuses so far are
+    saved as one index snapshot (``<path>_index/upto=<batch>``).  A batch checks its
+    statuses against the latest snapshot plus the few batch folders written after it,
+    read by direct path, so no batch lists the whole history.
+
     With ``horizon_seconds`` a batch only checks statuses first delivered within that
     many seconds before its earliest row; Parquet min/max statistics then skip older
-    files, so the cost per batch stops growing with the stream's history.  Without it
-    (the default) every earlier status is checked, which is exact for redeliveries of
-    any age.
+    row groups, so the cost per batch stops growing with the stream's history.
+    Without it (the default) every earlier status is checked, which is exact for
+    redeliveries of any age.
     """
 
-    def __init__(self, spark: SparkSession, path: str, horizon_seconds: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, horizon_seconds: int | None = None,
+                 index_every: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.index_path = f"{self.path}_index"
         self.horizon = horizon_seconds
+        self.every = index_every
+
+    def _index_folder(self, upto: int) -> str:
+        return f"{self.index_path}/upto={upto}"
+
+    def _read_paths(self, paths: list[str]) -> DataFrame | None:
+        present = [p for p in paths if path_exists(self.spark, p)]
+        if not present:
+            return None
+        return self.spark.read.parquet(*present).select("status_id", "first_received_at")
+
+    def _prior(self, batch_id: int) -> DataFrame | None:
+        """Statuses of batches before ``batch_id``: a snapshot and the batches after it."""
+        upto = (batch_id // self.every) * self.every - 1
+        parts = []
+        if upto >= 0:
+            snapshot = self._read_paths([self._index_folder(upto)])
+            if snapshot is None:  # written by an older layout or not yet: rebuild it
+                snapshot = self._build_index(upto)
+            parts.append(snapshot)
+        recent = self._read_paths([batch_folder(self.path, b) for b in range(upto + 1, batch_id)])
+        if recent is not None:
+            parts.append(recent)
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _build_index(self, upto: int) -> DataFrame | None:
+        """Save the ids of batches ``0..upto`` as a snapshot, from the previous one."""
+        prev = upto - self.every
+        parts = []
+        if prev >= 0:
+            base = self._read_paths([self._index_folder(prev)])
+            parts.append(base if base is not None else self._build_index(prev))
+        recent = self._read_paths([batch_folder(self.path, b) for b in range(prev + 1, upto + 1)])
+        if recent is not None:
+            parts.append(recent)
+        parts = [p for p in parts if p is not None]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        out.write.mode("overwrite").parquet(self._index_folder(upto))
+        return self.spark.read.parquet(self._index_folder(upto))
 
     def new_statuses(self, rows: DataFrame, batch_id: int, values: list[Column | str]) -> DataFrame:
         """Statuses whose first delivery is in this batch, with ``first_received_at``
         and ``values`` (evaluated per delivery before the shuffle)."""
         firsts = distinct_statuses(rows, *values)
-        prior = read_batches(self.spark, self.path, before=batch_id)
+        prior = self._prior(batch_id)
         if prior is not None:
             if self.horizon is not None:
                 earliest = rows.agg(F.min("received_at")).first()[0]
@@ -110,7 +165,10 @@ class StatusLedger:
                     since = F.lit(earliest) - F.make_dt_interval(secs=F.lit(self.horizon))
                     prior = prior.where(F.col("first_received_at") >= since)
             firsts = firsts.join(prior.select("status_id"), "status_id", "left_anti")
-        return write_batch(firsts, self.path, batch_id)
+        written = write_batch(firsts, self.path, batch_id)
+        if (batch_id + 1) % self.every == 0:
+            self._build_index(batch_id)
+        return written
 
     def read(self) -> DataFrame | None:
         seen = read_batches(self.spark, self.path)

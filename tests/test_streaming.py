@@ -99,7 +99,8 @@ def test_preview_limits_each_second(spark, tables, slices):
 def test_ledger_horizon_bounds_the_check(spark):
     import datetime as dt
     from murmuration.streaming.feed_stream import StatusLedger
-    ledger = StatusLedger(spark, scratch_path(spark, "t-ledger"), horizon_seconds=60)
+    ledger = StatusLedger(spark, scratch_path(spark, "t-ledger"), horizon_seconds=60,
+                          index_every=2)
     schema = ("status_id long, user_id long, created_at timestamp, received_at timestamp, "
               "lang string, text string")
     t = dt.datetime(2026, 1, 1)
@@ -115,3 +116,22 @@ def test_ledger_horizon_bounds_the_check(spark):
     assert seen[0] == [(1, at(0)), (2, at(5))]
     assert seen[1] == [(3, at(31))]
     assert seen[2] == [(2, at(300))]  # older than the horizon, so not recognised
+
+
+def test_ledger_snapshots_keep_every_status(spark):
+    import datetime as dt
+    from murmuration.streaming.feed_stream import StatusLedger
+    ledger = StatusLedger(spark, scratch_path(spark, "t-index"), index_every=3)
+    schema = ("status_id long, user_id long, created_at timestamp, received_at timestamp, "
+              "lang string, text string")
+    t = dt.datetime(2026, 1, 1)
+    new_per_batch = []
+    for b in range(10):
+        # status b is new; status 0 and status b - 1 come again
+        rows = [(b, 1, t, t + dt.timedelta(seconds=b), "en", "x"),
+                (0, 1, t, t + dt.timedelta(seconds=b), "en", "x"),
+                (max(b - 1, 0), 1, t, t + dt.timedelta(seconds=b), "en", "x")]
+        got = ledger.new_statuses(spark.createDataFrame(rows, schema), b, ["text"])
+        new_per_batch.append(sorted(r["status_id"] for r in got.collect()))
+    assert new_per_batch == [[0]] + [[b] for b in range(1, 10)]
+    assert ledger.read().count() == 10
