@@ -63,13 +63,23 @@ def bucket_sort(df: DataFrame, key: str, value: str = "value", buckets: int = 5,
     Buckets ascend; inside a bucket values ascend (or descend), ties broken by ``key``.
     With ``descending``, ``pos_in_bucket`` is also returned.
     """
+    if descending:
+        return sort_within_buckets(df, key, [F.col(value).desc()], value, buckets)
     bucketed = with_bucket(df.where(F.col(value).isNotNull()), value, buckets)
-    inner = F.col(value).desc() if descending else F.col(value).asc()
-    order = [F.col("bucket").asc(), inner, F.col(key).asc()]
-    ranked = global_positions(bucketed, order, "pos")
-    if not descending:
-        return ranked
-    starts = ranked.groupBy("bucket").agg(F.min("pos").alias("_start"))
+    order = [F.col("bucket").asc(), F.col(value).asc(), F.col(key).asc()]
+    return global_positions(bucketed, order, "pos")
+
+
+def sort_within_buckets(df: DataFrame, key: str, order: list[Column], value: str = "value",
+                        buckets: int = 5) -> DataFrame:
+    """Bucket non-null values and order each bucket by the caller's ``order``.
+
+    Buckets stay ascending; inside a bucket rows follow ``order`` (any column
+    orderings), then ``key``.  Adds ``pos`` (global) and ``pos_in_bucket``.
+    """
+    bucketed = with_bucket(df.where(F.col(value).isNotNull()), value, buckets)
+    ranked = global_positions(bucketed, [F.col("bucket").asc(), *order, F.col(key).asc()], "pos")
+    starts = ranked.groupBy("bucket").agg(F.min("pos").alias("_start"))  # one row per bucket
     return (ranked.join(F.broadcast(starts), "bucket")
             .withColumn("pos_in_bucket", F.col("pos") - F.col("_start"))
             .drop("_start"))

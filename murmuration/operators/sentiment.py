@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from murmuration.functions.hashing import NUM_FEATURES, with_term_counts
 from murmuration.functions.text import tokens
+from murmuration.operators.sets import subtract_rows
 from murmuration.session import materialize, scratch_path
 
 
@@ -68,8 +69,7 @@ def train_test_split(examples: DataFrame, key: str = "line_id", fraction: float
     chosen = materialize(examples).withColumn("_train", keyed_sample(key, fraction, seed))
     train = chosen.where("_train")
     rest = chosen.where(~F.col("_train"))
-    test = rest.join(train.select("label", "indices", "values"),
-                     ["label", "indices", "values"], "left_anti")
+    test = subtract_rows(rest, train, ["label", "indices", "values"])
     return (train.select(key, F.lit("train").alias("split"))
             .unionByName(test.select(key, F.lit("test").alias("split"))))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from murmuration.operators import buckets as bk
 from murmuration.session import scratch_path
@@ -51,8 +52,8 @@ def bucket_sort_draws(spark: SparkSession, tables_dir: str,
 
 def sort_within_buckets_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buckets ascending, values descending inside each bucket."""
-    ordered = bk.bucket_sort(_draws(spark, tables_dir), "draw_id", "value", BUCKETS,
-                             descending=True)
+    ordered = bk.sort_within_buckets(_draws(spark, tables_dir), "draw_id",
+                                     [F.col("value").desc()], "value", BUCKETS)
     return ordered.select("draw_id", "value", "bucket", "pos_in_bucket", "pos")
 
 

@@ -74,3 +74,17 @@ def test_generated_draws_are_stable(spark):
     a = random_integers(spark, 1000, 50, seed=3).collect()
     b = random_integers(spark, 1000, 50, seed=3).repartition(7).orderBy("draw_id").collect()
     assert a == b and all(0 <= r["value"] < 50 for r in a)
+
+
+def test_caller_order_within_buckets(spark):
+    df = _draws(spark, SAMPLE).withColumn("parity", F.col("value") % 2)
+    rows = bk.sort_within_buckets(df, "draw_id", [F.col("parity").asc(), F.col("value").desc()]).collect()
+    assert _grouped(rows, lambda r: r["pos"]) == [[0, 9, 3], [10], [20, 29, 29], [37], [49, 41]]
+
+
+def test_subtract_keeps_remaining_duplicates(spark):
+    from murmuration.operators.sets import subtract_rows, union_all
+    a = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), ("c",)], "v string")
+    b = spark.createDataFrame([("a",)], "v string")
+    assert sorted(r["v"] for r in subtract_rows(a, b, ["v"]).collect()) == ["b", "b", "c"]
+    assert union_all(a, b).count() == 6
