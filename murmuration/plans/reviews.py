@@ -147,14 +147,17 @@ def sentiment_svm_job(spark: SparkSession, tables_dir: str,
 
 def feed_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every feed status with the classifier trained on the reviews:
-    ``status_id, margin, prediction`` (null for a status without text)."""
+    ``status_id, margin, prediction`` (null for a status without text).
+
+    Each delivery is scored in place (weights in one broadcast row), and only the
+    status id and two doubles cross the deduplicating shuffle.
+    """
     _, _, weights = _model(spark, tables_dir)
     feed = read_table(spark, tables_dir, "feed_posts")
-    vectors = sm.term_vectors(feed.select("status_id", "text"))
-    statuses = (vectors.groupBy("status_id")
-                .agg(F.any_value("indices").alias("indices"),
-                     F.any_value("values").alias("values")))
-    return sm.score(statuses, weights).select("status_id", "margin", "prediction")
+    scored = sm.score(sm.term_vectors(feed.select("status_id", "text")), weights)
+    return (scored.groupBy("status_id")
+            .agg(F.any_value("margin", ignoreNulls=True).alias("margin"),
+                 F.any_value("prediction", ignoreNulls=True).alias("prediction")))
 
 
 _PARSED = ("(SELECT line_id, source, f[1] AS text, f[2] AS label_raw FROM "
