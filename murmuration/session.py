@@ -12,8 +12,8 @@ def build_session(app_name: str = "murmuration", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with the settings the library relies on.
 
-    UTC session time (window boundaries are epoch aligned), adaptive execution with
-    skew-join handling, and no web UI.  ``master`` and ``shuffle_partitions`` are only
+    UTC session time, adaptive execution with skew-join handling, Spark's own cleanup
+    of checkpoint files that are no longer referenced, and no web UI.  ``master`` and ``shuffle_partitions`` are only
     applied when given, so a cluster launcher keeps control of them.
     """
     builder = (SparkSession.builder.appName(app_name)
@@ -21,6 +21,7 @@ def build_session(app_name: str = "murmuration", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
