@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from murmuration.functions.text import hashtags
 from murmuration.operators.ranking import global_positions, top_k, top_k_per_group
-from murmuration.operators.statuses import distinct_statuses
 from murmuration.operators.windows import sliding_sums
 
 def rank_order() -> list:
@@ -32,10 +31,15 @@ def status_tags(feed: DataFrame, *extra: str, arrival: bool = False) -> DataFram
     status (whether or not it carried the text) is added as ``first_received_at``.
     """
     tags = hashtags("text", null_as_empty=False).alias("tags")
-    if arrival:
-        return distinct_statuses(feed, tags, *extra).where(F.col("tags").isNotNull())
-    return (feed.where(F.col("text").isNotNull())
-            .select("status_id", *extra, tags).distinct())
+    if not arrival:
+        return (feed.where(F.col("text").isNotNull())
+                .select("status_id", *extra, tags).distinct())
+    # Both aggregates run on the same status_id partitioning, so the join adds no shuffle.
+    by_id = feed.select("status_id", "received_at", "text", *extra).repartition("status_id")
+    firsts = by_id.groupBy("status_id").agg(F.min("received_at").alias("first_received_at"))
+    tagged = (by_id.where(F.col("text").isNotNull())
+              .select("status_id", *extra, tags).distinct())
+    return tagged.join(firsts.hint("shuffle_hash"), "status_id")
 
 
 def tag_occurrences(statuses: DataFrame, *keep: str) -> DataFrame:
