@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from murmuration.functions.text import hashtags
 from murmuration.operators.ranking import global_positions, top_k, top_k_per_group
-from murmuration.operators.windows import sliding_sums
+from murmuration.operators.windows import (expand_to_windows, pane_start, sliding_sums,
+                                           window_end)
 
 def rank_order() -> list:
     """Count descending, then tag ascending by code point."""
@@ -109,3 +110,21 @@ def bursts(window_counts: DataFrame, size_seconds: int = 300, min_count: int = 1
               .withColumn("n_prev", F.coalesce("n_prev", F.lit(0)).cast("long")))
     return (joined.where(F.col("n") >= F.lit(min_ratio) * F.col("n_prev"))
             .select("window_start", "window_end", "tag", "n", "n_prev"))
+
+
+def author_reach(statuses: DataFrame, ts: str, size_seconds: int = 300,
+                 slide_seconds: int = 30) -> DataFrame:
+    """Per window and tag: occurrences ``n`` and distinct authors ``n_authors``.
+
+    Rows are first reduced to distinct ``(pane, tag, author)`` triples with occurrence
+    counts, so the window step sees at most one row per author, tag and pane; the
+    distinct count per window then runs on that reduced set.
+    """
+    occ = statuses.select(ts, "user_id", F.explode("tags").alias("tag"))
+    per_pane = (occ.select(pane_start(ts, slide_seconds).alias("pane_start"), "tag", "user_id")
+                .groupBy("pane_start", "tag", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    windows = (expand_to_windows(per_pane, size_seconds, slide_seconds)
+               .groupBy("window_start", "tag")
+               .agg(F.sum("n").alias("n"), F.countDistinct("user_id").alias("n_authors")))
+    return windows.select("window_start", window_end(size_seconds).alias("window_end"), "tag",
+                          "n", "n_authors")

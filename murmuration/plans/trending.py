@@ -110,6 +110,13 @@ def approx_distinct_hashtags_per_window(spark: SparkSession, tables_dir: str) ->
         .withColumnRenamed("n_est", "n_tags_est")
 
 
+def author_reach_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per creation-time window and hashtag: occurrences and distinct authors, to tell a
+    tag pushed by one account from a tag many people use."""
+    return ht.author_reach(ht.status_tags(_feed(spark, tables_dir), "created_at", "user_id"),
+                           "created_at", WINDOW_SECONDS, SLIDE_SECONDS)
+
+
 def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags that burst: at least 10 uses in a creation-time window and at least three
     times their count in the window five minutes earlier."""
@@ -165,3 +172,10 @@ HASHTAG_BURSTS_SQL = (
     f"FROM ({SLIDING_HASHTAG_COUNTS_SQL}) c LEFT JOIN ({SLIDING_HASHTAG_COUNTS_SQL}) p "
     "ON p.tag = c.tag AND p.window_start + INTERVAL 300 SECOND = c.window_start "
     "WHERE c.n >= 10 AND c.n >= 3.0 * coalesce(p.n, 0)")
+
+AUTHOR_REACH_PER_WINDOW_SQL = (
+    "SELECT window_start, window_start + INTERVAL 300 SECOND AS window_end, tag, count(*) AS n, "
+    "count(DISTINCT user_id) AS n_authors FROM "
+    + _WINDOWS_OF.format(ts="created_at",
+                         src=f"(SELECT created_at, user_id, unnest({TAGS}) AS tag FROM {STATUSES})")
+    + " GROUP BY window_start, tag")

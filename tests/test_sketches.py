@@ -62,3 +62,17 @@ def test_quantiles_have_bounded_rank_error(spark, tables):
             assert v in vs
             assert sum(x < v for x in vs) <= q * n + 0.01 * n
             assert sum(x <= v for x in vs) >= q * n - 0.01 * n
+
+
+def test_distinct_hashtags_per_window(spark, tables):
+    got = {r["window_start"]: r["n_tags_est"]
+           for r in trending.approx_distinct_hashtags_per_window(spark, tables).collect()}
+    exact = duck(tables, "SELECT w, count(DISTINCT tag) AS n FROM (SELECT "
+                         "time_bucket(INTERVAL 30 SECOND, created_at) - k * INTERVAL 30 SECOND AS w, "
+                         "unnest(list_filter(CASE WHEN text = '' THEN [''] WHEN rtrim(text, ' ') = '' "
+                         "THEN []::VARCHAR[] ELSE string_split(rtrim(text, ' '), ' ') END, "
+                         "lambda x: starts_with(x, '#'))) AS tag FROM feed_posts, range(10) r(k)) "
+                         "GROUP BY w")
+    assert len(got) == len(exact)
+    for w, n in zip(exact["w"], exact["n"]):
+        assert _within(got[w.tz_localize(None).to_pydatetime()], n)
