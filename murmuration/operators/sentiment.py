@@ -6,12 +6,14 @@ train/test split is keyed: an example is in training when a seeded hash of its k
 falls below the fraction, so the split does not depend on partitioning and reruns
 give the same split.  The test set holds the unchosen examples that equal no training
 example (a left anti join on label and vector).  Training uses Spark ML's
-``LinearSVC`` (hinge loss, L2, no intercept).  Scoring applies a weight vector held in
-a single broadcast row, so it is a per-row expression.
+``LinearSVC`` (hinge loss, L2, no intercept).  Scoring applies the weight vector as one
+array literal, so it is a per-row expression.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import VectorUDT
@@ -104,31 +106,39 @@ def svm_train(train_examples: DataFrame, max_iter: int = 100, reg_param: float =
     return spark.createDataFrame(list(enumerate(weights)), schema)
 
 
-def weight_row(weights: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """The weight table as a single row holding a dense ``weights`` array."""
-    dense = (weights.sparkSession.range(num_features)
-             .select(F.col("id").cast("int").alias("feature"))
-             .join(weights, "feature", "left")
-             .select("feature", F.coalesce("weight", F.lit(0.0)).alias("weight")))
-    return dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("feature", "weight"))),
-                                 lambda s: s["weight"]).alias("weights"))
+def dense_weights(weights: DataFrame, num_features: int = NUM_FEATURES) -> list[float]:
+    """The weight table as a list of ``num_features`` floats (missing indices are 0).
+
+    The size is fixed by the feature space, not by the data.
+    """
+    dense = [0.0] * num_features
+    for row in weights.where(F.col("feature").between(0, num_features - 1)).collect():
+        if row["weight"] is not None:
+            dense[row["feature"]] = float(row["weight"])
+    return dense
+
+
+def weights_literal(dense: list[float]) -> F.Column:
+    """One array literal of doubles, shipped with each task's code."""
+    if not all(math.isfinite(x) for x in dense):
+        raise ValueError("weights must be finite")
+    return F.expr("array(" + ", ".join(f"{x!r}D" for x in dense) + ")")
 
 
 def score(examples: DataFrame, weights: DataFrame,
           num_features: int = NUM_FEATURES) -> DataFrame:
     """Add ``margin`` (sum of count times weight) and ``prediction`` (margin > 0).
 
-    The weights travel as one broadcast row of ``num_features`` doubles, a size fixed
-    by the model, so scoring is a map-side expression with no shuffle of the examples.
+    The weights become a single array literal of ``num_features`` doubles, a size fixed
+    by the model, so scoring is a map-side expression: no join, no shuffle of the
+    examples and no per-row copy of the weights.
     """
-    w = F.broadcast(weight_row(weights, num_features))
-    products = F.zip_with("indices", "values", lambda i, v: v * F.get(F.col("weights"), i))
+    w = weights_literal(dense_weights(weights, num_features))
+    products = F.zip_with("indices", "values", lambda i, v: v * F.get(w, i))
     margin = F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
-    return (examples.crossJoin(w)
-            .withColumn("margin", margin)
+    return (examples.withColumn("margin", margin)
             .withColumn("prediction", F.when(F.col("margin").isNull(), F.lit(None))
-                        .when(F.col("margin") > 0, 1.0).otherwise(0.0).cast("double"))
-            .drop("weights"))
+                        .when(F.col("margin") > 0, 1.0).otherwise(0.0).cast("double")))
 
 
 def hard_auc(scored: DataFrame) -> DataFrame:

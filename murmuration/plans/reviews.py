@@ -149,7 +149,7 @@ def feed_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every feed status with the classifier trained on the reviews:
     ``status_id, margin, prediction`` (null for a status without text).
 
-    Each delivery is scored in place (weights in one broadcast row), and only the
+    Each delivery is scored in place (weights as one array literal), and only the
     status id and two doubles cross the deduplicating shuffle.
     """
     _, _, weights = _model(spark, tables_dir)
