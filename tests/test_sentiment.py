@@ -8,6 +8,7 @@ from murmuration.plans import reviews
 
 
 def test_term_vectors_count_collisions_and_empty_text(spark):
+    # made-up reviews
     df = spark.createDataFrame([(1, "good good movie", 1), (2, "", 0), (3, None, 0)],
                                "line_id long, text string, label int")
     rows = {r["line_id"]: r for r in sm.labelled_examples(df).collect()}
@@ -45,6 +46,7 @@ def test_test_set_excludes_training_equals(spark):
 
 
 def test_score_uses_given_weights(spark):
+    # made-up reviews and weights
     ex = sm.labelled_examples(spark.createDataFrame(
         [(1, "good good bad", 1), (2, "bad", 0), (3, "movie", 0)], "line_id long, text string, label int"))
     weights = spark.createDataFrame([(6168, 1.0), (7086, -1.5)], "feature int, weight double")

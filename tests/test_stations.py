@@ -13,6 +13,7 @@ CORK = [(14, 13.6), (5, 17.1), (6, 20.8), (8, 16.7), (17, 10.2), (21, 7.4)]
 def readings(spark):
     schema = ("station_id long, city string, "
               "measurements array<struct<time:int, temperature:double>>")
+    # two example stations, a repeated row, and made-up stations with missing data
     rows = [(1, "Dublin", DUBLIN), (2, "Cork", CORK), (2, "Cork", CORK), (3, None, None),
             (4, "Empty", []), (5, "Gaps", [(None, 3.0), (9, None)])]
     return stn.flatten_stations(spark.createDataFrame(rows, schema))

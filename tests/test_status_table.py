@@ -16,6 +16,7 @@ def test_merge_keeps_first_and_last_delivery(spark):
     t0 = dt.datetime(2026, 3, 14, 6, 0, 0)
     def s(sec):
         return t0 + dt.timedelta(seconds=sec)
+    # made-up statuses and deliveries
     a = [(1, 10, s(0), s(1), "en", "hi #a"), (2, 11, s(0), s(2), None, None)]
     b = [(1, 10, s(0), s(50), "en", "hi #a"), (1, 10, s(0), s(1), "en", "hi #a"),
          (3, 12, s(5), s(6), "es", " ")]

@@ -107,6 +107,7 @@ def test_ledger_horizon_bounds_the_check(spark):
 
     def at(sec):
         return t + dt.timedelta(seconds=sec)
+    # made-up deliveries
     batches = [[(1, 1, t, at(0), "en", "a"), (2, 1, t, at(5), "en", "b"), (2, 1, t, at(9), "en", "b")],
                [(1, 1, t, at(30), "en", "a"), (3, 1, t, at(31), "en", "c")],
                [(2, 1, t, at(300), "en", "b")]]

@@ -10,6 +10,7 @@ from murmuration.functions.hashing import term_feature
 from murmuration.functions.text import (char_count, code_point_units, code_points, hashtags,
                                         tokens, word_count)
 
+# made-up post texts with their expected words, counts and hashtags
 CASES = [
     ("a b", ["a", "b"], 2, 3, []),
     ("a  b", ["a", "", "b"], 3, 4, []),
