@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from murmuration.functions.hashing import NUM_FEATURES, with_term_counts
 from murmuration.functions.text import tokens
+from murmuration.operators.ranking import global_positions
 from murmuration.operators.sets import subtract_rows
 from murmuration.session import materialize, scratch_path
 
@@ -168,3 +169,22 @@ def margin_auc(scored: DataFrame) -> DataFrame:
                                               F.col("label").cast("double"))))
     return spark.createDataFrame([(auc, int(counts["n_pos"]), int(counts["n_neg"]))],
                                  "auc double, n_pos long, n_neg long")
+
+
+def calibration(scored: DataFrame, groups: int = 10, key: str = "line_id") -> DataFrame:
+    """Share of positive labels per margin group: ``group, n, n_pos, share_pos,
+    min_margin, max_margin``.
+
+    Rows are ordered by margin (ties by ``key``) and cut into ``groups`` groups of equal
+    size (sizes differ by at most one); positions come from ``global_positions``, so
+    no task holds all scores.
+    """
+    rows = scored.where(F.col("margin").isNotNull())
+    n = rows.count()
+    ranked = global_positions(rows, [F.col("margin").asc(), F.col(key).asc()], "_pos")
+    group = F.floor(F.col("_pos") * groups / F.lit(max(n, 1))).cast("int")
+    return (ranked.withColumn("group", group).groupBy("group")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n_pos"),
+                 F.min("margin").alias("min_margin"), F.max("margin").alias("max_margin"))
+            .withColumn("share_pos", F.col("n_pos") / F.col("n"))
+            .select("group", "n", "n_pos", "share_pos", "min_margin", "max_margin"))

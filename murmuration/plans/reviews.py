@@ -115,6 +115,12 @@ def margin_area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.margin_auc(_scored_test(spark, tables_dir))
 
 
+def review_score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of positive reviews in each tenth of the hold-out split ordered by margin;
+    a useful model puts more positives in higher tenths."""
+    return sm.calibration(materialize(_scored_test(spark, tables_dir)), 10)
+
+
 def sentiment_svm_job(spark: SparkSession, tables_dir: str,
                       out_path: str | None = None) -> DataFrame:
     """The whole sentiment job: parse with quarantine, keep 0/1 labels, export texts by

@@ -77,3 +77,14 @@ def test_split_and_model_laws(spark, tables):
 def test_whole_job(spark, tables):
     r = reviews.sentiment_svm_job(spark, tables).first()
     assert r["n_train"] + r["n_test"] <= r["n_valid"] and r["auc"] >= 0.75
+
+
+def test_calibration_groups(spark):
+    # made-up scores: higher margins hold more positives
+    rows = [(i, float(i % 2 if i < 50 else 1), float(i)) for i in range(100)]
+    df = spark.createDataFrame(rows, "line_id long, label double, margin double")
+    got = sorted(sm.calibration(df, 10).collect())
+    assert [r["group"] for r in got] == list(range(10))
+    assert all(r["n"] == 10 for r in got)
+    assert got[0]["share_pos"] == 0.5 and got[-1]["share_pos"] == 1.0
+    assert got[0]["min_margin"] == 0.0 and got[-1]["max_margin"] == 99.0
