@@ -68,11 +68,17 @@ def _lloyd_step(points: DataFrame, centres):
 
 
 def fit_centres(points: DataFrame, k: int = 4, max_iter: int = 40, seed: int = 10,
-                refine_steps: int = 20, tol: float = 1e-9) -> list[tuple[float, float]]:
-    """Fit k centres on ``x, y`` and return them ordered by ``x``, then ``y``."""
+                refine_steps: int = 20, tol: float = 1e-4) -> list[tuple[float, float]]:
+    """Fit k centres on ``x, y`` and return them ordered by ``x``, then ``y``.
+
+    Spark's fit runs with a tight tolerance within ``max_iter`` iterations; Lloyd steps
+    then run until no centre moves more than ``tol`` (in x plus y), so each returned
+    centre lies within about ``tol`` of the mean of its points.
+    """
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
         points.select(F.col("x").cast("double"), F.col("y").cast("double")))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(vec)
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol / 100,
+                   featuresCol="features").fit(vec)
     centres = _ordered((float(c[0]), float(c[1])) for c in model.clusterCenters())
     for _ in range(refine_steps):
         new, _ = _lloyd_step(points, centres)
