@@ -26,20 +26,28 @@ def feature_vectors(points: DataFrame) -> DataFrame:
                                                  F.col("y").cast("double")))
 
 
-def _distances(centres) -> list[Column]:
-    return [(F.col("x") - F.lit(float(cx))) * (F.col("x") - F.lit(float(cx)))
-            + (F.col("y") - F.lit(float(cy))) * (F.col("y") - F.lit(float(cy)))
-            for cx, cy in centres]
+def _distances(k: int) -> list[Column]:
+    return [(F.col("x") - F.col(f"_cx{i}")) * (F.col("x") - F.col(f"_cx{i}"))
+            + (F.col("y") - F.col(f"_cy{i}")) * (F.col("y") - F.col(f"_cy{i}"))
+            for i in range(k)]
 
 
 def assign(points: DataFrame, centres) -> DataFrame:
-    """Add ``cluster`` (nearest centre, ties to the lower number) and ``distance2``."""
-    d = _distances(centres)
+    """Add ``cluster`` (nearest centre, ties to the lower number) and ``distance2``.
+
+    The k centres ride along as one broadcast row of 2k doubles rather than as
+    literals, so repeated calls with new centres reuse the same generated code.
+    """
+    spark = points.sparkSession
+    names = [n for i in range(len(centres)) for n in (f"_cx{i}", f"_cy{i}")]
+    values = [float(v) for c in centres for v in c]
+    row = spark.createDataFrame([tuple(values)], ", ".join(f"{n} double" for n in names))
+    d = _distances(len(centres))
     best = F.least(*d) if len(d) > 1 else d[0]
-    with_d = points.withColumn("distance2", best)
+    with_d = points.crossJoin(F.broadcast(row)).withColumn("distance2", best)
     cluster = reduce(lambda acc, i: acc.when(d[i] == F.col("distance2"), F.lit(i)),
                      range(1, len(d)), F.when(d[0] == F.col("distance2"), F.lit(0)))
-    return with_d.withColumn("cluster", cluster.cast("int"))
+    return with_d.withColumn("cluster", cluster.cast("int")).drop(*names)
 
 
 def cluster_cost(points: DataFrame, centres) -> DataFrame:
