@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 HELD_TOKENS = 12_000_000
-HELD_WORDS = 400_000
+HELD_WORDS = 600_000
+HELD_TEXTS = 1_000
 SCHEMA = ("doc_id long, piece int, start long, length long, ids binary, sequence_id long, "
           "offset long")
 
@@ -36,8 +37,8 @@ SCHEMA = ("doc_id long, piece int, start long, length long, ids binary, sequence
 class ByteTokenizer:
     """Token ids as little-endian 32-bit integers, remembering the words seen last.
 
-    The cut pattern always begins a new token at a single space between two other
-    characters, so words can be encoded one by one.
+    The cut pattern begins a new token at every single space before another character, so
+    words can be encoded one by one.
     """
 
     _cut = re.compile(r"(?<=\S) (?=\S)")
@@ -47,6 +48,8 @@ class ByteTokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
                                            special_tokens={END_OF_TEXT: len(ranks)})
+        sizes = {rank: len(token) for token, rank in ranks.items()}
+        self._sizes = np.array([sizes.get(i, 0) for i in range(len(ranks))])
         self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
@@ -54,16 +57,31 @@ class ByteTokenizer:
                else self._encoding.encode_ordinary(text))
         return np.array(ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *words = self._cut.split(text)
-        known = self._known
-        if len(known) > HELD_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._encode(" " + word)
-        return self._encode(first) + b"".join([known[w] for w in words])
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text and cut the ids where each word ends."""
+        ids = self._encoding.encode_to_numpy(" " + " ".join(words))
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        cuts = [0, *(4 * np.searchsorted(np.cumsum(self._sizes[ids]), word_ends) + 4).tolist()]
+        data = ids.astype("<u4").tobytes()
+        self._known.update((w, data[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:]))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of every text."""
+        if len(self._known) > HELD_WORDS:
+            self._known.clear()
+        known, cut = self._known, []
+        new: set[str] = set()
+        for text in texts:
+            # white space at a text's ends may join a neighbour's, so these words stay apart
+            words = [text] if END_OF_TEXT in text else self._cut.split(text) if "  " in text else text.split(" ")
+            cut.append((words[0], words[1:-1], words[-1] if len(words) > 1 else None))
+            new.update(cut[-1][1])
+        new.difference_update(known)
+        if new:
+            self._learn(list(new))
+        for first, words, last in cut:
+            yield b"".join([self._encode(first), *[known[w] for w in words],
+                            self._encode(" " + last) if last is not None else b""])
 
 
 @dataclass(frozen=True)
@@ -85,31 +103,35 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, weights: tuple[float, floa
         raise ValueError("a piece exceeds the capacity of an empty sequence")
     order = np.argsort(-lengths, kind="stable")
     chosen = np.empty(len(lengths), np.int64)
-    room = np.empty((max(16, len(lengths)), 3))
-    ids = np.empty(len(room), np.int64)
+    room = np.empty((3, len(lengths)))
+    ids = np.empty(len(lengths), np.int64)
     used = open_count = 0
-    weight = np.array(weights) / (full if rule == "dot" else full ** 2) / (full if rule == "dot" else 1)
+    weight = np.array(weights) / (full if rule == "dot" else full ** 2)
     least = lengths.min() if len(lengths) else 0
     for i in order:
-        need = np.array([lengths[i], 1, float(lengths[i]) ** 2])
-        left = room[:open_count] - need
-        fits = left.min(axis=1) >= 0 if open_count else np.zeros(0, bool)
-        at = np.flatnonzero(fits)
+        need = np.array([lengths[i], 1.0, float(lengths[i]) ** 2])
+        tokens, documents, attention = room[:, :open_count]
+        at = np.flatnonzero((tokens >= need[0]) & (documents >= 1) & (attention >= need[2]))
         if len(at):
-            score = -(left[at] ** 2 @ weight) if rule == "norm" else room[at] @ (weight * need)
-            b = at[np.argmax(score)]
+            score = weight @ (need[:, None] - room[:, at]) ** 2 if rule == "norm" else -(weight * need / full) @ room[:, at]
+            b = at[np.argmin(score)]
         else:
             b, open_count = open_count, open_count + 1
-            room[b], ids[b] = full, used
+            room[:, b], ids[b] = full, used
             used += 1
         chosen[i] = ids[b]
-        room[b] -= need
-        if room[b, 0] < least or room[b, 1] < 1 or room[b, 2] < float(least) ** 2:
+        room[:, b] -= need
+        if room[0, b] < least or room[1, b] < 1 or room[2, b] < float(least) ** 2:
             open_count -= 1
-            room[b], ids[b] = room[open_count], ids[open_count]
+            room[:, b], ids[b] = room[:, open_count], ids[open_count]
     return chosen
 
 
+def _encoded(tokenizer: ByteTokenizer, column: pa.Array) -> Iterator[bytes]:
+    for a in range(0, len(column), HELD_TEXTS):
+        yield from tokenizer.encode([text or "" for text in column.slice(a, HELD_TEXTS).to_pylist()])
+
+
 def _pack(ranks_path: str, end_id: int, capacity: Capacity, rule: str):
     size = min(capacity.tokens, int(capacity.attention ** 0.5))
 
@@ -141,8 +163,8 @@ def _pack(ranks_path: str, end_id: int, capacity: Capacity, rule: str):
         sequence = TaskContext.get().partitionId() << 40
         held, tokens = [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode(text.as_py() or "") + end
+            for doc, ids in zip(batch.column(0).to_pylist(), _encoded(tokenizer, batch.column(1))):
+                ids += end
                 n = len(ids) // 4
                 head = n % size or size  # the first piece takes what whole pieces leave
                 cuts = [0, *range(head, n + 1, size)]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import decontamination, lines, packing, sharding
+from murmuration.llm import decontamination, language, lines, packing, sharding, simhash
 from murmuration.sources.tables import read_table
 
 TRAINING_SHARDS = [f"shard-{i:04d}" for i in range(256)]
@@ -40,3 +40,17 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents repeat, with the edit distance."""
     return decontamination.benchmark_matches(read_table(spark, tables_dir, "documents"),
                                              read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component of near copies it belongs to."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    return (language.identify(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans"))
