@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import decontamination, language, lines, packing, sharding, simhash
+from murmuration.llm import decontamination, language, lines, packing, quality, sharding, simhash
 from murmuration.sources.tables import read_table
 
 TRAINING_SHARDS = [f"shard-{i:04d}" for i in range(256)]
@@ -54,3 +54,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     return (language.identify(docs, model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it reads like ordinary language."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return quality.judge(docs, quality.learn_references(docs))
