@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import decontamination, language, lines, packing, quality, sharding, simhash
+from murmuration.llm import (decontamination, language, lines, packing, passages, quality, sharding,
+                             simhash)
 from murmuration.sources.tables import read_table
 
 TRAINING_SHARDS = [f"shard-{i:04d}" for i in range(256)]
@@ -60,3 +61,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document, and whether it reads like ordinary language."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     return quality.judge(docs, quality.learn_references(docs))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed from every document because a window of 20 words stands earlier."""
+    out = passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
