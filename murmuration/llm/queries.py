@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.llm import (decontamination, language, lines, packing, passages, quality, sharding,
-                             simhash)
+                             simhash, suffixes)
 from murmuration.sources.tables import read_table
 
 TRAINING_SHARDS = [f"shard-{i:04d}" for i in range(256)]
@@ -67,3 +67,9 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words removed from every document because a window of 20 words stands earlier."""
     out = passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed from every document because a string of 100 bytes stands earlier."""
+    out = suffixes.drop_repeated_strings(read_table(spark, tables_dir, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
