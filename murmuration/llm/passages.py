@@ -20,7 +20,7 @@ from murmuration.llm.scan import Block, blocks, mix, stretch_hashes
 
 WINDOW_WORDS = 20
 GRAM_WORDS = 10
-HELD_WINDOWS = 2_000_000
+HELD_WINDOWS = 1_000_000
 
 
 def _anchors(block: Block, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -26,8 +26,8 @@ from murmuration.llm.scan import Block, blocks, mix
 ROWS = 2
 CELLS = 1 << 27
 PIECES = 128
-HELD_ANCHORS = 2_000_000
-BUCKET_BYTES = 16 << 20
+HELD_ANCHORS = 700_000
+BUCKET_BYTES = 8 << 20
 RUNS = "bucket int, docs binary, starts binary, lengths binary"
 #: Stands for a missing id: such rows count as one document after all others.
 LAST_DOC = (1 << 63) - 1

@@ -26,8 +26,8 @@ from murmuration.llm.scan import Block, blocks, byte_values, mix, stretch_hashes
 
 WINDOW_BYTES = 100
 GRAM_BYTES = 24
-HELD_BYTES = 24 << 20
-SHARD_TEXT = 2 << 20
+HELD_BYTES = 10 << 20
+SHARD_TEXT = 1 << 20
 NAMES = ["shard", "keys", "docs", "starts", "lengths", "text"]
 SCHEMA = "shard int, keys binary, docs binary, starts binary, lengths binary, text binary"
 
