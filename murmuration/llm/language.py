@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmuration.llm.scan import Block, blocks
+from murmuration.llm.scan import Block, blocks, carried_schema, carry
 
 CELLS = 1 << 16
 SWITCH_PENALTY = 12.0
@@ -148,7 +148,7 @@ def _label(model, penalty: float):
         languages = model.value.languages
         for batch in batches:
             preds, shares, spans = [], [], []
-            for _, texts in blocks(batch.column("_text").to_pylist(), BLOCK_BYTES):
+            for _, texts in blocks(batch.column("text").to_pylist(), BLOCK_BYTES):
                 block = Block(texts)
                 path = (best_path(model.value.word_scores(block), block.first_word, penalty) if languages
                         else np.zeros(len(block.word_starts), np.uint8))
@@ -164,11 +164,10 @@ def _label(model, penalty: float):
                     shares.append(float(words.max() / len(own)))
                     spans.append([{"lang": languages[own[a]], "first_word": a, "n_words": b - a}
                                   for a, b in zip(begins, [*begins[1:], len(own)])])
-            names = [n for n in batch.schema.names if n != "_text"]
             kind = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(n) for n in names], pa.array(preds, pa.string()), pa.array(shares, pa.float64()),
-                 pa.array(spans, kind)], [*names, "lang_pred", "score", "spans"])
+                [batch.column("rest"), pa.array(preds, pa.string()), pa.array(shares, pa.float64()),
+                 pa.array(spans, kind)], ["rest", "lang_pred", "score", "spans"])
 
     return run
 
@@ -180,12 +179,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
     Only the text is looked at.  A null text, or one without a letter, is ``und`` with score
     0 and no spans, as is every text if the model has learned no language.
 
-    Returns the columns ``keep``, lang_pred, score (the share of words in that language) and
+    Returns the columns ``keep`` (one called like a result is left out), lang_pred, score (the share of words in that language) and
     spans (array of lang, first_word and n_words).
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    texts = docs.select(*keep, F.col(text_col).cast("binary").alias("_text"))
-    fields = ", ".join(f"`{c}` {t}" for c, t in texts.drop("_text").dtypes)
-    return texts.mapInArrow(_label(shared, penalty),
-                            f"{fields}{', ' * bool(keep)}lang_pred string, score double, "
-                            "spans array<struct<lang: string, first_word: long, n_words: long>>")
+    made = "lang_pred string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>"
+    columns = [c for c in keep if c not in ("lang_pred", "score", "spans")]
+    texts = carry(docs, text_col, columns)
+    return (texts.mapInArrow(_label(shared, penalty), carried_schema(texts, made))
+            .select("rest.*", "lang_pred", "score", "spans"))

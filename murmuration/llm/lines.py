@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmuration.llm.scan import WHITESPACE, mix
+from murmuration.llm.scan import WHITESPACE, carried_schema, carry, mix
 
 FILTER_BITS = 1 << 27
 PIECES = 64
@@ -112,7 +112,7 @@ def _drop(min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, lines, dropped = [], [], []
-            for text, drop in zip(batch.column("_text").to_pylist(), batch.column("_drop").to_pylist()):
+            for text, drop in zip(batch.column("text").to_pylist(), batch.column("drop").to_pylist()):
                 parts = (text or b"").split(b"\n")
                 kept = parts
                 if drop:
@@ -121,11 +121,9 @@ def _drop(min_chars: int):
                 texts.append(None if text is None else b"\n".join(kept))
                 lines.append(len(parts))
                 dropped.append(len(parts) - len(kept))
-            rest = [batch.column(i) for i, n in enumerate(batch.schema.names) if n not in ("_text", "_drop")]
-            names = [n for n in batch.schema.names if n not in ("_text", "_drop")]
             yield pa.RecordBatch.from_arrays(
-                [*rest, pa.array(texts, pa.binary()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())],
-                [*names, "_text", "n_lines", "n_dropped"])
+                [batch.column("rest"), pa.array(texts, pa.binary()), pa.array(lines, pa.int64()),
+                 pa.array(dropped, pa.int64())], ["rest", "text", "n_lines", "n_dropped"])
 
     return run
 
@@ -164,12 +162,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     firsts = (suspects.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .where("first < last"))
     drops = (suspects.join(firsts, ["high", "low"]).where("doc > first")
-             .groupBy("doc").agg(F.collect_set(F.struct("high", "low")).alias("_drop")))
-
-    rest = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
-    source = docs.select(*rest, F.col(text_col).cast("binary").alias("_text"))
-    joined = source.join(drops, source[id_col] == drops["doc"], "left").drop("doc")
-    fields = ", ".join(f"`{c}` {t}" for c, t in source.drop("_text").dtypes)
-    out = joined.mapInArrow(_drop(min_chars), f"{fields}, _text binary, n_lines long, n_dropped long")
-    return out.select(*[F.col("_text").cast("string").alias(c) if c == text_col else F.col(f"`{c}`")
-                        for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
+             .groupBy("doc").agg(F.collect_set(F.struct("high", "low")).alias("drop")))
+
+    made = {text_col, "n_lines", "n_dropped"}
+    source = carry(docs, text_col, [c for c in docs.columns if c not in made])
+    joined = source.join(drops, source[f"rest.{id_col}"] == drops["doc"], "left").select("rest", "text", "drop")
+    out = joined.mapInArrow(_drop(min_chars), carried_schema(source, "text binary, n_lines long, n_dropped long"))
+    return out.select(*[F.col("text").cast("string").alias(c) if c == text_col else F.col(f"rest.`{c}`")
+                        for c in docs.columns if c not in made - {text_col}], "n_lines", "n_dropped")

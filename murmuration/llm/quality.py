@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmuration.llm.scan import Block, blocks, stretch_hashes
+from murmuration.llm.scan import Block, blocks, carried_schema, carry, stretch_hashes
 
 SYMBOLS = b"#*$%&|<>"
 CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other")
@@ -26,6 +26,10 @@ HELD_WORDS = 2_000_000
 #: A task leaves out words under this share of its own words.
 LEAST_SHARE = 0.0005
 
+MADE = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
+        "n_repeat_words": "long", "base_failed": "boolean", "kept": "boolean", "char_distance": "double",
+        "word_distance": "double"}
+
 _CLASS = np.full(256, len(CLASSES) - 2, np.uint8)
 for _i, _chars in enumerate([range(97, 123), range(65, 91), range(48, 58), b" \t\n\r\x0b\x0c", b".,;:!?'\"()-"]):
     _CLASS[list(_chars)] = _i
@@ -176,7 +180,7 @@ def _judge(references: list[Reference], rules: Rules):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for _, texts in blocks(batch.column("_text").to_pylist()):
+            for _, texts in blocks(batch.column("text").to_pylist()):
                 block = Block(texts)
                 classes = _class_counts(block)
                 n_words, word_chars = block.word_counts, classes.sum(axis=1) - classes[:, CLASSES.index("space")]
@@ -193,11 +197,8 @@ def _judge(references: list[Reference], rules: Rules):
                               by_class, by_word])
             columns = [np.concatenate(c) for c in zip(*parts)] or [np.empty(0)] * 9
             kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] * 2
-            names = [n for n in batch.schema.names if n != "_text"]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(n) for n in names], *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                [*names, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                 "kept", "char_distance", "word_distance"])
+                [batch.column("rest"), *[pa.array(c, k) for c, k in zip(columns, kinds)]], ["rest", *MADE])
 
     return run
 
@@ -209,13 +210,11 @@ def judge(docs: DataFrame, references: list[Reference], text_col: str = "text",
     Words are separated by ASCII white space.  A null text counts as an empty one, which
     fails; without references only the base rules decide.  Repeated rows are judged alike.
 
-    Returns the columns ``keep`` and n_words, word_chars (code points in words), n_symbols,
+    Returns the columns ``keep`` (one called like a result is left out) and n_words, word_chars (code points in words), n_symbols,
     n_dup_lines (lines with a word that equal an earlier line), n_repeat_words (words in
     windows found more than once), base_failed, kept, and the distances to the nearest
     language, char_distance and word_distance.
     """
-    texts = docs.select(*keep, F.col(text_col).cast("binary").alias("_text"))
-    fields = "".join(f"`{c}` {t}, " for c, t in texts.drop("_text").dtypes)
-    return texts.mapInArrow(_judge(references, rules), fields + (
-        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "base_failed boolean, kept boolean, char_distance double, word_distance double"))
+    texts = carry(docs, text_col, [c for c in keep if c not in MADE])
+    schema = carried_schema(texts, ", ".join(f"{name} {kind}" for name, kind in MADE.items()))
+    return texts.mapInArrow(_judge(references, rules), schema).select("rest.*", *MADE)

@@ -12,7 +12,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WHITESPACE = b" \t\n\r\x0b\x0c"
 BLOCK_BYTES = 1 << 20
@@ -90,5 +92,12 @@ def blocks(texts: list[bytes | None], limit: int = BLOCK_BYTES) -> Iterator[tupl
         yield first, held
 
 
-def binary_array(values: list[bytes | None]) -> pa.Array:
-    return pa.array(values, pa.binary())
+def carry(docs: DataFrame, text_col: str, columns: list[str]) -> DataFrame:
+    """The text as bytes, with the other columns in one struct, so that no names can clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("rest"),
+                       F.col(f"`{text_col}`").cast("binary").alias("text"))
+
+
+def carried_schema(carried: DataFrame, made: str) -> StructType:
+    """The schema of the carried struct followed by the fields that ``made`` lists."""
+    return StructType([carried.schema["rest"], *StructType.fromDDL(made).fields])
