@@ -92,6 +92,8 @@ def _search(rows: list[tuple[int, str]], error_rate: float):
         for i, item in enumerate(items):
             for piece, end in item.pieces():
                 owners.setdefault(piece, []).append((i, end))
+        if not owners:
+            return
         automaton = ahocorasick.Automaton()
         for piece, at in owners.items():
             automaton.add_word(piece, at)
