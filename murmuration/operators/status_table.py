@@ -5,19 +5,17 @@ Each merge writes the batch's per-status summary as one delta folder
 ``any_value`` per ``status_id``.  Because the fold is idempotent, merging a batch twice
 or merging exact copies leaves the table unchanged, and a merge rerun after a failure
 simply rewrites its own delta.  A merge costs one pass over the batch, never a rewrite
-of the table.  ``compact`` folds everything into a snapshot that records which deltas
-it covers; readers then fold the latest snapshot with the deltas written after it only.
+of the table.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.session import list_dirs, path_exists
+from murmuration.session import path_exists
 
 ATTRIBUTES = ("user_id", "created_at", "lang", "text")
 COLUMNS = ("status_id", *ATTRIBUTES, "first_received_at", "last_received_at")
@@ -44,52 +42,13 @@ class StatusTable:
         summarise(rows).write.mode("overwrite").parquet(f"{self.path}/delta={name}")
         return name
 
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.path}_snapshots"
-
-    def _latest_snapshot(self) -> tuple[DataFrame, list[str]] | None:
-        names = [n for n in list_dirs(self.spark, self._snapshots)
-                 if path_exists(self.spark, f"{self._snapshots}/{n}/_COMPLETE")]
-        if not names:
-            return None
-        base = f"{self._snapshots}/{names[-1]}"
-        covered = [r["delta"] for r in self.spark.read.parquet(f"{base}/covers").collect()]
-        return self.spark.read.parquet(f"{base}/rows"), covered  # covers: one row per delta
-
-    def _deltas(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        deltas = self.spark.read.parquet(self.path)
-        snapshot = self._latest_snapshot()
-        if snapshot is None:
-            return deltas
-        rows, covered = snapshot
-        newer = deltas.where(~F.col("delta").isin(covered)).drop("delta")
-        return rows.unionByName(newer).withColumn("delta", F.lit("snapshot"))
-
-    def compact(self) -> str:
-        """Fold all deltas into a snapshot; returns its name.  Deltas stay in place."""
-        names = [n.split("=", 1)[1] for n in list_dirs(self.spark, self.path)
-                 if n.startswith("delta=")]
-        folded = self.read()
-        snap = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        base = f"{self._snapshots}/{snap}"
-        folded.write.mode("overwrite").parquet(f"{base}/rows")
-        self.spark.createDataFrame([(n,) for n in names], "delta string") \
-            .write.mode("overwrite").parquet(f"{base}/covers")
-        self.spark.createDataFrame([(snap,)], "snapshot string") \
-            .write.mode("overwrite").parquet(f"{base}/_COMPLETE")
-        return snap
-
     def read(self) -> DataFrame:
         """One row per status: attributes, earliest and latest delivery."""
-        deltas = self._deltas()
-        if deltas is None:
+        if not path_exists(self.spark, self.path):
             schema = ("status_id long, user_id long, created_at timestamp, lang string, "
                       "text string, first_received_at timestamp, last_received_at timestamp")
             return self.spark.createDataFrame([], schema)
-        return (deltas.groupBy("status_id")
+        return (self.spark.read.parquet(self.path).groupBy("status_id")
                 .agg(*[F.any_value(a, ignoreNulls=True).alias(a) for a in ATTRIBUTES],
                      F.min("first_received_at").alias("first_received_at"),
                      F.max("last_received_at").alias("last_received_at"))

@@ -103,15 +103,15 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.duplicate_deliveries(feed(spark, tables_dir))
 
 
-def status_upsert(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
-    """Merge the feed into a fresh status table in ``batches`` arrival slices, merge the
-    first slice a second time, and return the table."""
-    rows = feed(spark, tables_dir)
-    table = StatusTable(spark, scratch_path(spark, "status-table"))
-    slice_of = F.pmod(F.xxhash64("status_id", "received_at"), F.lit(batches))
-    for b in range(batches):
-        table.merge(rows.where(slice_of == b), f"slice-{b}")
-    table.merge(rows.where(slice_of == 0), "slice-0-again")
+def status_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                  batch_name: str | None = None) -> DataFrame:
+    """Merge the feed into the status table at ``table_path`` and return the table.
+
+    Merging the same rows again changes nothing; with a ``batch_name`` the rerun also
+    replaces what the first run wrote.  Without a path the table is a fresh one.
+    """
+    table = StatusTable(spark, table_path or scratch_path(spark, "status-table"))
+    table.merge(feed(spark, tables_dir), batch_name)
     return table.read()
 
 

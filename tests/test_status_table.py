@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from murmuration.plans.feed import status_upsert
 from murmuration.operators.status_table import StatusTable
 from murmuration.session import scratch_path
 
@@ -33,20 +34,7 @@ def test_merge_keeps_first_and_last_delivery(spark):
     assert got[2]["text"] is None and got[3]["text"] == " "
 
 
-def test_compaction_keeps_the_table(spark):
-    t0 = dt.datetime(2026, 3, 14, 6, 0, 0)
-    # made-up deliveries
-    rows = [(i, 10, t0, t0 + dt.timedelta(seconds=i), "en", f"t{i}") for i in range(6)]
-    table = StatusTable(spark, scratch_path(spark, "status-compact"))
-    table.merge(_rows(spark, rows[:3]), "a")
-    table.merge(_rows(spark, rows[2:5]), "b")
-    before = sorted(tuple(r) for r in table.read().collect())
-    table.compact()
-    assert sorted(tuple(r) for r in table.read().collect()) == before
-    late = [(1, 10, t0, t0 + dt.timedelta(seconds=99), "en", "t1"), rows[5]]
-    table.merge(_rows(spark, late), "c")
-    table.merge(_rows(spark, rows[:3]), "a")
-    got = {r["status_id"]: r for r in table.read().collect()}
-    assert len(got) == 6
-    assert got[1]["last_received_at"] == t0 + dt.timedelta(seconds=99)
-    assert got[1]["first_received_at"] == t0 + dt.timedelta(seconds=1)
+def test_merging_a_table_again_changes_nothing(spark, odd_tables):
+    path = scratch_path(spark, "status-twice")
+    once = sorted(map(tuple, status_upsert(spark, odd_tables, path).collect()), key=repr)
+    assert sorted(map(tuple, status_upsert(spark, odd_tables, path).collect()), key=repr) == once
