@@ -75,27 +75,35 @@ def _lloyd_step(points: DataFrame, centres):
     return new, {i: means.get(i, (0, 0, 0))[2] for i in range(len(centres))}
 
 
+def _cells(points: DataFrame) -> DataFrame:
+    """The points' means and counts on a grid of a 200th of their spread."""
+    spread = points.agg(F.greatest(F.stddev_pop("x"), F.stddev_pop("y"))).first()[0]
+    width = F.lit((spread or 200.0) / 200)
+    return (points.groupBy(F.floor(F.col("x") / width), F.floor(F.col("y") / width))
+            .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).cast("double").alias("n"))
+            .select("x", "y", "n"))
+
+
 def fit_centres(points: DataFrame, k: int = 4, max_iter: int = 40, seed: int = 10,
-                refine_steps: int = 20, tol: float = 1e-4) -> list[tuple[float, float]]:
+                tol: float = 1e-4) -> list[tuple[float, float]]:
     """Fit k centres on ``x, y`` and return them ordered by ``x``, then ``y``.
 
-    Spark's fit runs with a tight tolerance within ``max_iter`` iterations; Lloyd steps
-    then run until no centre moves more than ``tol`` (in x plus y), so each returned
-    centre lies within about ``tol`` of the mean of its points.
+    Spark's fit on grid cells, weighted by their points, gives the start.  At most
+    ``max_iter`` steps over the points follow, until no centre moves more than ``tol``, so
+    each returned centre lies within about ``tol`` of the mean of its points.  Centres that
+    have not settled by then are an error.
     """
-    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
-        points.select(F.col("x").cast("double"), F.col("y").cast("double")))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol / 100,
-                   featuresCol="features").fit(vec)
+    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(_cells(points))
+    model = KMeans(k=k, maxIter=200, seed=seed, tol=tol / 100, featuresCol="features",
+                   weightCol="n").fit(vec)
     centres = _ordered((float(c[0]), float(c[1])) for c in model.clusterCenters())
-    for _ in range(refine_steps):
+    for _ in range(max_iter):
         new, _ = _lloyd_step(points, centres)
-        new = _ordered(new)
         shift = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(new, centres))
-        centres = new
+        centres = _ordered(new)
         if shift <= tol:
-            break
-    return centres
+            return centres
+    raise RuntimeError(f"the centres still move by {shift} after {max_iter} steps")
 
 
 def centres_frame(points: DataFrame, centres, k_col: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from murmuration.functions.text import hashtags
 from murmuration.operators import clustering as cl
 from murmuration.operators.ranking import global_positions, top_k_per_group
-from murmuration.session import scratch_path
+from murmuration.session import materialize, scratch_path
 from murmuration.sources.lines import parse_geo_lines as parse_lines
 from murmuration.sources.tables import read_table
 
@@ -47,14 +47,14 @@ def geo_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four centres, numbered by x then y, with their point counts."""
-    points = _points(spark, tables_dir).select("x", "y").persist()
+    points = materialize(_points(spark, tables_dir).select("x", "y"))
     centres = cl.fit_centres(points, K, MAX_ITER, SEED)
     return cl.centres_frame(points, centres).select("cluster", "x", "y", "n_points")
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits for k = 2..8 with centres, counts and the total cost of each fit."""
-    points = _points(spark, tables_dir).select("x", "y").persist()
+    points = materialize(_points(spark, tables_dir).select("x", "y"))
     frames = []
     for k in range(2, 9):
         centres = cl.fit_centres(points, k, MAX_ITER, SEED)
@@ -100,7 +100,7 @@ def geo_cluster_job(spark: SparkSession, tables_dir: str,
     path = out_path or scratch_path(spark, "geo-cluster")
     parsed = _parsed(spark, tables_dir)
     parsed.malformed.write.mode("overwrite").parquet(f"{path}/quarantine")
-    points = parsed.rows.select("line_id", "x", "y", "text").persist()
+    points = materialize(parsed.rows.select("line_id", "x", "y", "text"))
     centres = cl.fit_centres(points, K, MAX_ITER, SEED)
     for i, (x, y) in enumerate(centres):
         print(f"Cluster {i} centre: [{x}, {y}]")

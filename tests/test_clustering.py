@@ -52,3 +52,13 @@ def test_job_writes_every_point(spark, tables):
     out = geo.geo_cluster_job(spark, tables)
     assert out.count() == geo._points(spark, tables).count()
     assert out.select("line_id").distinct().count() == out.count()
+
+
+def test_centres_settle_for_every_k(spark, tables):
+    points = geo.parse_geo_lines(spark, tables).select("x", "y").cache()
+    for k in range(2, 9):
+        centres = cl.fit_centres(points, k)
+        means = cl.assign(points, centres).groupBy("cluster").agg({"x": "avg", "y": "avg"}).collect()
+        assert len(means) == k
+        for r in means:
+            assert abs(r["avg(x)"] - centres[r["cluster"]][0]) + abs(r["avg(y)"] - centres[r["cluster"]][1]) < 1e-3
