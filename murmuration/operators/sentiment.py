@@ -61,7 +61,7 @@ def keyed_sample(key, fraction: float, seed: int):
 
 def train_test_split(examples: DataFrame, key: str = "line_id", fraction: float = 0.6,
                      seed: int = 11) -> DataFrame:
-    """``key, split`` with split ``'train'`` or ``'test'``.
+    """The examples with a column ``split``: ``'train'`` or ``'test'``.
 
     Unchosen examples equal to a training example in label and vector are dropped,
     duplicates among test examples stay.  The examples are checkpointed to the
@@ -73,8 +73,8 @@ def train_test_split(examples: DataFrame, key: str = "line_id", fraction: float
     train = chosen.where("_train")
     rest = chosen.where(~F.col("_train"))
     test = subtract_rows(rest, train, ["label", "indices", "values"])
-    return (train.select(key, F.lit("train").alias("split"))
-            .unionByName(test.select(key, F.lit("test").alias("split"))))
+    return (train.withColumn("split", F.lit("train"))
+            .unionByName(test.withColumn("split", F.lit("test"))).drop("_train"))
 
 
 def as_ml_vectors(examples: DataFrame, path: str) -> DataFrame:

@@ -1,21 +1,13 @@
-"""Set operations with bag semantics where the data needs them."""
+"""Set difference with bag semantics."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Concatenate DataFrames by column name, keeping duplicates (no shuffle)."""
-    if not dfs:
-        raise ValueError("union_all needs at least one DataFrame")
-    return reduce(DataFrame.unionByName, dfs)
-
-
 def subtract_rows(df: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``df`` equal to no row of ``other`` on ``on``; duplicates among the kept
     rows stay.  For ``a, a, b, b, c`` minus ``a`` this gives ``b, b, c`` (a left anti
     join), unlike ``DataFrame.subtract`` (``b, c``) or ``exceptAll`` (``a, b, b, c``)."""
-    return df.join(other.select(*on), on, "left_anti")
+    # distinct combines the copies of a common row before the shuffle
+    return df.join(other.select(*on).distinct(), on, "left_anti")

@@ -78,47 +78,52 @@ def labelled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.labelled_examples(valid_reviews(spark, tables_dir))
 
 
-def review_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.train_test_split(labelled_examples(spark, tables_dir), "line_id", FRACTION, SEED)
 
 
-def _model(spark: SparkSession, tables_dir: str):
-    """Examples, their split and the weights trained on the training rows."""
-    examples = materialize(labelled_examples(spark, tables_dir))
-    split = sm.train_test_split(examples, "line_id", FRACTION, SEED)
-    train = examples.join(split.where(F.col("split") == "train").select("line_id"), "line_id")
-    weights = sm.svm_train(train, work_path=scratch_path(spark, "svm-features"))
-    return examples, split, weights
+def review_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _split(spark, tables_dir).select("line_id", "split")
 
 
 def svm_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weights of a linear SVM trained on the training split."""
-    return _model(spark, tables_dir)[2]
+    """Weights of a linear SVM trained on the training split, which is a hash of the key."""
+    train = labelled_examples(spark, tables_dir).where(sm.keyed_sample("line_id", FRACTION, SEED))
+    return sm.svm_train(train, work_path=scratch_path(spark, "svm-features"))
 
 
-def svm_score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    examples, _, weights = _model(spark, tables_dir)
-    return sm.score(examples, weights).select("line_id", "label", "margin", "prediction")
+def svm_score_reviews(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
+    """Margin and prediction of every valid review under ``weights`` (feature, weight);
+    without them a model is trained first."""
+    scored = sm.score(labelled_examples(spark, tables_dir), weights or svm_train(spark, tables_dir))
+    return scored.select("line_id", "label", "margin", "prediction")
 
 
-def _scored_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    examples, split, weights = _model(spark, tables_dir)
-    test = examples.join(split.where(F.col("split") == "test").select("line_id"), "line_id")
-    return sm.score(test, weights)
+def _scored(spark: SparkSession, tables_dir: str, weights: DataFrame | None,
+            line_ids: DataFrame | None) -> DataFrame:
+    """Scores of the reviews in ``line_ids``, by default the held-out ones."""
+    if line_ids is None:
+        rows = _split(spark, tables_dir).where("split = 'test'")
+    else:
+        rows = labelled_examples(spark, tables_dir).join(line_ids.select("line_id").distinct(), "line_id",
+                                                         "left_semi")
+    return sm.score(rows, weights or svm_train(spark, tables_dir))
 
 
-def prediction_area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sm.hard_auc(_scored_test(spark, tables_dir))
+def prediction_area_under_roc(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None,
+                              line_ids: DataFrame | None = None) -> DataFrame:
+    return sm.hard_auc(_scored(spark, tables_dir, weights, line_ids))
 
 
-def margin_area_under_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sm.margin_auc(_scored_test(spark, tables_dir))
+def margin_area_under_roc(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None,
+                          line_ids: DataFrame | None = None) -> DataFrame:
+    return sm.margin_auc(materialize(_scored(spark, tables_dir, weights, line_ids)))
 
 
 def review_score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of positive reviews in each tenth of the hold-out split ordered by margin;
     a useful model puts more positives in higher tenths."""
-    return sm.calibration(materialize(_scored_test(spark, tables_dir)), 10)
+    return sm.calibration(materialize(_scored(spark, tables_dir, None, None)), 10)
 
 
 def sentiment_svm_job(spark: SparkSession, tables_dir: str,
@@ -131,14 +136,10 @@ def sentiment_svm_job(spark: SparkSession, tables_dir: str,
     parsed.malformed.write.mode("overwrite").parquet(f"{path}/quarantine")
     valid = lines.valid_reviews(parsed.rows).select("line_id", "source", "text", "label")
     export_by_label(valid, f"{path}/texts")
-    examples = sm.labelled_examples(valid)
-    examples.write.mode("overwrite").parquet(f"{path}/examples")
-    examples = spark.read.parquet(f"{path}/examples")
-    split = sm.train_test_split(examples, "line_id", FRACTION, SEED)
+    split = sm.train_test_split(sm.labelled_examples(valid), "line_id", FRACTION, SEED)
     split.write.mode("overwrite").parquet(f"{path}/split")
     split = spark.read.parquet(f"{path}/split")
-    train = examples.join(split.where(F.col("split") == "train").select("line_id"), "line_id")
-    test = examples.join(split.where(F.col("split") == "test").select("line_id"), "line_id")
+    train, test = split.where("split = 'train'").drop("split"), split.where("split = 'test'")
     weights = sm.svm_train(train, work_path=f"{path}/train-vectors")
     scored = sm.score(test, weights).select("line_id", "prediction", "label")
     scored.write.mode("overwrite").parquet(f"{path}/predictions")
@@ -146,7 +147,7 @@ def sentiment_svm_job(spark: SparkSession, tables_dir: str,
     auc = sm.hard_auc(spark.read.parquet(f"{path}/predictions"))
     counts = split.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                        F.count_if(F.col("split") == "test").alias("n_test"))
-    n_valid = examples.agg(F.count(F.lit(1)).alias("n_valid"))
+    n_valid = valid.agg(F.count(F.lit(1)).alias("n_valid"))
     return (n_valid.crossJoin(counts).crossJoin(auc)
             .select("n_valid", "n_train", "n_test", "auc"))
 
@@ -158,7 +159,7 @@ def feed_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each delivery is scored in place (weights as one array literal), and only the
     status id and two doubles cross the deduplicating shuffle.
     """
-    _, _, weights = _model(spark, tables_dir)
+    weights = svm_train(spark, tables_dir)
     feed = read_table(spark, tables_dir, "feed_posts")
     scored = sm.score(sm.term_vectors(feed.select("status_id", "text")), weights)
     return (scored.groupBy("status_id")

@@ -88,3 +88,16 @@ def test_calibration_groups(spark):
     assert all(r["n"] == 10 for r in got)
     assert got[0]["share_pos"] == 0.5 and got[-1]["share_pos"] == 1.0
     assert got[0]["min_margin"] == 0.0 and got[-1]["max_margin"] == 99.0
+
+
+def test_given_weights_and_ids_need_no_training(spark, tables, monkeypatch):
+    monkeypatch.setattr(sm, "svm_train", None)
+    weights = spark.createDataFrame([(6168, 1.0), (7086, -1.5)], "feature int, weight double")
+    examples = reviews.labelled_examples(spark, tables)
+    for query in (reviews.prediction_area_under_roc, reviews.margin_area_under_roc):
+        every = query(spark, tables, weights, examples.select("line_id")).first()
+        assert every["n_pos"] + every["n_neg"] == examples.count()
+    held_out = reviews.prediction_area_under_roc(spark, tables, weights).first()
+    split = reviews.review_train_test_split(spark, tables)
+    assert held_out["n_pos"] + held_out["n_neg"] == split.where("split = 'test'").count()
+    assert reviews.svm_score_reviews(spark, tables, weights).count() == examples.count()
