@@ -1,11 +1,6 @@
 """Approximate aggregates with stated error bounds.
 
-* ``heavy_hitters`` -- Misra-Gries summaries.  Each partition streams its items
-  through a summary of at most ``capacity`` counters (Arrow batches, bounded memory)
-  and emits it; the partition summaries are added per item in a shuffle of at most
-  ``capacity`` rows per partition.  Every estimate undercounts by at most
-  ``T / (capacity + 1)`` where ``T`` is the total number of items, so choosing the
-  capacity from the requested error gives a guaranteed bound.
+* ``heavy_hitters`` -- Spark's frequent-items sketch, sized from the requested error.
 * ``sliding_distinct`` -- distinct counts per sliding window from HyperLogLog sketches:
   one sketch per pane, pane sketches unioned into windows.
 """
@@ -13,66 +8,30 @@
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmuration.session import materialize
 from murmuration.operators.windows import expand_to_windows, pane_start, window_end
 
 
-# Ship the per-partition summary code with the task, so executors need only pandas.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    total = 0
-    for pdf in batches:
-        items = pdf["item"]
-        total += len(items)
-        if items.empty:
-            continue
-        counts = items.value_counts()
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > capacity:
-            # subtract the (capacity+1)-th largest counter and keep the positive ones
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    out = pd.DataFrame({"item": counters.index.astype(object), "n": counters.values,
-                        "total": 0})
-    marker = pd.DataFrame({"item": [None], "n": [0], "total": [total]})
-    yield pd.concat([out, marker], ignore_index=True)
-
-
 def heavy_hitters(items: DataFrame, item_col: str, min_share: float,
                   max_error_share: float) -> DataFrame:
     """Frequent items with estimated counts, in one pass with bounded memory.
 
     With ``T`` the number of non-null items and ``e = max_error_share / 2``: every item
     whose count is at least ``min_share * T`` is returned, every returned item has a
-    count of at least ``(min_share - e) * T``, and each ``n_est`` undercounts the true
-    count by at most ``e * T``.
+    count of at least ``(min_share - 2 * e) * T``, and each ``n_est`` is off by at most
+    ``e * T``.
     """
-    capacity = int(math.ceil(2.0 / max_error_share))
-    eps = 1.0 / (capacity + 1)  # summed undercount bound per item, as a share of T
-    col_type = items.schema[item_col].dataType.simpleString()
-    summaries = items.select(F.col(item_col).alias("item")).where(F.col("item").isNotNull()) \
-        .mapInPandas(lambda it: _misra_gries(it, capacity),
-                     schema=f"item {col_type}, n long, total long")
-    # The merged summaries hold at most ``capacity`` rows per input partition; saving
-    # them once lets the total and the filter read them without a second input pass.
-    merged = materialize(summaries.groupBy("item")
-                         .agg(F.sum("n").alias("n_est"), F.sum("total").alias("_total")))
-    total = merged.where(F.col("item").isNull()).select(F.col("_total").alias("T"))
-    return (merged.where(F.col("item").isNotNull())
-            .crossJoin(F.broadcast(total))
-            .where(F.col("n_est") >= (F.lit(min_share) - F.lit(eps)) * F.col("T"))
-            .select(F.col("item").alias(item_col), F.col("n_est").cast("long")))
+    most = math.ceil(1 / (min_share - max_error_share / 2))
+    # the sketch's error is 3.5 / size, and it tracks three quarters of its size
+    size = 2 ** math.ceil(math.log2(7 / max_error_share))
+    found = (items.select(F.col(item_col).alias("item")).where(F.col("item").isNotNull())
+             .agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(item, {most}, {size * 3 // 4})").alias("top")))
+    return (found.select("total", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= F.lit(min_share - max_error_share / 2) * F.col("total"))
+            .select(F.col("top.item").alias(item_col), F.col("top.count").alias("n_est")))
 
 
 def sliding_distinct(rows: DataFrame, ts: str, value: str, size_seconds: int = 300,

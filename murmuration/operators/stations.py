@@ -45,11 +45,16 @@ def in_band(readings: DataFrame, target: float, radius: float) -> DataFrame:
     return readings.where(F.col("temperature").between(F.lit(lo), F.lit(hi)))
 
 
-def max_temperature(readings: DataFrame, start, end, by: list[str]) -> DataFrame:
-    """Largest temperature per ``by`` group over readings in the time range."""
-    return (in_time_range(readings, start, end)
-            .where(F.col("temperature").isNotNull())
-            .groupBy(*by).agg(F.max("temperature").alias("max_temperature")))
+def max_temperature(stations: DataFrame, start, end, by: list[str]) -> DataFrame:
+    """Largest temperature per ``by`` group over readings in the time range.
+
+    Each station's list gives its maximum in place; repeated rows do not change a maximum,
+    so they need no removal.
+    """
+    in_range = F.filter("measurements", lambda m: m["time"].between(start, end))
+    return (stations.select(*by, F.array_max(F.transform(in_range, lambda m: m["temperature"])).alias("_max"))
+            .where(F.col("_max").isNotNull())
+            .groupBy(*by).agg(F.max("_max").alias("max_temperature")))
 
 
 def targets_frame(spark: SparkSession, targets, radius: float) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.operators import stations as stn
-from murmuration.session import scratch_path
+from murmuration.session import materialize, scratch_path
 from murmuration.sources.tables import read_table
 
 TIME_START, TIME_END = 8, 18
@@ -33,12 +33,12 @@ def readings_in_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's largest temperature between hours 8 and 18."""
-    return stn.max_temperature(_readings(spark, tables_dir), TIME_START, TIME_END,
+    return stn.max_temperature(read_table(spark, tables_dir, "weather_stations"), TIME_START, TIME_END,
                                ["station_id", "city"])
 
 
 def city_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _readings(spark, tables_dir).where(F.col("city").isNotNull())
+    r = read_table(spark, tables_dir, "weather_stations").where(F.col("city").isNotNull())
     return stn.max_temperature(r, TIME_START, TIME_END, ["city"])
 
 
@@ -84,8 +84,9 @@ def station_band_job(spark: SparkSession, tables_dir: str,
     report has to fit on the driver) and a preview of each is printed.
     """
     path = report_path or scratch_path(spark, "station-report")
-    readings = _readings(spark, tables_dir)
-    maxima = stn.max_temperature(readings, TIME_START, TIME_END, ["station_id", "city"])
+    stations = read_table(spark, tables_dir, "weather_stations")
+    readings = materialize(stn.flatten_stations(stations).select("temperature"))
+    maxima = stn.max_temperature(stations, TIME_START, TIME_END, ["station_id", "city"])
     max_lines = maxima.select(_max_line().alias("value"))
     max_lines.write.mode("overwrite").text(f"{path}/maxima")
     hist = stn.band_histogram(readings, TARGETS, RADIUS)
