@@ -52,6 +52,7 @@ def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     """
     spark = df.sparkSession
     if num_ranges is None:
+        df = materialize(df)  # counted, sampled and sorted below
         n_rows = df.count()
         base = int(spark.conf.get("spark.sql.shuffle.partitions"))
         num_ranges = max(base, -(-n_rows // rows_per_range))

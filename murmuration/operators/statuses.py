@@ -40,15 +40,6 @@ def status_texts(feed: DataFrame) -> DataFrame:
     return distinct_statuses(feed, "text", arrival=False).select("status_id", "text")
 
 
-def delivery_summary(feed: DataFrame) -> DataFrame:
-    """Per status: deliveries, first and last delivery time, and its attributes."""
-    return (feed.groupBy("status_id")
-            .agg(*[F.any_value(a, ignoreNulls=True).alias(a) for a in STATUS_ATTRIBUTES],
-                 F.count(F.lit(1)).alias("deliveries"),
-                 F.min("received_at").alias("first_received_at"),
-                 F.max("received_at").alias("last_received_at")))
-
-
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     """Statuses delivered more than once, exact copies included."""
     return (feed.groupBy("status_id")

@@ -91,19 +91,15 @@ class StatusLedger:
     statuses against the latest snapshot plus the few batch folders written after it,
     read by direct path, so no batch lists the whole history.
 
-    With ``horizon_seconds`` a batch only checks statuses first delivered within that
-    many seconds before its earliest row; Parquet min/max statistics then skip older
-    row groups, so the cost per batch stops growing with the stream's history.
-    Without it (the default) every earlier status is checked, which is exact for
-    redeliveries of any age.
+    A batch checks only earlier statuses whose ids lie between its own smallest and
+    largest, which is exact for redeliveries of any age.  Folders and snapshots are sorted
+    by id, so Parquet statistics skip the rest of the history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, horizon_seconds: int | None = None,
-                 index_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, index_every: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
         self.index_path = f"{self.path}_index"
-        self.horizon = horizon_seconds
         self.every = index_every
 
     def _index_folder(self, upto: int) -> str:
@@ -150,7 +146,8 @@ class StatusLedger:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        out.write.mode("overwrite").parquet(self._index_folder(upto))
+        (out.repartitionByRange("status_id").sortWithinPartitions("status_id")
+         .write.mode("overwrite").parquet(self._index_folder(upto)))
         return self.spark.read.parquet(self._index_folder(upto))
 
     def new_statuses(self, rows: DataFrame, batch_id: int, values: list[Column | str]) -> DataFrame:
@@ -159,12 +156,9 @@ class StatusLedger:
         firsts = distinct_statuses(rows, *values)
         prior = self._prior(batch_id)
         if prior is not None:
-            if self.horizon is not None:
-                earliest = rows.agg(F.min("received_at")).first()[0]
-                if earliest is not None:
-                    since = F.lit(earliest) - F.make_dt_interval(secs=F.lit(self.horizon))
-                    prior = prior.where(F.col("first_received_at") >= since)
-            firsts = firsts.join(prior.select("status_id"), "status_id", "left_anti")
+            least, most = rows.agg(F.min("status_id"), F.max("status_id")).first()
+            prior = prior.where(F.col("status_id").between(least, most)).select("status_id")
+            firsts = firsts.join(prior, "status_id", "left_anti")
         written = write_batch(firsts, self.path, batch_id)
         if (batch_id + 1) % self.every == 0:
             self._build_index(batch_id)

@@ -96,12 +96,6 @@ def text_stats_job(spark: SparkSession, root: str, size_seconds: int = 300,
                            delay_seconds=delay_seconds)
 
 
-def run_job(job: WindowedFeedJob, spark: SparkSession, feed_path: str,
-            trigger_seconds: float | None = 1.0, max_files_per_trigger: int | None = None):
-    stream = read_feed_stream(spark, feed_path, max_files_per_trigger)
-    return job.run(stream, trigger_seconds)
-
-
 class StatusIngest:
     """Appends each new status to a status table (the ledger) once."""
 
@@ -182,7 +176,7 @@ class FeedPreview:
         meta = read_batches(self.spark, self.meta_path)
         last = meta.agg(F.max("batch")).first()[0]
         tail = read_batches(self.spark, self.state_path, only=last)
-        out = done.drop("batch")
+        out = done.where(F.col("batch") <= last).drop("batch")
         if tail is not None:
             out = out.unionByName(tail.drop("batch"))
         return out.select("batch_start", "status_id", "text", "word_count", "char_count",

@@ -42,8 +42,7 @@ class WindowedFeedJob:
                  keys: list[str], measures: list[str],
                  finish: Callable[[DataFrame], DataFrame],
                  size_seconds: int = 300, slide_seconds: int = 30,
-                 delay_seconds: int = 60, lateness_seconds: int | None = None,
-                 dedup_horizon_seconds: int | None = None):
+                 delay_seconds: int = 60, lateness_seconds: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ts = ts
@@ -56,7 +55,7 @@ class WindowedFeedJob:
         self.slide = slide_seconds
         self.delay = delay_seconds
         self.lateness = lateness_seconds
-        self.ledger = StatusLedger(spark, f"{self.root}/statuses", dedup_horizon_seconds)
+        self.ledger = StatusLedger(spark, f"{self.root}/statuses")
         self.state_path = f"{self.root}/panes"
         self.meta_path = f"{self.root}/clock"
         self.out_path = f"{self.root}/windows"
@@ -152,7 +151,8 @@ class WindowedFeedJob:
         """Every finished window, plus the windows still open at the last batch."""
         done = read_batches(self.spark, self.out_path)
         last = self._last_batch()
-        parts = [] if done is None else [done.drop("batch")]
+        # a batch counts once its clock is written; what an interrupted one left does not
+        parts = [] if done is None or last is None else [done.where(F.col("batch") <= last).drop("batch")]
         if last is not None:
             _, wm = self._clock(last)
             state = read_batches(self.spark, self.state_path, only=last)

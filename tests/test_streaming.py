@@ -96,27 +96,19 @@ def test_preview_limits_each_second(spark, tables, slices):
     assert got.select("status_id").distinct().count() == got.count()
 
 
-def test_ledger_horizon_bounds_the_check(spark):
+def test_redeliveries_of_any_age_are_recognised(spark):
     import datetime as dt
     from murmuration.streaming.feed_stream import StatusLedger
-    ledger = StatusLedger(spark, scratch_path(spark, "t-ledger"), horizon_seconds=60,
-                          index_every=2)
+    ledger = StatusLedger(spark, scratch_path(spark, "t-ledger"), index_every=2)
     schema = ("status_id long, user_id long, created_at timestamp, received_at timestamp, "
               "lang string, text string")
     t = dt.datetime(2026, 1, 1)
-
-    def at(sec):
-        return t + dt.timedelta(seconds=sec)
-    # made-up deliveries
-    batches = [[(1, 1, t, at(0), "en", "a"), (2, 1, t, at(5), "en", "b"), (2, 1, t, at(9), "en", "b")],
-               [(1, 1, t, at(30), "en", "a"), (3, 1, t, at(31), "en", "c")],
-               [(2, 1, t, at(300), "en", "b")]]
-    seen = [sorted((r["status_id"], r["first_received_at"]) for r in
-                   ledger.new_statuses(spark.createDataFrame(b, schema), i, ["text"]).collect())
-            for i, b in enumerate(batches)]
-    assert seen[0] == [(1, at(0)), (2, at(5))]
-    assert seen[1] == [(3, at(31))]
-    assert seen[2] == [(2, at(300))]  # older than the horizon, so not recognised
+    # made-up deliveries, the last one a year late
+    batches = [[(1, 0), (9, 5), (9, 9)], [(1, 30), (3, 31)], [(20, 40)], [(9, 31_536_000), (4, 50)]]
+    seen = [sorted(r["status_id"] for r in ledger.new_statuses(spark.createDataFrame(
+        [(i, 1, t, t + dt.timedelta(seconds=s), "en", "x") for i, s in b], schema), n, ["text"]).collect())
+        for n, b in enumerate(batches)]
+    assert seen == [[1, 9], [3], [20], [4]]
 
 
 def test_ledger_snapshots_keep_every_status(spark):
