@@ -20,12 +20,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding <table>.parquet files")
     parser.add_argument("out_path", help="where to write the result as Parquet")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--root", default=None,
+                        help="state folder of a stream query, which goes on where it stopped")
     args = parser.parse_args(argv)
     module_name, _, function_name = args.query.partition(".")
     module = importlib.import_module(f"murmuration.plans.{module_name}")
     query = getattr(module, function_name)
     spark = build_session(f"murmuration-{function_name}", master=args.master)
-    query(spark, args.tables_dir).write.mode("overwrite").parquet(args.out_path)
+    options = {"root": args.root} if args.root else {}
+    query(spark, args.tables_dir, **options).write.mode("overwrite").parquet(args.out_path)
     spark.stop()
 
 

@@ -1,8 +1,9 @@
 """The streaming jobs run over the feed table as a finite stream.
 
-Each function starts the job on a fresh state folder under the session's checkpoint
-root, lets it process the whole table with its trigger, and returns the job's final
-result table.  The same jobs run unchanged on a folder that keeps receiving files.
+Each function lets its job process what the table holds with its trigger and returns the
+job's result table.  The job keeps its state under ``root``: called again with the same one,
+it goes on where it stopped.  Without a ``root`` it starts afresh under the session's
+checkpoint folder.  The same jobs run unchanged on a folder that keeps receiving files.
 """
 
 from __future__ import annotations
@@ -19,49 +20,49 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed_stream(spark, table_path(tables_dir, "feed_posts"))
 
 
-def trending_hashtags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trending_hashtags_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Top 10 hashtags per five-minute arrival window sliding by 30 seconds."""
-    job = jobs.trending_job(spark, scratch_path(spark, "trending-stream"))
+    job = jobs.trending_job(spark, root or scratch_path(spark, "trending-stream"))
     job.run(_feed(spark, tables_dir))
     return job.result()
 
 
-def event_time_trending_hashtags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_time_trending_hashtags_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Top 10 hashtags per creation-time window; statuses over 30 minutes late are set
     aside in the job's late output."""
-    job = jobs.event_time_trending_job(spark, scratch_path(spark, "event-time-trending"))
+    job = jobs.event_time_trending_job(spark, root or scratch_path(spark, "event-time-trending"))
     job.run(_feed(spark, tables_dir))
     return job.result()
 
 
-def hashtag_window_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    job = jobs.hashtag_window_counts_job(spark, scratch_path(spark, "hashtag-windows"))
+def hashtag_window_counts_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    job = jobs.hashtag_window_counts_job(spark, root or scratch_path(spark, "hashtag-windows"))
     job.run(_feed(spark, tables_dir))
     return job.result()
 
 
-def window_text_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    job = jobs.text_stats_job(spark, scratch_path(spark, "window-text-stats"))
+def window_text_stats_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    job = jobs.text_stats_job(spark, root or scratch_path(spark, "window-text-stats"))
     job.run(_feed(spark, tables_dir))
     return job.result()
 
 
-def batch_text_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_text_stats_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Text statistics of each one-second arrival batch."""
-    job = jobs.text_stats_job(spark, scratch_path(spark, "batch-text-stats"), size_seconds=1,
+    job = jobs.text_stats_job(spark, root or scratch_path(spark, "batch-text-stats"), size_seconds=1,
                               slide_seconds=1, delay_seconds=1)
     job.run(_feed(spark, tables_dir))
     return job.result().drop("window_end")
 
 
-def feed_preview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    job = jobs.FeedPreview(spark, scratch_path(spark, "feed-preview"))
+def feed_preview_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    job = jobs.FeedPreview(spark, root or scratch_path(spark, "feed-preview"))
     job.run(_feed(spark, tables_dir))
     return job.result()
 
 
-def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    job = jobs.StatusIngest(spark, scratch_path(spark, "status-ingest"))
+def feed_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    job = jobs.StatusIngest(spark, root or scratch_path(spark, "status-ingest"))
     job.run(_feed(spark, tables_dir))
     return job.result()
 

@@ -128,3 +128,12 @@ def test_ledger_snapshots_keep_every_status(spark):
         new_per_batch.append(sorted(r["status_id"] for r in got.collect()))
     assert new_per_batch == [[0]] + [[b] for b in range(1, 10)]
     assert ledger.read().count() == 10
+
+
+def test_a_registered_job_goes_on_under_its_root(spark, tables):
+    from murmuration.plans import streams
+    root = scratch_path(spark, "t-resumed")
+    once = sorted(map(tuple, streams.trending_hashtags_stream(spark, tables, root).collect()))
+    # an interrupted batch left windows without its clock
+    spark.read.parquet(f"{root}/windows/batch=0").write.parquet(f"{root}/windows/batch=1")
+    assert sorted(map(tuple, streams.trending_hashtags_stream(spark, tables, root).collect())) == once
