@@ -152,6 +152,31 @@ def sentiment_svm_job(spark: SparkSession, tables_dir: str,
             .select("n_valid", "n_train", "n_test", "auc"))
 
 
+def time_split_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the older reviews and measure on the newer ones: ``cutoff, n_train,
+    n_test, auc``.
+
+    The cutoff is the earliest day by which ``FRACTION`` of the dated examples were written;
+    newer examples equal to an older one are left out.
+    """
+    dates = read_table(spark, tables_dir, "review_dates").where("reviewed_on is not null")
+    dated = materialize(labelled_examples(spark, tables_dir).join(dates, "line_id"))
+    days = dated.groupBy("reviewed_on").count().orderBy("reviewed_on").collect()  # a row per day
+    needed, so_far, cutoff = FRACTION * sum(d["count"] for d in days), 0, None
+    for day in days:
+        so_far += day["count"]
+        if so_far >= needed - 1e-9:
+            cutoff = day["reviewed_on"]
+            break
+    if cutoff is None:
+        return spark.createDataFrame([(None, 0, 0, None)], "cutoff date, n_train long, n_test long, auc double")
+    train = dated.where(F.col("reviewed_on") <= F.lit(cutoff)).drop("reviewed_on")
+    test = sm.subtract_rows(dated.where(F.col("reviewed_on") > F.lit(cutoff)), train, ["label", "indices", "values"])
+    area = sm.hard_auc(sm.score(test, sm.svm_train(train)))
+    return area.select(F.lit(cutoff).alias("cutoff"), F.lit(so_far).cast("long").alias("n_train"),
+                       (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc")
+
+
 def feed_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every feed status with the classifier trained on the reviews:
     ``status_id, margin, prediction`` (null for a status without text).

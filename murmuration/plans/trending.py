@@ -7,7 +7,7 @@ place a status at its first delivery instead, as the streaming jobs do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import hashtags
@@ -87,6 +87,20 @@ def trending_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ht.trending_report(arrival_trending(_feed(spark, tables_dir)))
 
 
+def trend_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken stretch of windows in which a hashtag stayed among the top ten."""
+    step = F.unix_seconds("window_start") / SLIDE_SECONDS
+    place = F.row_number().over(Window.partitionBy("tag").orderBy("window_start"))
+    peak = F.max_by("window_start", F.struct("n", -F.unix_seconds("window_start")))
+    return (trending_hashtags(spark, tables_dir)
+            .withColumn("stretch", step - place)  # constant while windows follow each other
+            .groupBy("tag", "stretch")
+            .agg(F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window"),
+                 F.count(F.lit(1)).alias("n_windows"), F.min("rank").cast("int").alias("best_rank"),
+                 F.max("n").alias("peak_n"), peak.alias("peak_window"))
+            .drop("stretch"))
+
+
 def approx_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags holding at least 0.1% of all occurrences, counts within 0.05%."""
     occ = ht.tag_occurrences(_tag_statuses(spark, tables_dir))

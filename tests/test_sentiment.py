@@ -101,3 +101,12 @@ def test_given_weights_and_ids_need_no_training(spark, tables, monkeypatch):
     split = reviews.review_train_test_split(spark, tables)
     assert held_out["n_pos"] + held_out["n_neg"] == split.where("split = 'test'").count()
     assert reviews.svm_score_reviews(spark, tables, weights).count() == examples.count()
+
+
+def test_older_reviews_predict_newer_ones(spark, tables):
+    got = reviews.time_split_sentiment_job(spark, tables).first()
+    dates = spark.read.parquet(f"{tables}/review_dates.parquet").where("reviewed_on is not null")
+    dated = reviews.labelled_examples(spark, tables).join(dates, "line_id")
+    assert got["n_train"] == dated.where(dated["reviewed_on"] <= got["cutoff"]).count() >= 0.6 * dated.count()
+    assert dated.where(dated["reviewed_on"] < got["cutoff"]).count() < 0.6 * dated.count()
+    assert got["auc"] >= 0.75
