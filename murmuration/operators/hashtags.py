@@ -91,6 +91,22 @@ def trending_report(top: DataFrame) -> DataFrame:
     return body.select("window_start", "window_end", text.alias("report"))
 
 
+def tag_pairs(statuses: DataFrame) -> DataFrame:
+    """``tag_a, tag_b, n_both, n_a, n_b, overlap`` for tags that a status carries together.
+
+    ``tag_a`` comes first in code-point order.  ``overlap`` is the share of the statuses with
+    either tag that carry both.  Pairs are formed inside each status's own list of tags.
+    """
+    sets = statuses.select(F.sort_array(F.array_distinct("tags")).alias("tags"))
+    carried = sets.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    both = (sets.select("tags", F.posexplode("tags").alias("at", "tag_a"))
+            .select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+            .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_both")))
+    return (both.join(carried.toDF("tag_a", "n_a"), "tag_a").join(carried.toDF("tag_b", "n_b"), "tag_b")
+            .withColumn("overlap", F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both")))
+            .select("tag_a", "tag_b", "n_both", "n_a", "n_b", "overlap"))
+
+
 def bursts(window_counts: DataFrame, size_seconds: int = 300, min_count: int = 10,
            min_ratio: float = 3.0) -> DataFrame:
     """Tags whose count in a window is at least ``min_ratio`` times their count in the

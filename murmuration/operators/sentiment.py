@@ -17,13 +17,13 @@ import math
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murmuration.functions.hashing import NUM_FEATURES, with_term_counts
+from murmuration.functions.hashing import NUM_FEATURES, term_feature, with_term_counts
 from murmuration.functions.text import tokens
-from murmuration.operators.ranking import global_positions
+from murmuration.operators.ranking import global_positions, top_k_per_group
 from murmuration.operators.sets import subtract_rows
 from murmuration.session import materialize, scratch_path
 
@@ -96,15 +96,18 @@ def as_ml_vectors(examples: DataFrame, path: str) -> DataFrame:
 def svm_train(train_examples: DataFrame, max_iter: int = 100, reg_param: float = 0.01,
               num_features: int = NUM_FEATURES, work_path: str | None = None) -> DataFrame:
     """Fit a linear SVM and return ``feature, weight`` for every feature index."""
-    spark = train_examples.sparkSession
-    path = work_path or scratch_path(spark, "svm-train")
-    data = as_ml_vectors(train_examples, path)
+    path = work_path or scratch_path(train_examples.sparkSession, "svm-train")
+    return fit_weights(as_ml_vectors(train_examples, path), max_iter, reg_param)
+
+
+def fit_weights(data: DataFrame, max_iter: int = 100, reg_param: float = 0.01) -> DataFrame:
+    """``feature, weight`` of a linear SVM on rows with a ``label`` and a ``features`` vector."""
     model = LinearSVC(maxIter=max_iter, regParam=reg_param, fitIntercept=False,
                       standardization=False, featuresCol="features",
                       labelCol="label").fit(data)
     weights = model.coefficients.toArray().tolist()  # one value per feature index
     schema = "feature int, weight double"
-    return spark.createDataFrame(list(enumerate(weights)), schema)
+    return data.sparkSession.createDataFrame(list(enumerate(weights)), schema)
 
 
 def dense_weights(weights: DataFrame, num_features: int = NUM_FEATURES) -> list[float]:
@@ -142,19 +145,67 @@ def score(examples: DataFrame, weights: DataFrame,
                         .when(F.col("margin") > 0, 1.0).otherwise(0.0).cast("double")))
 
 
-def hard_auc(scored: DataFrame) -> DataFrame:
-    """``auc, n_pos, n_neg`` for 0/1 predictions: ``(TP/P + TN/N) / 2``, null if a class
+def text_margin(text: str, weights: DataFrame) -> Column:
+    """The margin of a text column, as the sum of its words' weights.
+
+    For texts that need no term counts; a null text has none.
+    """
+    w = weights_literal(dense_weights(weights))
+    return F.aggregate(tokens(text), F.lit(0.0), lambda total, word: total + F.get(w, term_feature(word)))
+
+
+def hard_auc(scored: DataFrame, *by: str) -> DataFrame:
+    """``*by, auc, n_pos, n_neg`` for 0/1 predictions: ``(TP/P + TN/N) / 2``, null if a class
     is empty."""
     lab, pred = F.col("label"), F.col("prediction")
-    agg = scored.agg(F.count_if(lab == 1).alias("n_pos"), F.count_if(lab == 0).alias("n_neg"),
+    agg = scored.groupBy(*by).agg(
+                     F.count_if(lab == 1).alias("n_pos"), F.count_if(lab == 0).alias("n_neg"),
                      F.count_if((lab == 1) & (pred == 1)).alias("tp"),
                      F.count_if((lab == 0) & (pred == 0)).alias("tn"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  (F.col("tp") / F.col("n_pos") + F.col("tn") / F.col("n_neg")) / 2)
-    return agg.select(auc.cast("double").alias("auc"), F.col("n_pos").cast("long"),
+    return agg.select(*by, auc.cast("double").alias("auc"), F.col("n_pos").cast("long"),
                       F.col("n_neg").cast("long"))
 
 
+def word_weights(reviews: DataFrame, weights: DataFrame, k: int = 20) -> DataFrame:
+    """``direction, rank, word, weight, n_reviews``: the ``k`` words that push a text most
+    towards positive, and the ``k`` towards negative.
+
+    Words hashed to the same feature share its weight.  Ties are broken by word.
+    """
+    words = (reviews.select(F.explode(F.array_distinct(tokens("text"))).alias("word"))
+             .groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews")))
+    weight = F.get(weights_literal(dense_weights(weights)), term_feature("word"))
+    pushing = (words.withColumn("weight", weight).where("weight <> 0")
+               .withColumn("direction", F.when(F.col("weight") > 0, "positive").otherwise("negative")))
+    top = top_k_per_group(pushing, ["direction"], [F.abs("weight").desc(), F.col("word").asc()], k)
+    return top.select("direction", F.col("rank").cast("int"), "word", "weight", "n_reviews")
+
+
+def search_regularisation(examples: DataFrame, reg_params=(0.001, 0.01, 0.1), folds: int = 3,
+                          seed: int = 11) -> DataFrame:
+    """Cross-validate L2 weights: ``l2, mean_auc, best``.
+
+    An example's fold is a hash of its label and vector, so equal examples share it.  The
+    mean leaves out folds that lack a class; ties for the best go to the greater weight.
+    """
+    spark = examples.sparkSession
+    fold = F.pmod(F.xxhash64(F.lit(seed), "label", "indices", "values"), F.lit(folds)).cast("int")
+    examples = materialize(examples.withColumn("fold", fold))
+    vectors = as_ml_vectors(examples, scratch_path(spark, "svm-folds"))
+    means = []
+    for l2 in reg_params:
+        areas = []
+        for i in range(folds):
+            weights = fit_weights(vectors.where(F.col("fold") != i), reg_param=l2)
+            areas.append(hard_auc(score(examples.where(F.col("fold") == i), weights)).first()["auc"])
+        known = [a for a in areas if a is not None]
+        means.append((float(l2), sum(known) / len(known) if known else None))
+    best = max(means, key=lambda m: (-1.0 if m[1] is None else m[1], m[0]))
+    return spark.createDataFrame([(*m, m == best) for m in means], "l2 double, mean_auc double, best boolean")
+
+
 def margin_auc(scored: DataFrame) -> DataFrame:
     """``auc, n_pos, n_neg`` of raw margins (ties count one half), null if a class is
     empty.  Uses Spark ML's exact evaluator (no binning), which sorts in parallel."""

@@ -95,6 +95,21 @@ def band_totals(readings: DataFrame, targets, radius: float) -> DataFrame:
             .select("target", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+def mark_outliers(readings: DataFrame, limit: float) -> DataFrame:
+    """Add ``usual``, the median temperature of the reading's city and hour, and ``outlier``:
+    more than ``limit`` away from it.
+
+    A reading without a city, time or temperature (NaN included) has no usual temperature and
+    is no outlier.
+    """
+    complete = F.col("city").isNotNull() & F.col("time").isNotNull() & ~F.isnan(
+        F.coalesce("temperature", F.lit(float("nan"))))
+    usual = readings.where(complete).groupBy("city", "time").agg(F.median("temperature").alias("usual"))
+    marked = readings.join(usual, ["city", "time"], "left").withColumn("usual", F.when(complete, F.col("usual")))
+    far = F.abs(F.col("temperature") - F.col("usual")) > limit
+    return marked.select(*readings.columns, "usual", F.coalesce(far, F.lit(False)).alias("outlier"))
+
+
 def reading_quality(stations: DataFrame) -> DataFrame:
     """Per station: list present, list length, elements missing time or temperature,
     and how many rows the station has in the table."""

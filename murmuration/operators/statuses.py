@@ -21,15 +21,16 @@ def distinct_statuses(feed: DataFrame, *values: Column | str,
     """One row per ``status_id`` with the given per-status columns.
 
     ``values`` are columns or expressions evaluated on each delivery before the
-    shuffle.  Deliveries agree, except that a field may be missing (null) from some
-    of them; the status takes a non-null value when any delivery has one, so values
-    that derive from a nullable field should be null when it is.
+    shuffle.  A field may be missing (null) from some deliveries; the status takes the
+    value of the earliest delivery that has one, so values that derive from a nullable
+    field should be null when it is.
     With ``arrival`` the earliest ``received_at`` is added as ``first_received_at``.
     """
     cols = [F.col(v) if isinstance(v, str) else v for v in values]
-    projected = feed.select("status_id", *(["received_at"] if arrival else []), *cols)
+    projected = feed.select("status_id", "received_at", *cols)
     names = [c for c in projected.columns if c not in ("status_id", "received_at")]
-    aggs = [F.any_value(F.col(n), ignoreNulls=True).alias(n) for n in names]
+    # min_by passes over rows whose order is null
+    aggs = [F.min_by(n, F.when(F.col(n).isNotNull(), F.col("received_at"))).alias(n) for n in names]
     if arrival:
         aggs.append(F.min("received_at").alias("first_received_at"))
     return projected.groupBy("status_id").agg(*aggs)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from murmuration.functions.text import hashtags
 from murmuration.operators import clustering as cl
+from murmuration.operators import sentiment as sm
 from murmuration.operators.ranking import global_positions, top_k_per_group
+from murmuration.plans.reviews import svm_train
 from murmuration.session import materialize, scratch_path
 from murmuration.sources.lines import parse_geo_lines as parse_lines
 from murmuration.sources.tables import read_table
@@ -112,6 +114,25 @@ def geo_cluster_job(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{path}/report")
 
 
+def cluster_sentiment_job(spark: SparkSession, tables_dir: str, centres=None, weights: DataFrame | None = None,
+                          quarantine_path: str | None = None) -> DataFrame:
+    """How positive the posts of each area are: ``cluster, x, y, n_posts, n_positive,
+    positive_share``.
+
+    Without ``centres`` (pairs) they are fitted to the posts, and without ``weights``
+    (feature, weight) the classifier is trained on the reviews.
+    """
+    points = materialize(parse_geo_lines(spark, tables_dir, quarantine_path))
+    centres = centres or cl.fit_centres(points, K, MAX_ITER, SEED)
+    margin = sm.text_margin("text", weights or svm_train(spark, tables_dir))
+    found = (cl.assign(points, centres).groupBy("cluster")
+             .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(margin > 0).alias("n_positive")))
+    areas = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(centres)],
+                                  "cluster int, x double, y double")
+    return (areas.join(found, "cluster", "left").fillna(0, ["n_posts", "n_positive"])
+            .withColumn("positive_share", F.when(F.col("n_posts") > 0, F.col("n_positive") / F.col("n_posts"))))
+
+
 _CENTRES = "(VALUES (0, 12.0, 48.0), (1, 14.0, 47.0), (2, 11.0, 46.5), (3, 15.0, 49.5)) c(cluster, cx, cy)"
 
 _PARSED = (

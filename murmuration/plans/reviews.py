@@ -177,6 +177,36 @@ def time_split_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc")
 
 
+def sentiment_word_weights(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
+    """The twenty words that count most for a positive verdict, and for a negative one."""
+    return sm.word_weights(valid_reviews(spark, tables_dir), weights or svm_train(spark, tables_dir))
+
+
+def svm_regularisation_search(spark: SparkSession, tables_dir: str, reg_params=(0.001, 0.01, 0.1)) -> DataFrame:
+    """Mean area under ROC of each L2 weight in three-fold cross-validation."""
+    return sm.search_regularisation(labelled_examples(spark, tables_dir), reg_params, seed=SEED)
+
+
+def site_transfer_job(spark: SparkSession, files: str, trained_on: str = "film",
+                      out_path: str | None = None) -> DataFrame:
+    """Train on one site's reviews, save the model, and measure the saved model on the other
+    sites: ``source, n_valid, n_positive, auc``.
+
+    ``files`` holds text files of review lines in a folder ``source=<site>`` per site.  The
+    model and the malformed lines are written under ``out_path``.
+    """
+    path = out_path or scratch_path(spark, "site-transfer")
+    parsed = lines.parse_review_lines(lines.read_lines(spark, files), "value")
+    parsed.malformed.write.mode("overwrite").parquet(f"{path}/quarantine")
+    examples = sm.labelled_examples(lines.valid_reviews(parsed.rows), key="source")
+    trained = sm.svm_train(examples.where(F.col("source") == trained_on), work_path=f"{path}/train-vectors")
+    trained.coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
+    model = spark.read.parquet(f"{path}/model")
+    areas = sm.hard_auc(sm.score(examples.where(F.col("source") != trained_on), model), "source")
+    return areas.select("source", (F.col("n_pos") + F.col("n_neg")).alias("n_valid"),
+                        F.col("n_pos").alias("n_positive"), "auc")
+
+
 def feed_sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every feed status with the classifier trained on the reviews:
     ``status_id, margin, prediction`` (null for a status without text).

@@ -103,6 +103,16 @@ def station_band_job(spark: SparkSession, tables_dir: str,
     return totals
 
 
+def station_outlier_job(spark: SparkSession, tables_dir: str, limit: float = 15.0,
+                        kept_path: str | None = None) -> DataFrame:
+    """Readings more than ``limit`` degrees from what their city usually measures at that
+    hour; all others are written to ``kept_path``."""
+    marked = materialize(stn.mark_outliers(_readings(spark, tables_dir), limit))
+    (marked.where("not outlier").drop("usual", "outlier")
+     .write.mode("overwrite").parquet(kept_path or scratch_path(spark, "kept-readings")))
+    return marked.where("outlier").drop("outlier")
+
+
 _FLAT = ("(SELECT station_id, CAST(pos - 1 AS INTEGER) AS pos, city, m.time AS time, "
          "m.temperature AS temperature FROM "
          "(SELECT station_id, any_value(city) AS city, any_value(measurements) AS ms "
@@ -138,6 +148,11 @@ BAND_TOTALS_SQL = (f"SELECT t.target::DOUBLE AS target, count(m.station_id) AS n
 
 STATION_BAND_JOB_SQL = BAND_TOTALS_SQL
 
+STATION_OUTLIER_JOB_SQL = (
+    f"SELECT f.*, usual FROM {_FLAT} f JOIN (SELECT city, time, median(temperature) AS usual FROM {_FLAT} "
+    "WHERE NOT isnan(temperature) GROUP BY city, time) u ON f.city = u.city AND f.time = u.time "
+    "WHERE NOT isnan(temperature) AND abs(temperature - usual) > 15.0")
+
 STATION_READING_QUALITY_SQL = (
     "SELECT station_id, any_value(measurements) IS NOT NULL AS has_list, "
     "CAST(coalesce(len(any_value(measurements)), 0) AS BIGINT) AS n_readings, "

@@ -137,6 +137,11 @@ def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ht.bursts(sliding_hashtag_counts(spark, tables_dir), WINDOW_SECONDS, 10, 3.0)
 
 
+def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags used together, how often, and how closely they belong together."""
+    return ht.tag_pairs(ht.status_tags(_feed(spark, tables_dir)))
+
+
 # Windows of a status: ten starts, from its 30-second pane back by nine slides.
 _WINDOWS_OF = ("(SELECT s.*, time_bucket(INTERVAL 30 SECOND, s.{ts}) - k * INTERVAL 30 SECOND "
                "AS window_start FROM {src} s, range(10) r(k))")
@@ -181,6 +186,15 @@ TRENDING_REPORT_LINES_SQL = (
     "string_agg('(' || CAST(n AS VARCHAR) || ',' || tag || ')' || chr(10), '' ORDER BY rank) "
     f"AS report FROM ({_ARRIVAL_TRENDING_SQL}) GROUP BY window_start, window_end")
 
+_CARRIED = f"(SELECT status_id, unnest(list_distinct({TAGS})) AS tag FROM {STATUSES})"
+
+HASHTAG_PAIRS_SQL = (
+    f"WITH c AS {_CARRIED}, t AS (SELECT tag, count(*) AS n FROM c GROUP BY tag), "
+    "p AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_both FROM c a JOIN c b "
+    "ON a.status_id = b.status_id AND a.tag < b.tag GROUP BY ALL) "
+    "SELECT p.*, a.n AS n_a, b.n AS n_b, n_both / (a.n + b.n - n_both) AS overlap "
+    "FROM p JOIN t a ON a.tag = tag_a JOIN t b ON b.tag = tag_b")
+
 HASHTAG_BURSTS_SQL = (
     "SELECT c.window_start, c.window_end, c.tag, c.n, coalesce(p.n, 0) AS n_prev "
     f"FROM ({SLIDING_HASHTAG_COUNTS_SQL}) c LEFT JOIN ({SLIDING_HASHTAG_COUNTS_SQL}) p "

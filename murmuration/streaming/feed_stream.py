@@ -9,12 +9,14 @@ once.  State lives in the same shared folder, so a restarted query resumes from
 
 The *status ledger* holds one row per status the job has seen, written by the batch
 in which its first delivery arrived.  Inside a batch, deliveries of a status are
-folded to the earliest ``received_at``; statuses already in the ledger are dropped
-with an anti join, so redeliveries are ignored however late they come.
+folded to the earliest ``received_at``; a join with the ledger drops the statuses it
+already holds, so redeliveries are ignored however late they come.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,13 +96,17 @@ class StatusLedger:
     A batch checks only earlier statuses whose ids lie between its own smallest and
     largest, which is exact for redeliveries of any age.  Folders and snapshots are sorted
     by id, so Parquet statistics skip the rest of the history.
+
+    A delivery can lack one of ``fields`` that a later one carries.  The ledger remembers
+    which it has, and takes in a status again when another becomes known.
     """
 
-    def __init__(self, spark: SparkSession, path: str, index_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, index_every: int = 100, fields: tuple[str, ...] = ("text",)):
         self.spark = spark
         self.path = path.rstrip("/")
         self.index_path = f"{self.path}_index"
         self.every = index_every
+        self.fields = fields
 
     def _index_folder(self, upto: int) -> str:
         return f"{self.index_path}/upto={upto}"
@@ -109,7 +115,7 @@ class StatusLedger:
         present = [p for p in paths if path_exists(self.spark, p)]
         if not present:
             return None
-        return self.spark.read.parquet(*present).select("status_id", "first_received_at")
+        return self.spark.read.parquet(*present).select("status_id", "first_received_at", "known")
 
     def _prior(self, batch_id: int) -> DataFrame | None:
         """Statuses of batches before ``batch_id``: a snapshot and the batches after it."""
@@ -151,19 +157,37 @@ class StatusLedger:
         return self.spark.read.parquet(self._index_folder(upto))
 
     def new_statuses(self, rows: DataFrame, batch_id: int, values: list[Column | str]) -> DataFrame:
-        """Statuses whose first delivery is in this batch, with ``first_received_at``
-        and ``values`` (evaluated per delivery before the shuffle)."""
-        firsts = distinct_statuses(rows, *values)
+        """Statuses first delivered in this batch, with ``first_received_at`` and ``values``
+        (evaluated per delivery before the shuffle).
+
+        A status of an earlier batch comes again, marked ``seen_before``, if only now one of
+        the ledger's fields is known.  It keeps its first arrival.
+        """
+        bits = {f"_has_{f}": F.when(F.col(f).isNotNull(), 1 << i) for i, f in enumerate(self.fields)}
+        firsts = distinct_statuses(rows, *values, *[has.alias(name) for name, has in bits.items()])
+        known = reduce(Column.__add__, [F.coalesce(name, F.lit(0)) for name in bits])
+        firsts = firsts.withColumn("known", known).withColumn("seen_before", F.lit(False)).drop(*bits)
         prior = self._prior(batch_id)
         if prior is not None:
             least, most = rows.agg(F.min("status_id"), F.max("status_id")).first()
-            prior = prior.where(F.col("status_id").between(least, most)).select("status_id")
-            firsts = firsts.join(prior, "status_id", "left_anti")
+            prior = (prior.where(F.col("status_id").between(least, most)).groupBy("status_id")
+                     .agg(F.min("first_received_at").alias("_first"), F.bit_or("known").alias("_known")))
+            more = F.col("known").bitwiseAND(F.bitwise_not(F.col("_known"))) != 0
+            firsts = (firsts.join(prior, "status_id", "left").where(F.col("_first").isNull() | more)
+                      .withColumn("seen_before", F.col("_first").isNotNull())
+                      .withColumn("first_received_at", F.coalesce("_first", "first_received_at"))
+                      .drop("_first", "_known"))
         written = write_batch(firsts, self.path, batch_id)
         if (batch_id + 1) % self.every == 0:
             self._build_index(batch_id)
         return written
 
     def read(self) -> DataFrame | None:
+        """One row per status, with each value that any batch knew."""
         seen = read_batches(self.spark, self.path)
-        return None if seen is None else seen.drop("batch")
+        if seen is None:
+            return None
+        values = [c for c in seen.columns if c not in ("status_id", "first_received_at", "known", "seen_before", "batch")]
+        return seen.groupBy("status_id").agg(
+            F.min("first_received_at").alias("first_received_at"),
+            *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("batch"))).alias(c) for c in values])

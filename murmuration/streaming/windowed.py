@@ -29,6 +29,10 @@ from murmuration.operators.windows import expand_to_windows, pane_start, window_
 from murmuration.streaming.feed_stream import (StatusLedger, read_batches, write_batch)
 
 
+# Redeliveries come up to 90 seconds late; a text they bring still enters its windows.
+DELAY_SECONDS = 90
+
+
 def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
@@ -42,7 +46,7 @@ class WindowedFeedJob:
                  keys: list[str], measures: list[str],
                  finish: Callable[[DataFrame], DataFrame],
                  size_seconds: int = 300, slide_seconds: int = 30,
-                 delay_seconds: int = 60, lateness_seconds: int | None = None):
+                 delay_seconds: int = DELAY_SECONDS, lateness_seconds: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ts = ts
@@ -103,7 +107,7 @@ class WindowedFeedJob:
         if self.lateness is not None:
             lag = _micros(F.col("first_received_at")) - _micros(F.col("created_at"))
             is_late = lag > F.lit(self.lateness * 1_000_000)
-            write_batch(new.where(is_late).select(
+            write_batch(new.where(is_late & ~F.col("seen_before")).select(
                 "status_id", "created_at", F.col("first_received_at").alias("arrival")),
                 self.late_path, batch_id)
             new = new.where(~is_late)
