@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmuration.session import scratch_path
+from murmuration.plans.reviews import svm_train
+from murmuration.session import path_exists, scratch_path
 from murmuration.sources.tables import table_path
 from murmuration.streaming import jobs
 from murmuration.streaming.feed_stream import read_feed_stream
@@ -50,7 +51,7 @@ def window_text_stats_stream(spark: SparkSession, tables_dir: str, root: str | N
 def batch_text_stats_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Text statistics of each one-second arrival batch."""
     job = jobs.text_stats_job(spark, root or scratch_path(spark, "batch-text-stats"), size_seconds=1,
-                              slide_seconds=1, delay_seconds=1)
+                              slide_seconds=1)
     job.run(_feed(spark, tables_dir))
     return job.result().drop("window_end")
 
@@ -67,6 +68,29 @@ def feed_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None =
     return job.result()
 
 
+def author_sessions_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
+                           gap_seconds: float = 300) -> DataFrame:
+    """Sessions of each author's activity, parted by pauses of more than ``gap_seconds``."""
+    job = jobs.AuthorSessions(spark, root or scratch_path(spark, "author-sessions"), gap_seconds)
+    job.run(_feed(spark, tables_dir))
+    return job.result()
+
+
+def trending_sentiment_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
+                              weights: DataFrame | None = None) -> DataFrame:
+    """How positive the posts behind the trending hashtags of each window are.
+
+    The classifier is saved under ``root`` before the stream starts: ``weights`` (feature,
+    weight), or one trained on the reviews.  A job that goes on uses the saved one.
+    """
+    root = root or scratch_path(spark, "trending-sentiment")
+    if not path_exists(spark, f"{root}/model/_SUCCESS"):
+        (weights or svm_train(spark, tables_dir)).coalesce(1).write.mode("overwrite").parquet(f"{root}/model")
+    job = jobs.trending_sentiment_job(spark, root, spark.read.parquet(f"{root}/model"))
+    job.run(_feed(spark, tables_dir))
+    return job.result()
+
+
 # DuckDB statements of the final results, windows placed by first delivery.
 _ARRIVALS = ("(SELECT status_id, any_value(created_at) AS created_at, any_value(text) AS text, "
              "min(received_at) AS arrival FROM feed_posts GROUP BY status_id)")
@@ -108,6 +132,14 @@ TRENDING_HASHTAGS_STREAM_SQL = (
     "(SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS rank "
     f"FROM ({HASHTAG_WINDOW_COUNTS_STREAM_SQL})) WHERE rank <= 10")
 
+AUTHOR_SESSIONS_STREAM_SQL = (
+    "SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS n_posts FROM "
+    "(SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY created_at, status_id) AS session FROM "
+    "(SELECT *, CASE WHEN created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at, status_id) "
+    "<= INTERVAL 300 SECOND THEN 0 ELSE 1 END AS begins FROM "
+    "(SELECT status_id, any_value(user_id) AS user_id, any_value(created_at) AS created_at "
+    "FROM feed_posts GROUP BY status_id))) GROUP BY user_id, session")
+
 EVENT_TIME_TRENDING_HASHTAGS_STREAM_SQL = (
     "SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, tag, n FROM "
     "(SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag) AS rank FROM "

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import char_count, hashtags, word_count
-from murmuration.operators.hashtags import trending
+from murmuration.operators.hashtags import hashtag_counts, rank_order, trending
+from murmuration.operators.ranking import top_k_per_group
+from murmuration.operators.sentiment import text_margin
+from murmuration.operators.sessions import activity_spans, sessions
 from murmuration.operators.text_stats import text_measures, with_averages
 from murmuration.operators.windows import pane_start
 from murmuration.streaming.feed_stream import (StatusLedger, read_batches, read_feed_stream,
                                                write_batch)
-from murmuration.streaming.windowed import WindowedFeedJob, run_foreach_batch
+from murmuration.streaming.windowed import DELAY_SECONDS, WindowedFeedJob, run_foreach_batch
 
 TOP_K = 10
 
@@ -52,7 +55,7 @@ def _stats(windows: DataFrame) -> DataFrame:
 
 def trending_job(spark: SparkSession, root: str, k: int = TOP_K,
                  size_seconds: int = 300, slide_seconds: int = 30,
-                 delay_seconds: int = 60) -> WindowedFeedJob:
+                 delay_seconds: int = DELAY_SECONDS) -> WindowedFeedJob:
     """Top ``k`` hashtags per arrival-time window."""
     return WindowedFeedJob(spark, root, ts="first_received_at",
                            status_values=[hashtags("text", null_as_empty=False).alias("tags")],
@@ -61,8 +64,31 @@ def trending_job(spark: SparkSession, root: str, k: int = TOP_K,
                            slide_seconds=slide_seconds, delay_seconds=delay_seconds)
 
 
+def _scored_tag_rows(weights: DataFrame):
+    def contribute(new: DataFrame) -> DataFrame:
+        positive = (text_margin("text", weights) > 0).cast("long").alias("n_positive")
+        each = new.select("first_received_at", "tags", positive, F.explode(F.array_distinct("tags")).alias("tag"))
+        uses = F.size(F.filter("tags", lambda t: t == F.col("tag")))
+        return each.select("first_received_at", "tag", uses.cast("long").alias("n"),
+                           F.lit(1).cast("long").alias("n_posts"), "n_positive")
+    return contribute
+
+
+def trending_sentiment_job(spark: SparkSession, root: str, weights: DataFrame, k: int = TOP_K) -> WindowedFeedJob:
+    """How many posts carry each of the top ``k`` hashtags per arrival-time window, and how
+    many of them a trained classifier (feature, weight) finds positive."""
+    def finish(windows: DataFrame) -> DataFrame:
+        return (top_k_per_group(windows, ["window_start"], rank_order(), k)
+                .select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n_posts", "n_positive"))
+
+    return WindowedFeedJob(spark, root, ts="first_received_at",
+                           status_values=["text", hashtags("text", null_as_empty=False).alias("tags")],
+                           contribute=_scored_tag_rows(weights), keys=["tag"],
+                           measures=["n", "n_posts", "n_positive"], finish=finish)
+
+
 def event_time_trending_job(spark: SparkSession, root: str, k: int = TOP_K,
-                            lateness_seconds: int = 1800, delay_seconds: int = 60,
+                            lateness_seconds: int = 1800, delay_seconds: int = DELAY_SECONDS,
                             size_seconds: int = 300, slide_seconds: int = 30) -> WindowedFeedJob:
     """Top ``k`` hashtags per creation-time window; statuses first delivered more than
     ``lateness_seconds`` after creation go to the late side output."""
@@ -75,7 +101,7 @@ def event_time_trending_job(spark: SparkSession, root: str, k: int = TOP_K,
 
 
 def hashtag_window_counts_job(spark: SparkSession, root: str, size_seconds: int = 300,
-                              slide_seconds: int = 30, delay_seconds: int = 60) -> WindowedFeedJob:
+                              slide_seconds: int = 30, delay_seconds: int = DELAY_SECONDS) -> WindowedFeedJob:
     """Every hashtag's count per arrival-time window, appended as windows finish."""
     return WindowedFeedJob(spark, root, ts="first_received_at",
                            status_values=[hashtags("text", null_as_empty=False).alias("tags")],
@@ -85,7 +111,7 @@ def hashtag_window_counts_job(spark: SparkSession, root: str, size_seconds: int
 
 
 def text_stats_job(spark: SparkSession, root: str, size_seconds: int = 300,
-                   slide_seconds: int = 30, delay_seconds: int = 60) -> WindowedFeedJob:
+                   slide_seconds: int = 30, delay_seconds: int = DELAY_SECONDS) -> WindowedFeedJob:
     """Word and character statistics per arrival-time window (tumbling when size equals
     slide)."""
     return WindowedFeedJob(spark, root, ts="first_received_at",
@@ -102,7 +128,7 @@ class StatusIngest:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ledger = StatusLedger(spark, f"{self.root}/statuses")
+        self.ledger = StatusLedger(spark, f"{self.root}/statuses", fields=("lang", "text"))
 
     def process_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.ledger.new_statuses(rows, batch_id, ["user_id", "created_at", "lang", "text"])
@@ -116,6 +142,69 @@ class StatusIngest:
                                          "first_received_at", "lang", "text")
 
 
+class AuthorSessions:
+    """Sessions of activity per author, right however late a status comes.
+
+    Each batch adds its new statuses as spans of activity, a few per author and session.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, gap_seconds: float = 300):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.gap = gap_seconds
+        self.ledger = StatusLedger(spark, f"{self.root}/statuses", fields=("status_id",))
+
+    def process_batch(self, rows: DataFrame, batch_id: int) -> None:
+        new = self.ledger.new_statuses(rows, batch_id, ["user_id", "created_at"])
+        write_batch(activity_spans(new, self.gap), f"{self.root}/spans", batch_id)
+
+    def run(self, stream: DataFrame, trigger_seconds: float | None = 1.0):
+        return run_foreach_batch(stream, self.process_batch, f"{self.root}/checkpoint",
+                                 trigger_seconds)
+
+    def result(self) -> DataFrame:
+        return sessions(read_batches(self.spark, f"{self.root}/spans"), self.gap)
+
+
+class HashtagLeader:
+    """The most used hashtag so far, reported after every run.
+
+    Each run takes the files that have come since the last one as a single batch and adds
+    them to the running counts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ledger = StatusLedger(spark, f"{self.root}/statuses")
+
+    def process_batch(self, rows: DataFrame, batch_id: int) -> None:
+        new = self.ledger.new_statuses(rows, batch_id, [hashtags("text", null_as_empty=False).alias("tags")])
+        counts = hashtag_counts(new)
+        before = read_batches(self.spark, f"{self.root}/counts", only=batch_id - 1)
+        if before is not None:
+            counts = counts.unionByName(before.drop("batch")).groupBy("tag").agg(F.sum("n").alias("n"))
+        counts = write_batch(counts, f"{self.root}/counts", batch_id)
+        leader = counts.orderBy(*rank_order()).first()
+        last = read_batches(self.spark, f"{self.root}/runs", only=batch_id - 1)
+        n_new = new.where("not seen_before").count()
+        report = rows.agg(F.max(pane_start("received_at", 3600)).alias("run_hour"), F.count(F.lit(1)).alias("n_rows"))
+        report = report.select(
+            "*", F.lit(n_new).cast("long").alias("n_new"),
+            F.lit(n_new + (last.first()["n_statuses"] if last is not None else 0)).cast("long").alias("n_statuses"),
+            F.lit(leader and leader["tag"]).cast("string").alias("top_tag"),
+            F.lit(leader and leader["n"]).cast("long").alias("n_top"))
+        write_batch(report, f"{self.root}/runs", batch_id)
+
+    def run(self, stream: DataFrame):
+        return run_foreach_batch(stream, self.process_batch, f"{self.root}/checkpoint", None)
+
+    def result(self) -> DataFrame:
+        """One row per run: its hour of arrival, rows, new statuses, all statuses so far, and
+        the leading hashtag with its uses (ties to the first in code-point order)."""
+        return read_batches(self.spark, f"{self.root}/runs").drop("batch")
+
+
 class FeedPreview:
     """Up to ``rows_per_batch`` statuses per one-second arrival batch, with counts.
 
@@ -146,7 +235,7 @@ class FeedPreview:
             rows.unpersist()
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
-        new = self.ledger.new_statuses(rows, batch_id, ["text"])
+        new = self.ledger.new_statuses(rows, batch_id, ["text"]).where("not seen_before")
         shaped = new.select(pane_start("first_received_at", 1).alias("batch_start"),
                             "status_id", "text", word_count("text").alias("word_count"),
                             char_count("text").alias("char_count"),
