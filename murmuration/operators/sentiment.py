@@ -13,6 +13,7 @@ array literal, so it is a per-row expression.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -194,13 +195,17 @@ def search_regularisation(examples: DataFrame, reg_params=(0.001, 0.01, 0.1), fo
     fold = F.pmod(F.xxhash64(F.lit(seed), "label", "indices", "values"), F.lit(folds)).cast("int")
     examples = materialize(examples.withColumn("fold", fold))
     vectors = as_ml_vectors(examples, scratch_path(spark, "svm-folds"))
+
+    def area(run: tuple[float, int]) -> float | None:
+        l2, i = run
+        weights = fit_weights(vectors.where(F.col("fold") != i), reg_param=l2)
+        return hard_auc(score(examples.where(F.col("fold") == i), weights)).first()["auc"]
+
+    with ThreadPoolExecutor(folds) as pool:  # a fit is many short jobs, which leave room for others
+        areas = list(pool.map(area, [(l2, i) for l2 in reg_params for i in range(folds)]))
     means = []
-    for l2 in reg_params:
-        areas = []
-        for i in range(folds):
-            weights = fit_weights(vectors.where(F.col("fold") != i), reg_param=l2)
-            areas.append(hard_auc(score(examples.where(F.col("fold") == i), weights)).first()["auc"])
-        known = [a for a in areas if a is not None]
+    for n, l2 in enumerate(reg_params):
+        known = [x for x in areas[n * folds:(n + 1) * folds] if x is not None]
         means.append((float(l2), sum(known) / len(known) if known else None))
     best = max(means, key=lambda m: (-1.0 if m[1] is None else m[1], m[0]))
     return spark.createDataFrame([(*m, m == best) for m in means], "l2 double, mean_auc double, best boolean")
