@@ -3,7 +3,8 @@
 A count-min sketch, merged from all tasks, overestimates how often each window of words
 stands in the corpus.  A second pass groups by exact content only the windows estimated to
 be repeated, and removes all but the first of each.  A task first settles the repeats among
-its own windows, so a passage found in many documents is shuffled once per task.
+its own windows, so a passage found in many documents is shuffled once per task.  Only equal
+windows need to meet, so those around a common line spread over all tasks.
 """
 
 from __future__ import annotations
@@ -46,27 +47,36 @@ def firsts(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray
     return out
 
 
-def _candidates(sketch, window: int, gram: int, buckets: int):
-    def rows(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        keys, shards, docs, starts = (np.concatenate(x) for x in zip(*held))
-        order = np.lexsort((starts, docs))
-        keys, shards, docs, starts = keys[order], shards[order], docs[order], starts[order]
-        first = firsts(keys, docs, starts)
-        later = (docs != docs[first]) | (starts != starts[first])
-        settled = repeats.pack_runs(docs[later], starts[later], buckets)
-        n = settled.num_rows
-        none = pa.array([None] * n, pa.binary())
-        yield pa.RecordBatch.from_arrays([settled.column(0), none, *settled.columns[1:]], NAMES)
-        own = np.flatnonzero(first == np.arange(len(first)))
-        own = own[np.argsort(shards[own], kind="stable")]
-        found, cuts = np.unique(shards[own], return_index=True)
-        parts = [own[a:b] for a, b in zip(cuts, [*cuts[1:], len(own)])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found, pa.int32()), pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-             pa.array([docs[p].tobytes() for p in parts], pa.binary()),
-             pa.array([starts[p].astype(np.int64).tobytes() for p in parts], pa.binary()),
-             pa.array([None] * len(parts), pa.binary())], NAMES)
+def window_rows(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Settle the repeats among a task's own windows, and deal out the rest by content."""
+    keys, docs, starts = (np.concatenate(x) for x in zip(*held))
+    order = np.lexsort((starts, docs))
+    keys, docs, starts = keys[order], docs[order], starts[order]
+    first = firsts(keys, docs, starts)
+    later = (docs != docs[first]) | (starts != starts[first])
+    settled = repeats.pack_runs(docs[later], starts[later], buckets)
+    n = settled.num_rows
+    none = pa.array([None] * n, pa.binary())
+    yield pa.RecordBatch.from_arrays([settled.column(0), none, *settled.columns[1:]], NAMES)
+    own = np.flatnonzero(first == np.arange(len(first)))
+    shards = (keys[own, 0] % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(shards, kind="stable")
+    own = own[order]
+    found, cuts = np.unique(shards[order], return_index=True)
+    parts = [own[a:b] for a, b in zip(cuts, [*cuts[1:], len(own)])]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(found, pa.int32()), pa.array([keys[p].tobytes() for p in parts], pa.binary()),
+         pa.array([docs[p].tobytes() for p in parts], pa.binary()),
+         pa.array([starts[p].astype(np.int64).tobytes() for p in parts], pa.binary()),
+         pa.array([None] * len(parts), pa.binary())], NAMES)
+
+
+def window_keys(values: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
+    """128 bits for each window that starts at one of the places ``at``."""
+    return np.stack([stretch_hashes(mix(values, lane), at, at + window) for lane in (1, 2)], axis=1)
+
 
+def _candidates(sketch, window: int, gram: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -78,15 +88,13 @@ def _candidates(sketch, window: int, gram: int, buckets: int):
                 if not len(at):
                     continue
                 text = np.searchsorted(block.first_word, at, "right") - 1
-                keys = np.stack([stretch_hashes(mix(words, lane), at, at + window) for lane in (1, 2)], axis=1)
-                shards = (mix(anchors[at], 5) % np.uint64(buckets)).astype(np.int32)
-                held.append((keys, shards, ids[first + text], at - block.first_word[text]))
+                held.append((window_keys(words, at, window), ids[first + text], at - block.first_word[text]))
                 size += len(at)
                 if size >= HELD_WINDOWS:
-                    yield from rows(held)
+                    yield from window_rows(held, buckets)
                     held, size = [], 0
         if held:
-            yield from rows(held)
+            yield from window_rows(held, buckets)
 
     return run
 

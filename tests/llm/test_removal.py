@@ -1,9 +1,11 @@
 """Repeated lines, passages and byte strings against brute force."""
 
 import random
+from collections import Counter
 
 import pytest
 
+from murmuration.llm import passages, repeats
 from murmuration.llm.lines import drop_repeated_lines
 from murmuration.llm.passages import drop_repeated_passages
 from murmuration.llm.suffixes import drop_repeated_strings, earlier_places
@@ -42,6 +44,29 @@ def test_passages(spark):
     assert sum(r.n_removed for r in got) > 100
 
 
+def around_a_common_line(n, words=18):
+    """Made-up texts that hold one line of so many words, each in surroundings of its own."""
+    rng = random.Random(11)
+    line = " ".join(f"common{i}" for i in range(words))
+
+    def own():
+        return " ".join(f"w{rng.getrandbits(40)}" for _ in range(30))
+
+    return [(i, f"{own()} {line} {own()}") for i in range(n)]
+
+
+def test_windows_around_a_common_line_go_to_many_shards(spark):
+    texts = repeats.identified(spark.createDataFrame(around_a_common_line(300), "doc_id long, text string"),
+                               "doc_id", "text")
+    sketch = repeats.RepeatSketch(texts, lambda block: passages._placed(block, 20, 10))
+    rows = texts.mapInArrow(passages._candidates(sketch, 20, 10, 16),
+                            "shard int, keys binary, docs binary, starts binary, lengths binary")
+    sizes = Counter()
+    for r in rows.where("keys is not null").collect():
+        sizes[r.shard] += len(r.keys) // 16
+    assert sizes.total() > 300 and max(sizes.values()) < 0.2 * sizes.total()
+
+
 def test_byte_strings(spark):
     expected = without_earlier([r[:2] for r in documents()], lambda t: (t or "").encode(), 100)
     got = drop_repeated_strings(frame(spark)).collect()
