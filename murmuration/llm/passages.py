@@ -39,7 +39,7 @@ def _anchors(block: Block, window: int, gram: int) -> tuple[np.ndarray, np.ndarr
 
 def firsts(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Of rows ordered by document and start: the first row of each key, for every row."""
-    order = np.argsort(keys[:, 0], kind="stable")
+    order = np.lexsort((keys[:, 1], keys[:, 0]))
     ordered = keys[order]
     new = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1)) if len(order) else np.zeros(0, bool)
     out = np.empty(len(order), np.int64)
@@ -102,7 +102,7 @@ def _candidates(sketch, window: int, gram: int, buckets: int):
 NAMES = ["shard", "keys", "docs", "starts", "lengths"]
 
 
-def _settle(buckets: int):
+def settle_windows(buckets: int):
     """Find the first of each window among all tasks; pass on what tasks have settled."""
     def run(part: pa.Table) -> pa.Table:
         known = part.filter(part.column("keys").is_null())
@@ -153,7 +153,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sketch = repeats.RepeatSketch(texts, lambda block: _placed(block, window, gram))
     found = (texts.mapInArrow(_candidates(sketch, window, gram, buckets),
                               "shard int, keys binary, docs binary, starts binary, lengths binary")
-             .groupBy("shard").applyInArrow(_settle(buckets), repeats.RUNS))
+             .groupBy("shard").applyInArrow(settle_windows(buckets), repeats.RUNS))
     return repeats.remove_runs(docs, found, buckets, id_col, text_col, _keep(window), ["n_words", "n_removed"])
 
 

@@ -7,8 +7,9 @@ which windows can be repeated at all: tasks send sparse sketches, which are merg
 Counts are never too low, so no repeated window is missed.
 
 The sketch's size is fixed, so it can be broadcast at any input size.  In an input with many
-more anchors than cells it lets more unrepeated windows through to the exact step; the
-result stays the same.
+many more anchors than cells it lets more unrepeated windows through to the exact step; the
+result stays the same.  It also tells which anchors are too common to bring all their windows
+together.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ CELLS = 1 << 27
 PIECES = 128
 HELD_ANCHORS = 700_000
 BUCKET_BYTES = 8 << 20
+#: An anchor that may stand so often is common.
+COMMON = 4096
 RUNS = "bucket int, docs binary, starts binary, lengths binary"
 #: Stands for a missing id: such rows count as one document after all others.
 LAST_DOC = (1 << 63) - 1
@@ -67,7 +70,7 @@ def _count(anchors_of: Callable[[Block], np.ndarray]):
         cells, counts = np.unique(_cells(np.concatenate(held)).ravel(), return_counts=True)
         cuts = np.searchsorted(cells, np.arange(PIECES + 1, dtype=np.uint64) * np.uint64(width))
         low = (cells % np.uint64(width)).astype(np.uint32)
-        counts = np.minimum(counts, 255).astype(np.uint8)
+        counts = np.minimum(counts, 65535).astype(np.uint16)
         return pa.RecordBatch.from_arrays(
             [pa.array(range(PIECES), pa.int32()),
              pa.array([low[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
@@ -89,34 +92,48 @@ def _count(anchors_of: Callable[[Block], np.ndarray]):
     return run
 
 
-def _merge(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(ROWS * CELLS // PIECES, np.uint8)
-    for part in parts:
-        for cells, counts in zip(part["cells"], part["counts"]):
-            cells, counts = np.frombuffer(cells, np.uint32), np.frombuffer(counts, np.uint8)
-            total[cells] = np.maximum(total[cells] + np.minimum(counts, 255 - total[cells]), total[cells])
-    yield pd.DataFrame({"piece": [key[0]], "repeated": [np.packbits(total > 1).tobytes()]})
+def _merge(common: int):
+    def run(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(ROWS * CELLS // PIECES, np.uint16)
+        for part in parts:
+            for cells, counts in zip(part["cells"], part["counts"]):
+                cells, counts = np.frombuffer(cells, np.uint32), np.frombuffer(counts, np.uint16)
+                total[cells] += np.minimum(counts, 65535 - total[cells])
+        yield pd.DataFrame({"piece": [key[0]], "repeated": [np.packbits(total > 1).tobytes()],
+                            "common": [np.packbits(total >= common).tobytes() if key[0] < PIECES // ROWS else b""]})
+
+    return run
 
 
 class RepeatSketch:
-    """The cells of the merged sketch that count more than one anchor."""
+    """The cells of the merged sketch that count more than one anchor, or ``common`` at least."""
 
-    def __init__(self, texts: DataFrame, anchors_of: Callable[[Block], np.ndarray]):
+    def __init__(self, texts: DataFrame, anchors_of: Callable[[Block], np.ndarray], common: int = COMMON):
         pieces = (texts.select("text").mapInArrow(_count(anchors_of), "piece int, cells binary, counts binary")
-                  .groupBy("piece").applyInPandas(_merge, "piece int, repeated binary"))
-        # ROWS * CELLS / 8 bytes in all, whatever the input
-        merged = {r["piece"]: bytes(r["repeated"]) for r in pieces.collect()}
-        none = bytes(ROWS * CELLS // PIECES // 8)
-        self._bits = texts.sparkSession.sparkContext.broadcast(
-            b"".join(merged.get(i, none) for i in range(PIECES)))
+                  .groupBy("piece").applyInPandas(_merge(common), "piece int, repeated binary, common binary"))
+        # (ROWS + 1) * CELLS / 8 bytes in all, whatever the input; one row will do for the common ones
+        merged = {r["piece"]: r for r in pieces.collect()}
+        none = {"repeated": bytes(ROWS * CELLS // PIECES // 8), "common": bytes(ROWS * CELLS // PIECES // 8)}
+        self._repeated, self._common = (
+            texts.sparkSession.sparkContext.broadcast(b"".join(merged.get(i, none)[name] for i in range(n)))
+            for name, n in (("repeated", PIECES), ("common", PIECES // ROWS)))
 
     def repeated(self, anchors: np.ndarray) -> np.ndarray:
-        """Whether each anchor may stand more than once; neighbours are often equal."""
+        """Whether each anchor may stand more than once."""
+        return self._marked(self._repeated, ROWS, anchors)
+
+    def common(self, anchors: np.ndarray) -> np.ndarray:
+        """Whether each anchor may be common; no other stands that often."""
+        return self._marked(self._common, 1, anchors)
+
+    @staticmethod
+    def _marked(shared, rows: int, anchors: np.ndarray) -> np.ndarray:
+        # neighbours are often equal
         if not len(anchors):
             return np.zeros(0, bool)
         begins = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-        cells = _cells(anchors[begins])
-        bits = np.frombuffer(self._bits.value, np.uint8)[cells >> np.uint64(3)]
+        cells = _cells(anchors[begins])[:rows]
+        bits = np.frombuffer(shared.value, np.uint8)[cells >> np.uint64(3)]
         found = (bits >> (np.uint64(7) - (cells & np.uint64(7))).astype(np.uint8) & 1).all(axis=0)
         return np.repeat(found & (anchors[begins] > 0), np.diff(np.append(begins, len(anchors))))
 

@@ -3,7 +3,9 @@
 Windows that may be repeated are gathered as segments: neighbouring windows around one anchor,
 which all differ, and the bytes they span.  Equal segments are settled by their hashes, first within a task and
 then among all.  The rest meets by anchor in shards, where a suffix array of their text
-brings equal strings together.
+brings equal strings together.  Around a common line most segments differ though they share an
+anchor; their windows meet one by one, by a hash of their whole content, so no shard has to hold
+all segments of a common anchor.
 
 The array is built by induced sorting.  Suffixes are classified by whether the next one is
 larger; the leftmost smaller ones cut the text into substrings, which are sorted and named;
@@ -21,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from murmuration.llm import repeats
-from murmuration.llm.passages import firsts
+from murmuration.llm.passages import firsts, settle_windows, window_keys, window_rows
 from murmuration.llm.scan import Block, blocks, byte_values, mix, stretch_hashes
 
 WINDOW_BYTES = 100
 GRAM_BYTES = 24
 HELD_BYTES = 10 << 20
+HELD_WINDOWS = 500_000
 SHARD_TEXT = 1 << 20
 NAMES = ["shard", "keys", "docs", "starts", "lengths", "text"]
 SCHEMA = "shard int, keys binary, docs binary, starts binary, lengths binary, text binary"
@@ -192,6 +195,13 @@ def _known(runs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([runs.column(0), none, *runs.columns[1:], none], NAMES)
 
 
+def _single(held: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Rows of windows that meet by their own content and need no text."""
+    for rows in window_rows(held, buckets):
+        none = pa.array([None] * rows.num_rows, pa.binary())
+        yield pa.RecordBatch.from_arrays([*rows.columns, none], NAMES)
+
+
 def _segments(sketch, window: int, gram: int, buckets: int):
     def rows(held: list[tuple], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         keys, docs, starts, lengths = (np.concatenate(x) for x in zip(*held))
@@ -213,6 +223,7 @@ def _segments(sketch, window: int, gram: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, texts, size = [], [], 0
+        single, n_single = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, own in blocks(batch.column(1).to_pylist()):
@@ -221,7 +232,18 @@ def _segments(sketch, window: int, gram: int, buckets: int):
                 open_ = sketch.repeated(anchors)
                 if not open_.any():
                     continue
-                anchors = np.where(open_, anchors, np.uint64(0))
+                common = open_ & sketch.common(anchors)
+                at = np.flatnonzero(common)
+                if len(at):
+                    text = np.searchsorted(block.text_starts, at, "right") - 1
+                    single.append((window_keys(values, at, window), ids[first + text], at - block.text_starts[text]))
+                    n_single += len(at)
+                    if n_single >= HELD_WINDOWS:
+                        yield from _single(single, buckets)
+                        single, n_single = [], 0
+                anchors = np.where(open_ & ~common, anchors, np.uint64(0))
+                if not anchors.any():
+                    continue
                 # a window that starts past its neighbour's anchor has another one, if an equal one
                 passed = grams[:len(anchors) - 1] == anchors[:-1]
                 cuts = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | passed))
@@ -239,15 +261,19 @@ def _segments(sketch, window: int, gram: int, buckets: int):
                     held, texts, size = [], [], 0
         if held:
             yield from rows(held, texts)
+        if single:
+            yield from _single(single, buckets)
 
     return run
 
 
 def _settle(window: int, buckets: int):
     """Settle equal segments among all tasks, and sort the suffixes of those that differ."""
+    single = settle_windows(buckets)
+
     def run(part: pa.Table) -> pa.Table:
-        known = part.filter(part.column("keys").is_null())
-        open_ = part.filter(part.column("keys").is_valid())
+        settled = single(part.filter(part.column("text").is_null()))
+        open_ = part.filter(part.column("text").is_valid())
 
         def joined(name, kind=np.int64):
             return np.frombuffer(b"".join(open_.column(name).to_pylist()), kind)
@@ -282,9 +308,7 @@ def _settle(window: int, buckets: int):
             (doc, start), (doc0, start0) = place(at), place(earlier[at])
             later = (doc != doc0) | (start != start0)
             found.append(repeats.pack_runs(doc[later], start[later], buckets))
-        passed = pa.table([known.column(n) for n in ("shard", "docs", "starts", "lengths")],
-                          ["bucket", "docs", "starts", "lengths"])
-        return pa.concat_tables([passed, pa.Table.from_batches(found)])
+        return pa.concat_tables([settled, pa.Table.from_batches(found)])
 
     return run
 
@@ -301,20 +325,22 @@ def _keep(window: int):
 
 
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          window: int = WINDOW_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
+                          window: int = WINDOW_BYTES, gram: int = GRAM_BYTES,
+                          common: int = repeats.COMMON) -> DataFrame:
     """Remove every byte that lies in a string of ``window`` bytes which also starts earlier.
 
     Earlier is in a document with a smaller id, or further ahead in the same one; strings may
     overlap, never cross documents, and are judged on the input.  A null text is empty.  Rows
     with equal ids count as one document: a string at the same place of both does not repeat
-    itself.  Rows without an id count as one document after all others.
+    itself.  Rows without an id count as one document after all others.  Anchors that stand
+    ``common`` times have their windows compared one by one, with the same result.
 
     Returns a row per row of ``docs``: doc_id, text (the kept bytes, which may cut a character),
     n_bytes, n_removed and n_spans (removed runs).
     """
     texts = repeats.identified(docs, id_col, text_col)
     buckets = repeats.bucket_count(texts)
-    sketch = repeats.RepeatSketch(texts, _placed(window, gram))
+    sketch = repeats.RepeatSketch(texts, _placed(window, gram), common)
     found = (texts.mapInArrow(_segments(sketch, window, gram, buckets), SCHEMA)
              .groupBy("shard").applyInArrow(_settle(window, buckets), repeats.RUNS))
     return repeats.remove_runs(docs, found, buckets, id_col, text_col, _keep(window),

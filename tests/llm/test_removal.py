@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from murmuration.llm import passages, repeats
+from murmuration.llm import passages, repeats, suffixes
 from murmuration.llm.lines import drop_repeated_lines
 from murmuration.llm.passages import drop_repeated_passages
 from murmuration.llm.suffixes import drop_repeated_strings, earlier_places
@@ -75,6 +76,29 @@ def test_byte_strings(spark):
     assert max(r.n_spans for r in got) >= 1
 
 
+def test_byte_strings_around_common_anchors(spark):
+    rows = documents() + [(100 + i, t, *[None] * 6) for i, t in around_a_common_line(40)]
+    expected = without_earlier([r[:2] for r in rows], lambda t: (t or "").encode(), 100)
+    got = drop_repeated_strings(frame(spark, rows), common=20).collect()
+    assert ordered((r.doc_id, bytes(r.text), r.n_removed) for r in got) == ordered(
+        (d, bytes(kept), n) for d, kept, n in expected)
+
+
+def test_segments_that_meet_stay_few_per_anchor(spark):
+    texts = repeats.identified(spark.createDataFrame(around_a_common_line(300), "doc_id long, text string"),
+                               "doc_id", "text")
+    sketch = repeats.RepeatSketch(texts, suffixes._placed(100, 24), 50)
+    anchors = Counter()
+    for r in texts.mapInArrow(suffixes._segments(sketch, 100, 24, 16), suffixes.SCHEMA).where("text is not null").collect():
+        anchors.update(np.frombuffer(r.keys, np.uint64)[::2].tolist())
+    assert max(anchors.values(), default=0) < 50
+
+
+def test_equal_keys_are_found_among_others_of_the_same_anchor():
+    keys = np.array([[1, 5], [1, 6], [1, 5], [1, 6]], np.uint64)
+    assert passages.firsts(keys, np.arange(4), np.zeros(4, np.int64)).tolist() == [0, 1, 0, 1]
+
+
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", b"abcd", bytes(range(256))])
 def test_earlier_places_against_a_dictionary(alphabet):
     rng = random.Random(len(alphabet))
