@@ -16,8 +16,14 @@ from murmuration.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a text or a letter."""
-    found = language.identify(docs, language.train(docs), keep=tuple(docs.columns))
+    """Drop documents whose language cannot be told: those without a text or a letter.
+
+    If no document is labelled, there is no language to learn, and all others stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.identify(docs, model, keep=tuple(docs.columns))
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.llm.scan import Block, blocks, carried_schema, carry
@@ -172,6 +172,11 @@ def _label(model, penalty: float):
     return run
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, so that a language can be told at all; false for a null."""
+    return F.udf(lambda t: t is not None and any(map(str.isalpha, t)), "boolean")(text)
+
+
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
              penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Label every text with its main language and its spans.
