@@ -33,21 +33,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Tell rows apart by id and text, since ids may be missing or shared."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Repeated rows of it go as well, and so do rows without an id.
+    Rows without an id come after all others; repeated rows of the kept one go as well.
     """
-    firsts = (simhash.near_duplicates(docs).where("doc_id = component_id")
-              .select(F.col("doc_id").alias("_first")).distinct())
-    return docs.join(firsts, docs["doc_id"] == firsts["_first"], "left_semi").dropDuplicates(["doc_id"])
+    rows = _with_row_key(docs)
+    groups = simhash.near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    firsts = (rows.select("_row", "doc_id").distinct().join(groups, "_row")
+              .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+              .select("first._row"))
+    return rows.join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = (decontamination.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))
-             .select(F.col("doc_id").alias("_leak")).distinct())
-    return docs.join(leaks, docs["doc_id"] == leaks["_leak"], "left_anti")
+    rows = _with_row_key(docs)
+    leaks = (decontamination.benchmark_matches(rows, read_table(spark, tables_dir, "benchmark"), id_col="_row")
+             .select(F.col("doc_id").alias("_row")).distinct())
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

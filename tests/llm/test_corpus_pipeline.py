@@ -9,3 +9,19 @@ def test_unlabelled_documents_stay(spark):
     rows = [(1, "the river and the town", None), (2, "été", None), (3, "12 ###", None), (4, None, "en"), (5, "", None)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_near_duplicates_are_judged_by_text_not_by_id(spark):
+    rows = [(2, "one two three four five", "a"), (1, "one two three four five", "b"), (None, "one two three four five", "c"),
+            (3, "a river runs by the old town", "d"), (3, "nothing here is like the others at all", "e"),
+            (None, "light falls on a stone house", "f"), (None, "light falls on a stone house", "f")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.lang for r in kept.collect()) == ["b", "d", "e", "f"]
+
+
+def test_leaks_go_without_an_id_too(spark, tmp_path):
+    item = "which of these rivers is the longest one in the whole world"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {item} then", "a"), (None, "a clean text", "b"), (4, f"{item}", "c"), (4, "another clean text", "d")]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert sorted(r.lang for r in kept.collect()) == ["b", "d"]
