@@ -13,7 +13,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,21 +65,36 @@ def _ordered(centres) -> list[tuple[float, float]]:
     return sorted((float(x), float(y)) for x, y in centres)
 
 
-def _lloyd_step(points: DataFrame, centres):
-    rows = (assign(points, centres).groupBy("cluster")
-            .agg(F.avg("x").alias("mx"), F.avg("y").alias("my"),
-                 F.count(F.lit(1)).alias("n"))
-            .collect())  # one row per centre
-    means = {r["cluster"]: (r["mx"], r["my"], r["n"]) for r in rows}
-    new = [(means[i][0], means[i][1]) if i in means else c for i, c in enumerate(centres)]
-    return new, {i: means.get(i, (0, 0, 0))[2] for i in range(len(centres))}
+def _farthest(points: DataFrame, centres) -> tuple[float, float] | None:
+    """The point farthest from its nearest centre, or None if every point is a centre.
+
+    A centre can differ from the points whose mean it is by a rounding error.
+    """
+    far = assign(points, centres).agg(F.max(F.struct("distance2", "x", "y"))).first()[0]
+    apart = far["distance2"] ** 0.5 > 1e-12 * (abs(far["x"]) + abs(far["y"]))
+    return (far["x"], far["y"]) if apart else None
+
+
+def _fill(points: DataFrame, centres, k: int) -> list[tuple[float, float]]:
+    """Add the farthest points to ``centres`` until there are ``k``, or no other points."""
+    centres = _ordered(set(centres))
+    while len(centres) < k and (far := _farthest(points, centres)):
+        centres = _ordered([*centres, far])
+    return centres
 
 
-def _cells(points: DataFrame) -> DataFrame:
-    """The points' means and counts on a grid of a 200th of their spread."""
-    spread = points.agg(F.greatest(F.stddev_pop("x"), F.stddev_pop("y"))).first()[0]
-    width = F.lit((spread or 200.0) / 200)
-    return (points.groupBy(F.floor(F.col("x") / width), F.floor(F.col("y") / width))
+def _means(points: DataFrame, centres) -> list[tuple[float, float]]:
+    """The mean of each centre's points, without centres that have none."""
+    return _ordered(r[1:] for r in assign(points, centres).groupBy("cluster")
+                    .agg(F.avg("x"), F.avg("y")).collect())  # one row per centre
+
+
+def _cells(points: DataFrame, per_axis: int = 200) -> DataFrame:
+    """The means and numbers of points in the cells of a grid that is finer where the points
+    are denser: as many points lie between two grid lines as between any others."""
+    grid = QuantileDiscretizer(numBuckets=per_axis, relativeError=0.1 / per_axis,
+                               inputCols=["x", "y"], outputCols=["_column", "_row"]).fit(points)
+    return (grid.transform(points).groupBy("_column", "_row")
             .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count(F.lit(1)).cast("double").alias("n"))
             .select("x", "y", "n"))
 
@@ -92,18 +107,24 @@ def fit_centres(points: DataFrame, k: int = 4, max_iter: int = 40, seed: int = 1
     ``max_iter`` steps over the points follow, until no centre moves more than ``tol``, so
     each returned centre lies within about ``tol`` of the mean of its points.  Centres that
     have not settled by then are an error.
+
+    A centre without points moves to the point farthest from the others.  There are thus
+    fewer than k centres only if there are fewer distinct points, and none without points.
     """
+    points = points.select(F.col("x").cast("double"), F.col("y").cast("double")).dropna()
+    if points.isEmpty():
+        return []
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(_cells(points))
     model = KMeans(k=k, maxIter=200, seed=seed, tol=tol / 100, featuresCol="features",
                    weightCol="n").fit(vec)
-    centres = _ordered((float(c[0]), float(c[1])) for c in model.clusterCenters())
+    centres = _fill(points, [(float(x), float(y)) for x, y in model.clusterCenters()], k)
     for _ in range(max_iter):
-        new, _ = _lloyd_step(points, centres)
-        shift = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(new, centres))
-        centres = _ordered(new)
-        if shift <= tol:
-            return centres
-    raise RuntimeError(f"the centres still move by {shift} after {max_iter} steps")
+        means = _means(points, centres)
+        if len(means) == len(centres) and all(
+                abs(a - c) + abs(b - d) <= tol for (a, b), (c, d) in zip(means, centres)):
+            return means
+        centres = _fill(points, means, k)
+    raise RuntimeError(f"the centres still move after {max_iter} steps")
 
 
 def centres_frame(points: DataFrame, centres, k_col: int | None = None) -> DataFrame:

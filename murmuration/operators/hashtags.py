@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from murmuration.functions.text import hashtags
 from murmuration.operators.ranking import global_positions, top_k, top_k_per_group
+from murmuration.operators.statuses import distinct_statuses
 from murmuration.operators.windows import (expand_to_windows, pane_start, sliding_sums,
                                            window_end)
 
@@ -26,21 +27,11 @@ def status_tags(feed: DataFrame, *extra: str, arrival: bool = False) -> DataFram
     """One row per status that has text, with its ``tags`` array and the per-status
     columns ``extra``.
 
-    Deliveries of a status with text agree, and deliveries without text carry no tags,
-    so a ``distinct`` over ``(status_id, *extra, tags)`` deduplicates with hash
-    aggregation and a map-side combine.  With ``arrival`` the earliest delivery of the
-    status (whether or not it carried the text) is added as ``first_received_at``.
+    With ``arrival`` the earliest delivery of the status (whether or not it carried the
+    text) is added as ``first_received_at``.
     """
     tags = hashtags("text", null_as_empty=False).alias("tags")
-    if not arrival:
-        return (feed.where(F.col("text").isNotNull())
-                .select("status_id", *extra, tags).distinct())
-    # Both aggregates run on the same status_id partitioning, so the join adds no shuffle.
-    by_id = feed.select("status_id", "received_at", "text", *extra).repartition("status_id")
-    firsts = by_id.groupBy("status_id").agg(F.min("received_at").alias("first_received_at"))
-    tagged = (by_id.where(F.col("text").isNotNull())
-              .select("status_id", *extra, tags).distinct())
-    return tagged.join(firsts.hint("shuffle_hash"), "status_id")
+    return distinct_statuses(feed, *extra, tags, arrival=arrival).where("tags is not null")
 
 
 def tag_occurrences(statuses: DataFrame, *keep: str) -> DataFrame:

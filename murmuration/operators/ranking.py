@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from murmuration.session import materialize
 
+ROWS_PER_RANGE = 2_000_000  # few enough to sort in one task
+
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -38,7 +40,7 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 
 def global_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
                      num_ranges: int | None = None,
-                     rows_per_range: int = 2_000_000) -> DataFrame:
+                     rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add the 0-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) so positions are

@@ -16,9 +16,8 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,19 +211,29 @@ def search_regularisation(examples: DataFrame, reg_params=(0.001, 0.01, 0.1), fo
 
 
 def margin_auc(scored: DataFrame) -> DataFrame:
-    """``auc, n_pos, n_neg`` of raw margins (ties count one half), null if a class is
-    empty.  Uses Spark ML's exact evaluator (no binning), which sorts in parallel."""
-    spark = scored.sparkSession
-    counts = scored.agg(F.count_if(F.col("label") == 1).alias("n_pos"),
-                        F.count_if(F.col("label") == 0).alias("n_neg")).first()
-    auc = None
-    if counts["n_pos"] and counts["n_neg"]:
-        ev = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="label",
-                                           metricName="areaUnderROC", numBins=0)
-        auc = float(ev.evaluate(scored.select(F.col("margin").cast("double"),
-                                              F.col("label").cast("double"))))
-    return spark.createDataFrame([(auc, int(counts["n_pos"]), int(counts["n_neg"]))],
-                                 "auc double, n_pos long, n_neg long")
+    """``auc, n_pos, n_neg`` of raw margins: the share of pairs of a positive and a negative row
+    in which the positive one has the larger margin, ties counting one half.  Null if a class is
+    empty.
+
+    Rows are counted by margin, and the margins cut into sorted ranges.  Pairs within a range
+    are counted there; those across ranges follow from one total per range.
+    """
+    counts = (scored.groupBy("margin").agg(F.count_if(F.col("label") == 1).alias("pos"),
+                                           F.count_if(F.col("label") == 0).alias("neg"))
+              .repartitionByRange("margin").withColumn("_range", F.spark_partition_id()))
+    below = F.coalesce(F.sum("neg").over(Window.partitionBy("_range").orderBy("margin")
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    halves = (F.col("pos").cast("decimal(19,0)") * (2 * below + F.col("neg")).cast("decimal(19,0)")).alias("halves")
+    ranges = (counts.select("_range", "pos", "neg", halves)
+              .groupBy("_range").agg(*[F.sum(c).alias(c) for c in ("pos", "neg", "halves")]))
+    lower = F.coalesce(F.sum("neg").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    across = F.col("pos").cast("decimal(19,0)") * (2 * lower).cast("decimal(19,0)")
+    total = ranges.select("pos", "neg", (F.col("halves") + across).alias("halves")).agg(
+        F.sum("halves").alias("halves"), F.coalesce(F.sum("pos"), F.lit(0)).alias("n_pos"),
+        F.coalesce(F.sum("neg"), F.lit(0)).alias("n_neg"))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+                 F.col("halves").cast("double") / 2 / F.col("n_pos") / F.col("n_neg"))
+    return total.select(auc.alias("auc"), "n_pos", "n_neg")
 
 
 def calibration(scored: DataFrame, groups: int = 10, key: str = "line_id") -> DataFrame:

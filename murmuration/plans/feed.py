@@ -46,9 +46,8 @@ def post_char_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct ``(status_id, text)`` of the statuses that have text (hash dedup)."""
-    return (feed(spark, tables_dir).where(F.col("text").isNotNull())
-            .select("status_id", "text").distinct())
+    """The text of each status that has one."""
+    return st.status_texts(feed(spark, tables_dir)).where("text is not null")
 
 
 def post_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def status_upsert(spark: SparkSession, tables_dir: str, table_path: str | None =
     return table.read()
 
 
-STATUS_TEXTS_SQL = "SELECT status_id, any_value(text) AS text FROM feed_posts GROUP BY status_id"
+STATUS_TEXTS_SQL = "SELECT status_id, arg_min(text, received_at) AS text FROM feed_posts GROUP BY status_id"
 
 POST_WORD_COUNTS_SQL = (f"SELECT status_id, CAST(len({TOKENS}) AS INTEGER) AS word_count "
                         f"FROM {STATUSES}")
@@ -155,7 +154,7 @@ DUPLICATE_DELIVERIES_SQL = ("SELECT status_id, count(*) AS deliveries, "
 
 STATUS_UPSERT_SQL = ("SELECT status_id, any_value(user_id) AS user_id, "
                      "any_value(created_at) AS created_at, any_value(lang) AS lang, "
-                     "any_value(text) AS text, min(received_at) AS first_received_at, "
+                     "arg_min(text, received_at) AS text, min(received_at) AS first_received_at, "
                      "max(received_at) AS last_received_at FROM feed_posts GROUP BY status_id")
 
 POST_TOKENS_SQL = f"SELECT status_id, {TOKENS} AS tokens FROM {STATUSES}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from murmuration.functions.text import hashtags
 from murmuration.operators import clustering as cl
 from murmuration.operators import sentiment as sm
-from murmuration.operators.ranking import global_positions, top_k_per_group
+from murmuration.operators.ranking import ROWS_PER_RANGE, global_positions, top_k_per_group
 from murmuration.plans.reviews import svm_train
 from murmuration.session import materialize, scratch_path
 from murmuration.sources.lines import parse_geo_lines as parse_lines
@@ -107,7 +107,7 @@ def geo_cluster_job(spark: SparkSession, tables_dir: str,
     for i, (x, y) in enumerate(centres):
         print(f"Cluster {i} centre: [{x}, {y}]")
     assigned = cl.assign(points, centres).select("line_id", "cluster", "text")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-points.count() // ROWS_PER_RANGE))
     (assigned.repartitionByRange(n, "cluster", "text", "line_id")
      .sortWithinPartitions("cluster", "text", "line_id")
      .write.mode("overwrite").parquet(f"{path}/report"))

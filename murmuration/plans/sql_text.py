@@ -17,5 +17,5 @@ TAGS = f"list_filter({TOKENS}, lambda w: starts_with(w, '#'))"
 
 # Distinct statuses of the feed with their earliest delivery.
 STATUSES = ("(SELECT status_id, any_value(user_id) AS user_id, any_value(created_at) AS created_at, "
-            "any_value(lang) AS lang, any_value(text) AS text, "
+            "any_value(lang) AS lang, arg_min(text, received_at) AS text, "
             "min(received_at) AS first_received_at FROM feed_posts GROUP BY status_id)")

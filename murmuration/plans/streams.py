@@ -31,7 +31,7 @@ def trending_hashtags_stream(spark: SparkSession, tables_dir: str, root: str | N
 def event_time_trending_hashtags_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Top 10 hashtags per creation-time window; statuses over 30 minutes late are set
     aside in the job's late output."""
-    job = jobs.event_time_trending_job(spark, root or scratch_path(spark, "event-time-trending"))
+    job = jobs.EventTimeTrending(spark, root or scratch_path(spark, "event-time-trending"))
     job.run(_feed(spark, tables_dir))
     return job.result()
 
@@ -92,7 +92,7 @@ def trending_sentiment_stream(spark: SparkSession, tables_dir: str, root: str |
 
 
 # DuckDB statements of the final results, windows placed by first delivery.
-_ARRIVALS = ("(SELECT status_id, any_value(created_at) AS created_at, any_value(text) AS text, "
+_ARRIVALS = ("(SELECT status_id, any_value(created_at) AS created_at, arg_min(text, received_at) AS text, "
              "min(received_at) AS arrival FROM feed_posts GROUP BY status_id)")
 _WORDS = ("len(CASE WHEN text = '' THEN [''] WHEN rtrim(text, ' ') = '' THEN []::VARCHAR[] "
           "ELSE string_split(rtrim(text, ' '), ' ') END)")
@@ -150,5 +150,5 @@ EVENT_TIME_TRENDING_HASHTAGS_STREAM_SQL = (
 
 FEED_INGEST_STREAM_SQL = ("SELECT status_id, any_value(user_id) AS user_id, "
                           "any_value(created_at) AS created_at, min(received_at) AS first_received_at, "
-                          "any_value(lang) AS lang, any_value(text) AS text "
+                          "any_value(lang) AS lang, arg_min(text, received_at) AS text "
                           "FROM feed_posts GROUP BY status_id")

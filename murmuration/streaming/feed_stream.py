@@ -1,29 +1,21 @@
-"""Reading the post feed as a stream, and the state every feed job shares.
-
-Feed jobs run their micro-batches through ``foreachBatch``.  Each batch is processed
-with ordinary DataFrame operations and everything it produces is written to folders
-named after the batch id (``.../batch=<id>``) with overwrite semantics.  A batch that
-is retried after a failure therefore replaces its own output instead of adding to it,
-and together with the query's checkpointed offsets every batch takes effect exactly
-once.  State lives in the same shared folder, so a restarted query resumes from it.
-
-The *status ledger* holds one row per status the job has seen, written by the batch
-in which its first delivery arrived.  Inside a batch, deliveries of a status are
-folded to the earliest ``received_at``; a join with the ledger drops the statuses it
-already holds, so redeliveries are ignored however late they come.
+"""The post feed as a stream, and each of its statuses once.
+
+The feed delivers a status at least once, and a delivery can lack a value that another one
+carries.  ``first_deliveries`` turns the feed into a stream of statuses: a keyed state
+operator remembers what it has passed on, and Spark's state store saves that with the
+query's offsets, so that a stopped query goes on without loss or repetition.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import timedelta
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 
-from murmuration.operators.statuses import distinct_statuses
-from murmuration.session import is_file, path_exists
+from murmuration.session import is_file
 
 FEED_SCHEMA = T.StructType([
     T.StructField("status_id", T.LongType()),
@@ -34,6 +26,9 @@ FEED_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+# Redeliveries come up to 90 seconds late; a text they bring still enters its windows.
+DELAY_SECONDS = 90
+
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                      file_format: str = "parquet") -> DataFrame:
@@ -41,7 +36,8 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
     ``path`` is a folder that receives files, a glob, or a single file; file stream
     sources take folders or globs, so a single file is read through a glob matching
-    exactly that file.
+    exactly that file.  The jobs take any other streaming DataFrame with these columns too,
+    such as one read from a message queue.
     """
     if is_file(spark, path) and path[-1] not in "]*?}":
         path = f"{path[:-1]}[{path[-1]}]"
@@ -51,143 +47,102 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.load(path)
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}"
+class _Deliveries:
+    """What the deliveries of one status in one micro-batch say together."""
 
+    def __init__(self):
+        self.first = None
+        self.count = 0
+        self.values: dict[str, tuple] = {}
 
-def read_batches(spark: SparkSession, root: str, before: int | None = None,
-                 only: int | None = None) -> DataFrame | None:
-    """Rows written by batches (partition column ``batch``), or None.
+    def add(self, row: Row, names: list[str]) -> None:
+        self.count += 1
+        if self.first is None or row["_at"] < self.first["_at"]:
+            self.first = row
+        for name in names:
+            value = row[name]
+            if value is not None and (name not in self.values or row["_at"] < self.values[name][0]):
+                self.values[name] = (row["_at"], value)
 
-    ``only`` reads that batch's folder directly, so the cost does not grow with the
-    number of batches; the other forms list every batch folder.
-    """
-    if only is not None:
-        path = batch_folder(root, only)
-        if not path_exists(spark, path):
-            return None
-        return spark.read.parquet(path).withColumn("batch", F.lit(only))
-    if not path_exists(spark, root):
-        return None
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:  # the folder exists but no batch has written yet
-        return None
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Write one batch's rows, replacing any earlier attempt, and read them back."""
-    path = batch_folder(root, batch_id)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-class StatusLedger:
-    """Statuses seen so far, one folder per micro-batch under ``path``.
-
-    Every ``index_every`` batches the ids and arrival times of all statuses so far are
-    saved as one index snapshot (``<path>_index/upto=<batch>``).  A batch checks its
-    statuses against the latest snapshot plus the few batch folders written after it,
-    read by direct path, so no batch lists the whole history.
-
-    A batch checks only earlier statuses whose ids lie between its own smallest and
-    largest, which is exact for redeliveries of any age.  Folders and snapshots are sorted
-    by id, so Parquet statistics skip the rest of the history.
-
-    A delivery can lack one of ``fields`` that a later one carries.  The ledger remembers
-    which it has, and takes in a status again when another becomes known.
+
+class FirstDeliveries(StatefulProcessor):
+    """Passes each status on once, and once more whenever another of its values is known.
+
+    Statuses are kept in blocks of neighbouring ids: ids grow with time, so a micro-batch
+    touches few blocks, and a block holds a bounded number of statuses.
     """
 
-    def __init__(self, spark: SparkSession, path: str, index_every: int = 100, fields: tuple[str, ...] = ("text",)):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.index_path = f"{self.path}_index"
-        self.every = index_every
-        self.fields = fields
-
-    def _index_folder(self, upto: int) -> str:
-        return f"{self.index_path}/upto={upto}"
-
-    def _read_paths(self, paths: list[str]) -> DataFrame | None:
-        present = [p for p in paths if path_exists(self.spark, p)]
-        if not present:
-            return None
-        return self.spark.read.parquet(*present).select("status_id", "first_received_at", "known")
-
-    def _prior(self, batch_id: int) -> DataFrame | None:
-        """Statuses of batches before ``batch_id``: a snapshot and the batches after it."""
-        upto = (batch_id // self.every) * self.every - 1
-        parts = []
-        if upto >= 0:
-            snapshot = self._read_paths([self._index_folder(upto)])
-            if snapshot is None:  # written by an older layout or not yet: rebuild it
-                snapshot = self._build_index(upto)
-            parts.append(snapshot)
-        recent = self._read_paths([batch_folder(self.path, b) for b in range(upto + 1, batch_id)])
-        if recent is not None:
-            parts.append(recent)
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _build_index(self, upto: int) -> DataFrame | None:
-        """Save the ids of batches ``0..upto`` as a snapshot, from the previous one."""
-        prev = upto - self.every
-        parts = []
-        if prev >= 0:
-            base = self._read_paths([self._index_folder(prev)])
-            parts.append(base if base is not None else self._build_index(prev))
-        recent = self._read_paths([batch_folder(self.path, b) for b in range(prev + 1, upto + 1)])
-        if recent is not None:
-            parts.append(recent)
-        parts = [p for p in parts if p is not None]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        (out.repartitionByRange("status_id").sortWithinPartitions("status_id")
-         .write.mode("overwrite").parquet(self._index_folder(upto)))
-        return self.spark.read.parquet(self._index_folder(upto))
-
-    def new_statuses(self, rows: DataFrame, batch_id: int, values: list[Column | str]) -> DataFrame:
-        """Statuses first delivered in this batch, with ``first_received_at`` and ``values``
-        (evaluated per delivery before the shuffle).
-
-        A status of an earlier batch comes again, marked ``seen_before``, if only now one of
-        the ledger's fields is known.  It keeps its first arrival.
-        """
-        bits = {f"_has_{f}": F.when(F.col(f).isNotNull(), 1 << i) for i, f in enumerate(self.fields)}
-        firsts = distinct_statuses(rows, *values, *[has.alias(name) for name, has in bits.items()])
-        known = reduce(Column.__add__, [F.coalesce(name, F.lit(0)) for name in bits])
-        firsts = firsts.withColumn("known", known).withColumn("seen_before", F.lit(False)).drop(*bits)
-        prior = self._prior(batch_id)
-        if prior is not None:
-            least, most = rows.agg(F.min("status_id"), F.max("status_id")).first()
-            prior = (prior.where(F.col("status_id").between(least, most)).groupBy("status_id")
-                     .agg(F.min("first_received_at").alias("_first"), F.bit_or("known").alias("_known")))
-            more = F.col("known").bitwiseAND(F.bitwise_not(F.col("_known"))) != 0
-            firsts = (firsts.join(prior, "status_id", "left").where(F.col("_first").isNull() | more)
-                      .withColumn("seen_before", F.col("_first").isNotNull())
-                      .withColumn("first_received_at", F.coalesce("_first", "first_received_at"))
-                      .drop("_first", "_known"))
-        written = write_batch(firsts, self.path, batch_id)
-        if (batch_id + 1) % self.every == 0:
-            self._build_index(batch_id)
-        return written
-
-    def read(self) -> DataFrame | None:
-        """One row per status, with each value that any batch knew."""
-        seen = read_batches(self.spark, self.path)
-        if seen is None:
-            return None
-        values = [c for c in seen.columns if c not in ("status_id", "first_received_at", "known", "seen_before", "batch")]
-        return seen.groupBy("status_id").agg(
-            F.min("first_received_at").alias("first_received_at"),
-            *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("batch"))).alias(c) for c in values])
+    def __init__(self, values: list[str], attributes: tuple[str, ...], event_time: str | None, repeats: bool):
+        self.values = values
+        self.attributes = attributes
+        self.event_time = event_time
+        self.repeats = repeats
+
+    def init(self, handle) -> None:
+        self.seen = handle.getValueState("seen", "statuses array<struct<id: bigint, first: bigint, known: bigint>>")
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch: dict[tuple, _Deliveries] = {}
+        for row in rows:
+            batch.setdefault((row["_period"], row["status_id"]), _Deliveries()).add(row, self.values)
+        stored = self.seen.get()
+        seen = {status: (first, known) for status, first, known in stored[0]} if stored else {}
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000 if self.event_time else None
+        changed = False
+        for (_, status), found in sorted(batch.items(), key=lambda item: item[0][0] or 0):
+            row = found.first
+            first, known = seen.get(status, (None, 0))
+            new = {name: found.values[name][1] for i, name in enumerate(self.values)
+                   if name in found.values and not known >> i & 1}
+            arrival = row["_at"] if first is None else first
+            if first is None or new:
+                known |= sum(1 << i for i, name in enumerate(self.values) if name in new)
+                seen[status] = (arrival, known)
+                changed = True
+            elif not self.repeats:
+                continue
+            if watermark and (arrival if self.event_time == "first_received_at" else row["_event"]) < watermark:
+                continue  # its windows are written already
+            yield Row(status_id=status, received_at=row["received_at"],
+                      first_received_at=row["received_at"] + timedelta(microseconds=arrival - row["_at"]),
+                      seen_before=first is not None, n_deliveries=found.count,
+                      **{name: row[name] for name in self.attributes},
+                      **{name: new.get(name) for name in self.values})
+        if changed:
+            self.seen.update(([(status, *state) for status, state in seen.items()],))
+
+    def close(self) -> None:
+        pass
+
+
+def first_deliveries(feed: DataFrame, *values: Column | str, attributes: tuple[str, ...] = (),
+                     event_time: str | None = None, delay_seconds: int = DELAY_SECONDS, repeats: bool = False,
+                     period_seconds: int | None = None, block_bits: int = 10) -> DataFrame:
+    """A stream of statuses: ``status_id``, ``received_at`` (earliest in this batch),
+    ``first_received_at``, ``seen_before``, ``n_deliveries``, ``attributes`` and ``values``.
+
+    All deliveries of a status agree on the columns ``attributes``.  ``values`` may be missing
+    (null) from some.  They are evaluated on each delivery, before the shuffle, and given once
+    per status: what the first delivery lacks comes in a later row, marked ``seen_before``,
+    that holds the newly known values only.  With ``repeats``, deliveries that add nothing give
+    a row too.  ``period_seconds`` keeps deliveries of different periods apart even if one
+    batch holds both.
+
+    ``event_time`` (``first_received_at`` or an attribute) lets windows follow, with a
+    watermark ``delay_seconds`` behind the feed.  State grows by some 20 bytes per status.
+    """
+    at = F.unix_micros("received_at")
+    period = at - F.pmod(at, F.lit(period_seconds * 1_000_000)) if period_seconds else F.lit(None).cast("long")
+    given = feed.select(*attributes, *values)
+    rows = feed.select("status_id", "received_at", at.alias("_at"), period.alias("_period"),
+                       F.unix_micros(event_time if event_time in attributes else "received_at").alias("_event"),
+                       F.shiftright("status_id", block_bits).alias("_block"), *attributes, *values)
+    if event_time:
+        rows = rows.withWatermark("received_at", f"{delay_seconds} seconds")
+    schema = T.StructType([
+        T.StructField("status_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+        T.StructField("first_received_at", T.TimestampType()), T.StructField("seen_before", T.BooleanType()),
+        T.StructField("n_deliveries", T.LongType()), *[T.StructField(f.name, f.dataType) for f in given.schema]])
+    keep = FirstDeliveries(given.columns[len(attributes):], attributes, event_time, repeats)
+    return rows.groupBy("_block").transformWithState(
+        keep, schema, "Append", "EventTime" if event_time else "None", eventTimeColumnName=event_time or "")

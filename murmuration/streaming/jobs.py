@@ -1,272 +1,238 @@
 """The feed's streaming jobs.
 
-All read the feed with an explicit schema, count each status once at its first
-delivery, checkpoint offsets, and keep their state and outputs under one root folder
-in the shared checkpoint area, so a stopped job restarts where it left off.
+Each takes a streaming DataFrame with the feed's columns, whatever its source, and counts
+each status once, at its first delivery.  Outputs and checkpoints lie under one root folder
+in the shared checkpoint area, so a stopped job goes on where it left off.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from heapq import nsmallest
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from murmuration.functions.text import char_count, hashtags, word_count
-from murmuration.operators.hashtags import hashtag_counts, rank_order, trending
+from murmuration.operators.hashtags import rank_order, trending
 from murmuration.operators.ranking import top_k_per_group
 from murmuration.operators.sentiment import text_margin
 from murmuration.operators.sessions import activity_spans, sessions
 from murmuration.operators.text_stats import text_measures, with_averages
 from murmuration.operators.windows import pane_start
-from murmuration.streaming.feed_stream import (StatusLedger, read_batches, read_feed_stream,
-                                               write_batch)
-from murmuration.streaming.windowed import DELAY_SECONDS, WindowedFeedJob, run_foreach_batch
+from murmuration.streaming.feed_stream import DELAY_SECONDS, first_deliveries
+from murmuration.streaming.windowed import WindowJob, read_output, run_checkpointed
 
 TOP_K = 10
 
 
-def _tag_rows(ts: str):
-    def contribute(new: DataFrame) -> DataFrame:
-        return new.select(ts, F.explode("tags").alias("tag"), F.lit(1).cast("long").alias("n"))
-    return contribute
-
-
-def _stat_rows(ts: str):
-    def contribute(new: DataFrame) -> DataFrame:
-        return new.select(ts, F.col("n_words").isNotNull().cast("long").alias("n_posts"),
-                          F.col("n_words").cast("long").alias("n_words"),
-                          F.col("n_chars").cast("long").alias("n_chars"))
-    return contribute
-
-
-def _top(k: int):
-    def finish(windows: DataFrame) -> DataFrame:
-        return trending(windows.where(F.col("n") > 0), k)
-    return finish
+def _one(name: str = "n") -> Column:
+    return F.lit(1).cast("long").alias(name)
 
 
-def _counts(windows: DataFrame) -> DataFrame:
-    return windows.where(F.col("n") > 0).select("window_start", "window_end", "tag", "n")
+def _tags() -> Column:
+    return hashtags("text", null_as_empty=False).alias("tags")
 
 
-def _stats(windows: DataFrame) -> DataFrame:
-    return with_averages(windows).select("window_start", "window_end", "n_posts", "n_words",
-                                         "n_chars", "avg_words", "avg_chars")
+def _tag_rows(feed: DataFrame) -> DataFrame:
+    return (first_deliveries(feed, _tags(), event_time="first_received_at")
+            .select("first_received_at", F.explode("tags").alias("tag"), _one()))
 
 
-def trending_job(spark: SparkSession, root: str, k: int = TOP_K,
-                 size_seconds: int = 300, slide_seconds: int = 30,
-                 delay_seconds: int = DELAY_SECONDS) -> WindowedFeedJob:
+def trending_job(spark: SparkSession, root: str, k: int = TOP_K) -> WindowJob:
     """Top ``k`` hashtags per arrival-time window."""
-    return WindowedFeedJob(spark, root, ts="first_received_at",
-                           status_values=[hashtags("text", null_as_empty=False).alias("tags")],
-                           contribute=_tag_rows("first_received_at"), keys=["tag"],
-                           measures=["n"], finish=_top(k), size_seconds=size_seconds,
-                           slide_seconds=slide_seconds, delay_seconds=delay_seconds)
+    return WindowJob(spark, root, rows=_tag_rows, ts="first_received_at", keys=["tag"], measures=["n"],
+                     finish=lambda windows: trending(windows, k), ranked=True)
 
 
-def _scored_tag_rows(weights: DataFrame):
-    def contribute(new: DataFrame) -> DataFrame:
-        positive = (text_margin("text", weights) > 0).cast("long").alias("n_positive")
-        each = new.select("first_received_at", "tags", positive, F.explode(F.array_distinct("tags")).alias("tag"))
-        uses = F.size(F.filter("tags", lambda t: t == F.col("tag")))
-        return each.select("first_received_at", "tag", uses.cast("long").alias("n"),
-                           F.lit(1).cast("long").alias("n_posts"), "n_positive")
-    return contribute
+def hashtag_window_counts_job(spark: SparkSession, root: str) -> WindowJob:
+    """Every hashtag's count per arrival-time window, appended as windows finish."""
+    return WindowJob(spark, root, rows=_tag_rows, ts="first_received_at", keys=["tag"], measures=["n"],
+                     finish=lambda windows: windows)
 
 
-def trending_sentiment_job(spark: SparkSession, root: str, weights: DataFrame, k: int = TOP_K) -> WindowedFeedJob:
+def trending_sentiment_job(spark: SparkSession, root: str, weights: DataFrame, k: int = TOP_K) -> WindowJob:
     """How many posts carry each of the top ``k`` hashtags per arrival-time window, and how
     many of them a trained classifier (feature, weight) finds positive."""
+    def rows(feed: DataFrame) -> DataFrame:
+        positive = (text_margin("text", weights) > 0).cast("long").alias("n_positive")
+        each = (first_deliveries(feed, _tags(), positive, event_time="first_received_at")
+                .select("*", F.explode(F.array_distinct("tags")).alias("tag")))
+        uses = F.size(F.filter("tags", lambda t: t == F.col("tag"))).cast("long")
+        return each.select("first_received_at", "tag", uses.alias("n"), _one("n_posts"), "n_positive")
+
     def finish(windows: DataFrame) -> DataFrame:
         return (top_k_per_group(windows, ["window_start"], rank_order(), k)
                 .select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n_posts", "n_positive"))
 
-    return WindowedFeedJob(spark, root, ts="first_received_at",
-                           status_values=["text", hashtags("text", null_as_empty=False).alias("tags")],
-                           contribute=_scored_tag_rows(weights), keys=["tag"],
-                           measures=["n", "n_posts", "n_positive"], finish=finish)
+    return WindowJob(spark, root, rows=rows, ts="first_received_at", keys=["tag"],
+                     measures=["n", "n_posts", "n_positive"], finish=finish, ranked=True)
 
 
-def event_time_trending_job(spark: SparkSession, root: str, k: int = TOP_K,
-                            lateness_seconds: int = 1800, delay_seconds: int = DELAY_SECONDS,
-                            size_seconds: int = 300, slide_seconds: int = 30) -> WindowedFeedJob:
-    """Top ``k`` hashtags per creation-time window; statuses first delivered more than
-    ``lateness_seconds`` after creation go to the late side output."""
-    return WindowedFeedJob(spark, root, ts="created_at",
-                           status_values=["created_at", hashtags("text", null_as_empty=False).alias("tags")],
-                           contribute=_tag_rows("created_at"), keys=["tag"], measures=["n"],
-                           finish=_top(k), size_seconds=size_seconds,
-                           slide_seconds=slide_seconds, delay_seconds=delay_seconds,
-                           lateness_seconds=lateness_seconds)
+class EventTimeTrending(WindowJob):
+    """Top ``k`` hashtags per creation-time window.
 
+    Statuses first delivered more than ``lateness_seconds`` after creation enter no window.  A
+    second query writes them to a table of their own.
+    """
 
-def hashtag_window_counts_job(spark: SparkSession, root: str, size_seconds: int = 300,
-                              slide_seconds: int = 30, delay_seconds: int = DELAY_SECONDS) -> WindowedFeedJob:
-    """Every hashtag's count per arrival-time window, appended as windows finish."""
-    return WindowedFeedJob(spark, root, ts="first_received_at",
-                           status_values=[hashtags("text", null_as_empty=False).alias("tags")],
-                           contribute=_tag_rows("first_received_at"), keys=["tag"],
-                           measures=["n"], finish=_counts, size_seconds=size_seconds,
-                           slide_seconds=slide_seconds, delay_seconds=delay_seconds)
+    def __init__(self, spark: SparkSession, root: str, k: int = TOP_K, lateness_seconds: int = 1800):
+        lag = F.unix_micros("first_received_at") - F.unix_micros("created_at")
+        self.is_late = lag > lateness_seconds * 1_000_000
+
+        def rows(feed: DataFrame) -> DataFrame:
+            statuses = first_deliveries(feed, _tags(), attributes=("created_at",), event_time="created_at",
+                                        delay_seconds=lateness_seconds + DELAY_SECONDS)
+            return statuses.where(~self.is_late).select("created_at", F.explode("tags").alias("tag"), _one())
+
+        super().__init__(spark, root, rows=rows, ts="created_at", keys=["tag"], measures=["n"],
+                         finish=lambda windows: trending(windows, k), ranked=True)
+
+    def run(self, stream: DataFrame, trigger_seconds: float | None = 1.0):
+        late = (first_deliveries(stream, attributes=("created_at",)).where(self.is_late)
+                .select("status_id", "created_at", F.col("first_received_at").alias("arrival")))
+        run_checkpointed(late, f"{self.root}/late-checkpoint", f"{self.root}/late", trigger_seconds=trigger_seconds)
+        return super().run(stream, trigger_seconds)
+
+    def late(self) -> DataFrame | None:
+        return read_output(self.spark, f"{self.root}/late")
 
 
-def text_stats_job(spark: SparkSession, root: str, size_seconds: int = 300,
-                   slide_seconds: int = 30, delay_seconds: int = DELAY_SECONDS) -> WindowedFeedJob:
+def text_stats_job(spark: SparkSession, root: str, size_seconds: int = 300, slide_seconds: int = 30) -> WindowJob:
     """Word and character statistics per arrival-time window (tumbling when size equals
     slide)."""
-    return WindowedFeedJob(spark, root, ts="first_received_at",
-                           status_values=text_measures("text"),
-                           contribute=_stat_rows("first_received_at"), keys=[],
-                           measures=["n_posts", "n_words", "n_chars"], finish=_stats,
-                           size_seconds=size_seconds, slide_seconds=slide_seconds,
-                           delay_seconds=delay_seconds)
+    def rows(feed: DataFrame) -> DataFrame:
+        statuses = first_deliveries(feed, *text_measures("text"), event_time="first_received_at")
+        return statuses.where("n_words is not null").select(
+            "first_received_at", _one("n_posts"), *[F.col(c).cast("long").alias(c) for c in ("n_words", "n_chars")])
+
+    return WindowJob(spark, root, rows=rows, ts="first_received_at", keys=[],
+                     measures=["n_posts", "n_words", "n_chars"], finish=with_averages,
+                     size_seconds=size_seconds, slide_seconds=slide_seconds)
 
 
-class StatusIngest:
-    """Appends each new status to a status table (the ledger) once."""
+class AppendJob:
+    """A job that appends rows made from the feed to the table ``rows`` under its root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ledger = StatusLedger(spark, f"{self.root}/statuses", fields=("lang", "text"))
 
-    def process_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.ledger.new_statuses(rows, batch_id, ["user_id", "created_at", "lang", "text"])
+    def rows(self, feed: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
     def run(self, stream: DataFrame, trigger_seconds: float | None = 1.0):
-        return run_foreach_batch(stream, self.process_batch, f"{self.root}/checkpoint",
-                                 trigger_seconds)
+        return run_checkpointed(self.rows(stream), f"{self.root}/checkpoint", f"{self.root}/rows",
+                                trigger_seconds=trigger_seconds)
 
-    def result(self) -> DataFrame:
-        return self.ledger.read().select("status_id", "user_id", "created_at",
-                                         "first_received_at", "lang", "text")
+    def written(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/rows")
 
 
-class AuthorSessions:
-    """Sessions of activity per author, right however late a status comes.
+class StatusIngest(AppendJob):
+    """A table of statuses, each appended when it is first delivered."""
 
-    Each batch adds its new statuses as spans of activity, a few per author and session.
-    """
+    def rows(self, feed: DataFrame) -> DataFrame:
+        return (first_deliveries(feed, "lang", "text", attributes=("user_id", "created_at"))
+                .select("status_id", "user_id", "created_at", "first_received_at", "lang", "text"))
+
+    def result(self) -> DataFrame:
+        """One row per status.  Values that came later lie in rows of their own."""
+        return self.written().groupBy("status_id").agg(
+            *[F.min(c).alias(c) for c in ("user_id", "created_at", "first_received_at", "lang", "text")])
+
+
+class AuthorSessions(AppendJob):
+    """Sessions of activity per author, right however late a status comes."""
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: float = 300):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self.gap = gap_seconds
-        self.ledger = StatusLedger(spark, f"{self.root}/statuses", fields=("status_id",))
-
-    def process_batch(self, rows: DataFrame, batch_id: int) -> None:
-        new = self.ledger.new_statuses(rows, batch_id, ["user_id", "created_at"])
-        write_batch(activity_spans(new, self.gap), f"{self.root}/spans", batch_id)
 
-    def run(self, stream: DataFrame, trigger_seconds: float | None = 1.0):
-        return run_foreach_batch(stream, self.process_batch, f"{self.root}/checkpoint",
-                                 trigger_seconds)
+    def rows(self, feed: DataFrame) -> DataFrame:
+        return first_deliveries(feed, attributes=("user_id", "created_at")).select("user_id", "created_at")
 
     def result(self) -> DataFrame:
-        return sessions(read_batches(self.spark, f"{self.root}/spans"), self.gap)
+        return sessions(activity_spans(self.written(), self.gap), self.gap)
 
 
-class HashtagLeader:
-    """The most used hashtag so far, reported after every run.
+class HashtagLeader(AppendJob):
+    """The most used hashtag so far, reported for every hour that brought rows.
 
-    Each run takes the files that have come since the last one as a single batch and adds
-    them to the running counts.
+    Each run takes the files that have come since the last one and appends what they add.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.ledger = StatusLedger(spark, f"{self.root}/statuses")
-
-    def process_batch(self, rows: DataFrame, batch_id: int) -> None:
-        new = self.ledger.new_statuses(rows, batch_id, [hashtags("text", null_as_empty=False).alias("tags")])
-        counts = hashtag_counts(new)
-        before = read_batches(self.spark, f"{self.root}/counts", only=batch_id - 1)
-        if before is not None:
-            counts = counts.unionByName(before.drop("batch")).groupBy("tag").agg(F.sum("n").alias("n"))
-        counts = write_batch(counts, f"{self.root}/counts", batch_id)
-        leader = counts.orderBy(*rank_order()).first()
-        last = read_batches(self.spark, f"{self.root}/runs", only=batch_id - 1)
-        n_new = new.where("not seen_before").count()
-        report = rows.agg(F.max(pane_start("received_at", 3600)).alias("run_hour"), F.count(F.lit(1)).alias("n_rows"))
-        report = report.select(
-            "*", F.lit(n_new).cast("long").alias("n_new"),
-            F.lit(n_new + (last.first()["n_statuses"] if last is not None else 0)).cast("long").alias("n_statuses"),
-            F.lit(leader and leader["tag"]).cast("string").alias("top_tag"),
-            F.lit(leader and leader["n"]).cast("long").alias("n_top"))
-        write_batch(report, f"{self.root}/runs", batch_id)
-
-    def run(self, stream: DataFrame):
-        return run_foreach_batch(stream, self.process_batch, f"{self.root}/checkpoint", None)
+    def rows(self, feed: DataFrame) -> DataFrame:
+        return (first_deliveries(feed, _tags(), repeats=True, period_seconds=3600)
+                .select(pane_start("received_at", 3600).alias("run_hour"), "n_deliveries",
+                        (~F.col("seen_before")).cast("long").alias("is_new"), "tags"))
 
     def result(self) -> DataFrame:
         """One row per run: its hour of arrival, rows, new statuses, all statuses so far, and
         the leading hashtag with its uses (ties to the first in code-point order)."""
-        return read_batches(self.spark, f"{self.root}/runs").drop("batch")
+        so_far = Window.orderBy("run_hour").rowsBetween(Window.unboundedPreceding, 0)
+        runs = (self.written().groupBy("run_hour")
+                .agg(F.sum("n_deliveries").alias("n_rows"), F.sum("is_new").alias("n_new")))
+        uses = (self.written().select("run_hour", F.explode("tags").alias("tag"))
+                .groupBy("run_hour", "tag").agg(F.count(F.lit(1)).alias("n")))
+        uses = uses.withColumn("n", F.sum("n").over(Window.partitionBy("tag").orderBy("run_hour")))
+        # counts only grow, so the leader of any hour led, with as many uses, when it was last used
+        leaders = top_k_per_group(uses, ["run_hour"], rank_order(), 1).select("run_hour", "tag", "n")
+        best = F.min(F.when(F.col("n").isNotNull(), F.struct((-F.col("n")).alias("minus_n"), "tag"))).over(so_far)
+        return (runs.join(leaders, "run_hour", "left")
+                .select("run_hour", "n_rows", "n_new", F.sum("n_new").over(so_far).alias("n_statuses"),
+                        best.alias("best"))
+                .select("run_hour", "n_rows", "n_new", "n_statuses", F.col("best.tag").alias("top_tag"),
+                        (-F.col("best.minus_n")).alias("n_top")))
+
+
+class FirstOfEachSecond(StatefulProcessor):
+    """Lets the first ``limit`` statuses of each second pass, smallest ids first.
+
+    Only their number is kept, and a timer drops it when the second is over.
+    """
 
+    def __init__(self, limit: int):
+        self.limit = limit
 
-class FeedPreview:
-    """Up to ``rows_per_batch`` statuses per one-second arrival batch, with counts.
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.passed = handle.getValueState("passed", "n int")
 
-    Each second keeps its statuses with the smallest ids; a second whose statuses span
-    several micro-batches is held until the watermark passes it.
-    """
+    def handleInputRows(self, key, rows, timerValues):
+        n = self.passed.get()[0] if self.passed.exists() else 0
+        chosen = nsmallest(self.limit - n, rows, key=lambda row: row["status_id"])
+        if n == 0:
+            self.handle.registerTimer(chosen[0]["_ends_ms"])
+        self.passed.update((n + len(chosen),))
+        for row in chosen:
+            yield Row(**{name: row[name] for name in ("batch_start", "status_id", "text")})
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_batch: int = 10,
-                 delay_seconds: int = 5):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.k = rows_per_batch
-        self.delay = delay_seconds
-        self.ledger = StatusLedger(spark, f"{self.root}/statuses")
-        self.state_path = f"{self.root}/pending"
-        self.out_path = f"{self.root}/preview"
-        self.meta_path = f"{self.root}/clock"
-
-    def _limit(self, rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy("batch_start").orderBy("status_id")
-        return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= self.k).drop("_r")
-
-    def process_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.persist()
-        try:
-            self._process(rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    def _process(self, rows: DataFrame, batch_id: int) -> None:
-        new = self.ledger.new_statuses(rows, batch_id, ["text"]).where("not seen_before")
-        shaped = new.select(pane_start("first_received_at", 1).alias("batch_start"),
-                            "status_id", "text", word_count("text").alias("word_count"),
-                            char_count("text").alias("char_count"),
-                            hashtags("text").alias("hashtags"))
-        prev = read_batches(self.spark, self.state_path, only=batch_id - 1)
-        if prev is not None:
-            shaped = shaped.unionByName(prev.drop("batch"))
-        pending = write_batch(self._limit(shaped), f"{self.root}/all", batch_id).drop("batch")
-        meta_prev = read_batches(self.spark, self.meta_path, only=batch_id - 1)
-        prev_clock = meta_prev.first()["clock_us"] if meta_prev is not None else None
-        clock = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        clock = max(c for c in (prev_clock, clock, -2**62) if c is not None)
-        wm = clock - self.delay * 1_000_000
-        start_us = F.unix_micros("batch_start")
-        due = start_us + 1_000_000 <= F.lit(wm)
-        write_batch(pending.where(due), self.out_path, batch_id)
-        write_batch(pending.where(~due), self.state_path, batch_id)
-        write_batch(self.spark.createDataFrame([(clock,)], "clock_us long"), self.meta_path,
-                    batch_id)
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        self.passed.clear()
+        return iter(())
 
-    def run(self, stream: DataFrame, trigger_seconds: float | None = 1.0):
-        return run_foreach_batch(stream, self.process_batch, f"{self.root}/checkpoint",
-                                 trigger_seconds)
+    def close(self) -> None:
+        pass
+
+
+class FeedPreview(AppendJob):
+    """Up to ``rows_per_batch`` statuses per one-second arrival batch, with counts."""
+
+    def __init__(self, spark: SparkSession, root: str, rows_per_batch: int = 10):
+        super().__init__(spark, root)
+        self.limit = rows_per_batch
+
+    def rows(self, feed: DataFrame) -> DataFrame:
+        statuses = first_deliveries(feed, "text", event_time="first_received_at").where("not seen_before")
+        second = pane_start("first_received_at", 1)
+        seconds = statuses.select("first_received_at", second.alias("batch_start"), "status_id", "text",
+                                  (F.unix_millis(second) + 1000).alias("_ends_ms"))
+        return (seconds.groupBy("batch_start")
+                .transformWithState(FirstOfEachSecond(self.limit), "batch_start timestamp, status_id long, text string",
+                                    "Append", "EventTime")
+                .select("*", word_count("text").alias("word_count"), char_count("text").alias("char_count"),
+                        hashtags("text").alias("hashtags")))
 
     def result(self) -> DataFrame:
-        done = read_batches(self.spark, self.out_path)
-        meta = read_batches(self.spark, self.meta_path)
-        last = meta.agg(F.max("batch")).first()[0]
-        tail = read_batches(self.spark, self.state_path, only=last)
-        out = done.where(F.col("batch") <= last).drop("batch")
-        if tail is not None:
-            out = out.unionByName(tail.drop("batch"))
-        return out.select("batch_start", "status_id", "text", "word_count", "char_count",
-                          "hashtags")
+        return self.written()

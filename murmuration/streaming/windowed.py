@@ -1,194 +1,135 @@
-"""Sliding-window aggregates over a deduplicated feed stream.
-
-Per micro-batch:
-
-1. new statuses come from the status ledger (each ``status_id`` once, at its first
-   delivery);
-2. optionally, statuses whose arrival is more than ``lateness`` after ``created_at``
-   are written to a late side output and left out;
-3. each new status contributes rows ``(ts, *keys, *measures)``, summed into panes of
-   ``slide`` seconds and added to the pending panes of the previous batch;
-4. the clock is the latest ``received_at`` seen; windows whose end is at most
-   ``clock - delay - lateness`` (the watermark) and that were not emitted before are
-   finished, shaped by ``finish`` and written as this batch's output;
-5. panes no longer needed by an unfinished window are dropped from the state.
-
-Only pane aggregates are kept between batches, so the state is bounded by the number
-of keys in one window span, not by the stream's length.  ``result`` returns every
-finished window plus the windows still open when the input ran out.
+"""Running feed jobs, and windows over the statuses of a feed.
+
+Offsets and state lie in the query's checkpoint folder, where Spark saves, restores and
+cleans them up.  Windows are written when the watermark has passed their end.  Those still
+open are read from the saved state, so a result covers all that the job has read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.operators.windows import expand_to_windows, pane_start, window_end
-from murmuration.streaming.feed_stream import (StatusLedger, read_batches, write_batch)
-
-
-# Redeliveries come up to 90 seconds late; a text they bring still enters its windows.
-DELAY_SECONDS = 90
-
-
-def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
-class WindowedFeedJob:
-    """A feed aggregation emitted per finished sliding window."""
-
-    def __init__(self, spark: SparkSession, root: str, *, ts: str,
-                 status_values: list[Column | str],
-                 contribute: Callable[[DataFrame], DataFrame],
-                 keys: list[str], measures: list[str],
-                 finish: Callable[[DataFrame], DataFrame],
-                 size_seconds: int = 300, slide_seconds: int = 30,
-                 delay_seconds: int = DELAY_SECONDS, lateness_seconds: int | None = None):
+from murmuration.session import path_exists
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Keep state in RocksDB, in as many partitions as the cluster has cores.
+
+    A query's number of state partitions is fixed when it first starts.
+    """
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+                "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def run_checkpointed(df: DataFrame, checkpoint: str, path: str | None = None,
+                     write: Callable[[DataFrame, int], None] | None = None,
+                     trigger_seconds: float | None = 1.0):
+    """Process what the stream ``df`` has available, then stop.  Returns the stopped query.
+
+    Rows are appended to the Parquet table at ``path``, or handed to ``write`` batch by batch.
+    Run again with the same ``checkpoint``, the query goes on where it stopped.  With
+    ``trigger_seconds`` it starts a batch at most that often; with None it takes everything at
+    once, in batches as large as the source gives.
+    """
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(write) if write else writer.format("parquet").option("path", path)
+    with state_settings(df.sparkSession):
+        if trigger_seconds is None:
+            query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+        else:
+            query = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+            query.processAllAvailable()
+            query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
+def read_output(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The rows a query has written, or None if there are none yet."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:  # the folder exists, but nothing is in it
+        return None
+
+
+class WindowJob:
+    """Sums per window of a stream of statuses, written once when a window is finished.
+
+    ``rows`` makes the event-time column, ``keys`` and ``measures`` (all BIGINT) out of the
+    feed.  ``finish`` shapes the sums of whole windows.  With ``ranked``, it may compare the
+    rows of a window with each other; a batch's windows then lie in a folder of their own, which
+    the batch replaces if it is repeated after a failure.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, rows: Callable[[DataFrame], DataFrame], ts: str,
+                 keys: list[str], measures: list[str], finish: Callable[[DataFrame], DataFrame],
+                 size_seconds: int = 300, slide_seconds: int = 30, ranked: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows = rows
         self.ts = ts
-        self.status_values = status_values
-        self.contribute = contribute
         self.keys = keys
         self.measures = measures
         self.finish = finish
-        self.size = size_seconds
-        self.slide = slide_seconds
-        self.delay = delay_seconds
-        self.lateness = lateness_seconds
-        self.ledger = StatusLedger(spark, f"{self.root}/statuses")
-        self.state_path = f"{self.root}/panes"
-        self.meta_path = f"{self.root}/clock"
-        self.out_path = f"{self.root}/windows"
-        self.late_path = f"{self.root}/late"
-
-    # -- state ----------------------------------------------------------------------
-    def _clock(self, batch_id: int) -> tuple[int | None, int | None]:
-        meta = read_batches(self.spark, self.meta_path, only=batch_id)
-        if meta is None:
-            return None, None
-        row = meta.select("clock_us", "watermark_us").first()
-        return (row["clock_us"], row["watermark_us"]) if row else (None, None)
-
-    def _last_batch(self) -> int | None:
-        meta = read_batches(self.spark, self.meta_path)
-        if meta is None:
-            return None
-        return meta.agg(F.max("batch")).first()[0]
-
-    def _windows(self, panes: DataFrame) -> DataFrame:
-        sums = (expand_to_windows(panes, self.size, self.slide)
-                .groupBy("window_start", *self.keys)
+        self.window = F.window(ts, f"{size_seconds} seconds", f"{slide_seconds} seconds")
+        self.ranked = ranked
+
+    def _sums(self, feed: DataFrame) -> DataFrame:
+        sums = (self.rows(feed).groupBy(self.window.alias("window"), *self.keys)
                 .agg(*[F.sum(m).alias(m) for m in self.measures]))
-        return sums.withColumn("window_end", window_end(self.size))
+        return sums.select(*_bounds("window"), *self.keys, *self.measures)
 
-    # -- one micro-batch ------------------------------------------------------------
-    def process_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.persist()
+    def _write_ranked(self, windows: DataFrame, batch_id: int) -> None:
+        windows = windows.persist()
         try:
-            self._process(rows, batch_id)
+            if not windows.isEmpty():
+                self.finish(windows).write.mode("overwrite").parquet(f"{self.root}/windows/batch={batch_id}")
         finally:
-            rows.unpersist()
-
-    def _process(self, rows: DataFrame, batch_id: int) -> None:
-        new = self.ledger.new_statuses(rows, batch_id, self.status_values)
-        prev_clock, prev_wm = self._clock(batch_id - 1)
-        batch_clock = rows.agg(F.max(_micros(F.col("received_at")))).first()[0]
-        clocks = [c for c in (prev_clock, batch_clock) if c is not None]
-        clock = max(clocks) if clocks else None
-        hold = (self.delay + (self.lateness or 0)) * 1_000_000
-        wm = None if clock is None else clock - hold
-        if prev_wm is not None and (wm is None or wm < prev_wm):
-            wm = prev_wm
-
-        if self.lateness is not None:
-            lag = _micros(F.col("first_received_at")) - _micros(F.col("created_at"))
-            is_late = lag > F.lit(self.lateness * 1_000_000)
-            write_batch(new.where(is_late & ~F.col("seen_before")).select(
-                "status_id", "created_at", F.col("first_received_at").alias("arrival")),
-                self.late_path, batch_id)
-            new = new.where(~is_late)
-
-        contrib = self.contribute(new)
-        panes = (contrib.select(pane_start(self.ts, self.slide).alias("pane_start"),
-                                *self.keys, *self.measures)
-                 .groupBy("pane_start", *self.keys)
-                 .agg(*[F.sum(m).alias(m) for m in self.measures]))
-        size_us = self.size * 1_000_000
-        if prev_wm is not None:  # every window of such a pane is already emitted
-            panes = panes.where(_micros(F.col("pane_start")) + size_us > prev_wm)
-        previous = read_batches(self.spark, self.state_path, only=batch_id - 1)
-        if previous is not None:
-            panes = panes.unionByName(previous.drop("batch"))
-        pending = (panes.groupBy("pane_start", *self.keys)
-                   .agg(*[F.sum(m).alias(m) for m in self.measures]))
-        pending = write_batch(pending, f"{self.root}/pending", batch_id).drop("batch")
-
-        if wm is not None:
-            end_us = _micros(F.col("window_end"))
-            due = end_us <= F.lit(wm)
-            if prev_wm is not None:
-                due = due & (end_us > F.lit(prev_wm))
-            finished = self.finish(self._windows(pending).where(due))
-            write_batch(finished, self.out_path, batch_id)
-            keep = pending.where(_micros(F.col("pane_start")) + size_us > F.lit(wm))
-        else:
-            keep = pending
-        write_batch(keep, self.state_path, batch_id)
-        meta = self.spark.createDataFrame([(clock, wm)], "clock_us long, watermark_us long")
-        write_batch(meta, self.meta_path, batch_id)
+            windows.unpersist()
 
-    # -- running and reading ----------------------------------------------------------
     def run(self, stream: DataFrame, trigger_seconds: float | None = 1.0):
-        """Run until the input available now is processed, then stop.
-
-        With ``trigger_seconds`` the query uses a processing-time trigger and is stopped
-        once caught up; with None it uses an available-now trigger.
-        """
-        return run_foreach_batch(stream, self.process_batch, f"{self.root}/checkpoint",
-                                 trigger_seconds)
+        """Process what is available of ``stream``, which has the feed's columns, then stop."""
+        sums = self._sums(stream)
+        return run_checkpointed(sums if self.ranked else self.finish(sums), f"{self.root}/checkpoint",
+                                f"{self.root}/windows", self._write_ranked if self.ranked else None, trigger_seconds)
+
+    def open_windows(self) -> DataFrame:
+        """Windows that the watermark has not passed yet, from the saved state."""
+        state = self.spark.read.format("statestore").option("operatorId", 0).load(f"{self.root}/checkpoint")
+        sums = F.col("value").cast("struct<" + ", ".join(f"{m}: bigint" for m in self.measures) + ">")
+        return (state.select("key.*", sums.alias("sums"))
+                .select(*_bounds("window"), *self.keys, *[F.col(f"sums.{m}") for m in self.measures]))
 
     def result(self) -> DataFrame:
-        """Every finished window, plus the windows still open at the last batch."""
-        done = read_batches(self.spark, self.out_path)
-        last = self._last_batch()
-        # a batch counts once its clock is written; what an interrupted one left does not
-        parts = [] if done is None or last is None else [done.where(F.col("batch") <= last).drop("batch")]
-        if last is not None:
-            _, wm = self._clock(last)
-            state = read_batches(self.spark, self.state_path, only=last)
-            if state is not None:
-                windows = self._windows(state.drop("batch"))
-                if wm is not None:
-                    windows = windows.where(_micros(F.col("window_end")) > F.lit(wm))
-                parts.append(self.finish(windows))
-        if not parts:
-            raise RuntimeError("the job has not processed any batch")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def late(self) -> DataFrame | None:
-        late = read_batches(self.spark, self.late_path)
-        return None if late is None else late.drop("batch")
-
-
-def run_foreach_batch(stream: DataFrame, fn, checkpoint: str,
-                      trigger_seconds: float | None = 1.0):
-    """Start a ``foreachBatch`` query with a checkpoint, process what is available and
-    stop.  Returns the stopped query."""
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if trigger_seconds is None:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-    else:
-        q = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
-        q.processAllAvailable()
-        q.stop()
-    if q.exception() is not None:
-        raise q.exception()
-    return q
+        """Every finished window, plus the windows still open."""
+        still_open = self.finish(self.open_windows())
+        done = read_output(self.spark, f"{self.root}/windows")
+        if done is None:
+            return still_open
+        # a stop can come between a window's output and the saved state that drops it
+        done = done.select(*[F.col(f.name).cast(f.dataType) for f in still_open.schema])
+        return done.unionByName(still_open.join(done.select("window_start").distinct(), "window_start", "left_anti"))
+
+
+def _bounds(window: str) -> list[Column]:
+    return [F.col(f"{window}.start").alias("window_start"), F.col(f"{window}.end").alias("window_end")]

@@ -20,6 +20,18 @@ def test_four_blobs(spark):
     assert sum(r["cost"] for r in cost) == pytest.approx(32.0)
 
 
+@pytest.mark.parametrize("points,k", [
+    ([(0, 0), (0.01, 0), (0, 0.01), (100, 100)], 4),  # one far point
+    ([(0, 0)] * 500 + [(1, 1), (1, 1.001), (1e6, 0)], 4),  # most points in one place
+    ([(0.1, 0.1)] * 3 + [(0.3, 0.7)] * 7, 2),  # fewer places than clusters
+    ([], 0)])
+def test_no_cluster_is_empty_on_any_spread(spark, points, k):
+    pts = spark.createDataFrame([(float(x), float(y)) for x, y in points], "x double, y double")
+    centres = cl.fit_centres(pts, k=4)
+    assert len(centres) == k
+    assert k == 0 or cl.assign(pts, centres).select("cluster").distinct().count() == k
+
+
 def test_ties_go_to_lower_number(spark):
     pts = spark.createDataFrame([(0.0, 0.0)], "x double, y double")
     r = cl.assign(pts, [(1.0, 0.0), (-1.0, 0.0)]).first()

@@ -1,5 +1,7 @@
 """Hashed features, split, training and scoring of the linear classifier."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,18 @@ def test_margin_auc_counts_ties_as_half(spark):
     assert sm.margin_auc(df).first()["auc"] == pytest.approx(0.875)
 
 
+def test_margin_auc_equals_a_count_of_all_pairs(spark):
+    rng = random.Random(3)
+    rows = [(float(rng.random() < 0.4), round(rng.gauss(0, 2))) for _ in range(300)]
+    rows = [(label, float(m + label)) for label, m in rows]
+    pos, neg = [m for label, m in rows if label], [m for label, m in rows if not label]
+    pairs = sum((p > n) + (p == n) / 2 for p in pos for n in neg)
+    df = spark.createDataFrame(rows, "label double, margin double")
+    assert tuple(sm.margin_auc(df).first()) == (pytest.approx(pairs / len(pos) / len(neg), abs=1e-12), len(pos), len(neg))
+    assert tuple(sm.margin_auc(df.where("label = 1")).first()) == (None, len(pos), 0)
+    assert tuple(sm.margin_auc(df.where("false")).first()) == (None, 0, 0)
+
+
 def test_test_set_excludes_training_equals(spark):
     rows = [(i, "a", 1) for i in range(2)] + [(10 + i, "b", 1) for i in range(2)] + [(20, "c", 0)]
     ex = sm.labelled_examples(spark.createDataFrame(rows, "line_id long, text string, label int"))

@@ -1,10 +1,11 @@
 """Feed jobs replayed from files in arrival order, stopped and resumed.
 
-The feed is cut into six files by arrival time; each run of a job takes one file per
-micro-batch.  The first run sees three files, the second run resumes from the
-checkpoint after the other three arrive.  Final results must equal the batch answer.
+The feed is cut into files by arrival time, and a job takes one file per micro-batch.  It is
+stopped half-way, with its last batch undone as if the stop had come before the batch was
+recorded, and goes on when the other files have arrived.  Results must equal the batch answer.
 """
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,62 +13,71 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from murmuration.functions.text import hashtags
+from murmuration.operators.sentiment import text_margin
+from murmuration.operators.statuses import distinct_statuses
 from murmuration.plans import streams
 from murmuration.session import scratch_path
 from murmuration.sources.tables import read_table
 from murmuration.streaming import jobs
-from murmuration.streaming.feed_stream import read_feed_stream
-from tests.compare import assert_same
+from murmuration.streaming.feed_stream import FEED_SCHEMA, read_feed_stream
+from tests.compare import assert_same, duck
 
-SLICES = 6
+SLICES = 4
 
 
-@pytest.fixture(scope="module")
-def slices(spark, tables):
-    feed = read_table(spark, tables, "feed_posts")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def feed_slices(spark, request):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     order = Window.orderBy("received_at", "status_id")
-    cut = feed.withColumn("_slice", F.ntile(SLICES).over(order)).persist()
-    out = []
+    cut = read_table(spark, tables, "feed_posts").withColumn("slice", F.ntile(SLICES).over(order)).persist()
     base = tempfile.mkdtemp(prefix="feed-slices-")
+    files = []
     for i in range(SLICES):
         path = os.path.join(base, f"slice-{i}")
-        cut.where(F.col("_slice") == i + 1).drop("_slice").coalesce(1) \
-            .write.mode("overwrite").parquet(path)
-        out.append([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")][0])
+        cut.where(F.col("slice") == i + 1).drop("slice").coalesce(1).write.parquet(path)
+        files += [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
     cut.unpersist()
-    return out
+    return tables, files
 
 
-def _replay(spark, job, slices):
-    src = tempfile.mkdtemp(prefix="feed-stream-")
-    for n in (SLICES // 2, SLICES):
-        for i, f in enumerate(slices[:n]):
-            target = os.path.join(src, f"part-{i:03d}.parquet")
-            if not os.path.exists(target):
-                os.link(f, target)
-        job.run(read_feed_stream(spark, src, max_files_per_trigger=1), trigger_seconds=None)
-    return job
-
-
-def test_trending_resumes(spark, tables, slices):
-    job = _replay(spark, jobs.trending_job(spark, scratch_path(spark, "t-trend")), slices)
-    assert_same(job.result(), tables, streams.TRENDING_HASHTAGS_STREAM_SQL)
-
-
-def test_window_stats_resume(spark, tables, slices):
-    job = _replay(spark, jobs.text_stats_job(spark, scratch_path(spark, "t-stats")), slices)
-    assert_same(job.result(), tables, streams.WINDOW_TEXT_STATS_STREAM_SQL)
+def _forget_last_batch(checkpoint):
+    commits = os.path.join(checkpoint.removeprefix("file:"), "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
 
 
-def test_hashtag_window_counts_resume(spark, tables, slices):
-    job = _replay(spark, jobs.hashtag_window_counts_job(spark, scratch_path(spark, "t-counts")),
-                  slices)
-    assert_same(job.result(), tables, streams.HASHTAG_WINDOW_COUNTS_STREAM_SQL)
+def _replay(spark, job, files):
+    inbox = tempfile.mkdtemp(prefix="feed-stream-")
+    for part in (files[:SLICES // 2], files[SLICES // 2:]):
+        for f in part:
+            os.link(f, os.path.join(inbox, f"{files.index(f)}.parquet"))
+        job.run(read_feed_stream(spark, inbox, max_files_per_trigger=1), trigger_seconds=None)
+        _forget_last_batch(f"{job.root}/checkpoint")
+    job.run(read_feed_stream(spark, inbox, max_files_per_trigger=1), trigger_seconds=None)
+    return job
 
 
-def test_event_time_with_late_side_output(spark, tables, slices):
-    job = _replay(spark, jobs.event_time_trending_job(spark, scratch_path(spark, "t-event")),
-                  slices)
+@pytest.mark.parametrize("make,sql", [
+    (jobs.trending_job, streams.TRENDING_HASHTAGS_STREAM_SQL),
+    (jobs.text_stats_job, streams.WINDOW_TEXT_STATS_STREAM_SQL),
+    (lambda spark, root: jobs.text_stats_job(spark, root, 1, 1),
+     f"SELECT *, window_start + INTERVAL 1 SECOND AS window_end FROM ({streams.BATCH_TEXT_STATS_STREAM_SQL})"),
+    (jobs.hashtag_window_counts_job, streams.HASHTAG_WINDOW_COUNTS_STREAM_SQL),
+    (jobs.StatusIngest, streams.FEED_INGEST_STREAM_SQL),
+    (jobs.AuthorSessions, streams.AUTHOR_SESSIONS_STREAM_SQL),
+], ids=["trending", "text-stats", "second-stats", "tag-counts", "ingest", "sessions"])
+def test_resumed_job_equals_the_batch_answer(spark, feed_slices, make, sql):
+    tables, files = feed_slices
+    job = _replay(spark, make(spark, scratch_path(spark, "t-job")), files)
+    assert assert_same(job.result(), tables, sql) > 0
+
+
+def test_late_statuses_are_set_aside(spark, feed_slices):
+    tables, files = feed_slices
+    job = _replay(spark, jobs.EventTimeTrending(spark, scratch_path(spark, "t-event")), files)
     assert_same(job.result(), tables, streams.EVENT_TIME_TRENDING_HASHTAGS_STREAM_SQL)
     late_sql = ("SELECT status_id, any_value(created_at) AS created_at, "
                 "min(received_at) AS arrival FROM feed_posts GROUP BY status_id "
@@ -75,65 +85,71 @@ def test_event_time_with_late_side_output(spark, tables, slices):
     assert assert_same(job.late(), tables, late_sql) > 0
 
 
-def test_ingest_resumes(spark, tables, slices):
-    job = jobs.StatusIngest(spark, scratch_path(spark, "t-ingest"))
-    _replay(spark, job, slices)
-    assert_same(job.result(), tables, streams.FEED_INGEST_STREAM_SQL)
-
-
-def test_preview_limits_each_second(spark, tables, slices):
-    job = jobs.FeedPreview(spark, scratch_path(spark, "t-preview"))
-    _replay(spark, job, slices)
-    got = job.result()
+def test_preview_limits_each_second(spark, feed_slices):
+    tables, files = feed_slices
+    got = _replay(spark, jobs.FeedPreview(spark, scratch_path(spark, "t-preview"), 2), files).result()
     per_second = {r["batch_start"]: r["count"] for r in got.groupBy("batch_start").count().collect()}
-    expected = ("SELECT time_bucket(INTERVAL 1 SECOND, a) AS s, least(count(*), 10) AS n FROM "
-                "(SELECT min(received_at) AS a FROM feed_posts GROUP BY status_id) GROUP BY s")
-    from tests.compare import duck
-    exp = duck(tables, expected)
-    assert len(per_second) == len(exp)
-    for s, n in zip(exp["s"], exp["n"]):
-        assert per_second[s.tz_localize(None).to_pydatetime()] == n
+    wanted = duck(tables, "SELECT time_bucket(INTERVAL 1 SECOND, a) AS s, least(count(*), 2) AS n FROM "
+                          "(SELECT min(received_at) AS a FROM feed_posts GROUP BY status_id) GROUP BY s")
+    assert per_second == {s.tz_localize(None).to_pydatetime(): n for s, n in zip(wanted["s"], wanted["n"])}
     assert got.select("status_id").distinct().count() == got.count()
 
 
+def _deliver(spark, inbox, deliveries):
+    start = dt.datetime(2026, 1, 1)
+    rows = [(status, 1, start, start + dt.timedelta(seconds=s), "en", text) for status, s, text in deliveries]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+
+
 def test_redeliveries_of_any_age_are_recognised(spark):
-    import datetime as dt
-    from murmuration.streaming.feed_stream import StatusLedger
-    ledger = StatusLedger(spark, scratch_path(spark, "t-ledger"), index_every=2)
-    schema = ("status_id long, user_id long, created_at timestamp, received_at timestamp, "
-              "lang string, text string")
-    t = dt.datetime(2026, 1, 1)
-    # made-up deliveries, the last one a year late
-    batches = [[(1, 0), (9, 5), (9, 9)], [(1, 30), (3, 31)], [(20, 40)], [(9, 31_536_000), (4, 50)]]
-    seen = [sorted(r["status_id"] for r in ledger.new_statuses(spark.createDataFrame(
-        [(i, 1, t, t + dt.timedelta(seconds=s), "en", "x") for i, s in b], schema), n, ["text"]).collect())
-        for n, b in enumerate(batches)]
-    assert seen == [[1, 9], [3], [20], [4]]
-
-
-def test_ledger_snapshots_keep_every_status(spark):
-    import datetime as dt
-    from murmuration.streaming.feed_stream import StatusLedger
-    ledger = StatusLedger(spark, scratch_path(spark, "t-index"), index_every=3)
-    schema = ("status_id long, user_id long, created_at timestamp, received_at timestamp, "
-              "lang string, text string")
-    t = dt.datetime(2026, 1, 1)
-    new_per_batch = []
-    for b in range(10):
-        # status b is new; status 0 and status b - 1 come again
-        rows = [(b, 1, t, t + dt.timedelta(seconds=b), "en", "x"),
-                (0, 1, t, t + dt.timedelta(seconds=b), "en", "x"),
-                (max(b - 1, 0), 1, t, t + dt.timedelta(seconds=b), "en", "x")]
-        got = ledger.new_statuses(spark.createDataFrame(rows, schema), b, ["text"])
-        new_per_batch.append(sorted(r["status_id"] for r in got.collect()))
-    assert new_per_batch == [[0]] + [[b] for b in range(1, 10)]
-    assert ledger.read().count() == 10
+    root, inbox = scratch_path(spark, "t-ingest"), scratch_path(spark, "t-inbox")
+    job = jobs.StatusIngest(spark, root)
+    # made-up deliveries: a missing text comes later, and one status comes again after a year
+    for batch in ([(1, 0, "a"), (9, 5, None), (9, 9, None)], [(1, 30, "a"), (3, 31, "c")],
+                  [(9, 40, "b"), (2000, 41, "d")], [(9, 31_536_000, "b")]):
+        _deliver(spark, inbox, batch)
+        job.run(read_feed_stream(spark, inbox), trigger_seconds=None)
+    got = [(r["status_id"], r["first_received_at"].second, r["text"]) for r in job.result().collect()]
+    assert sorted(got) == [(1, 0, "a"), (3, 31, "c"), (9, 5, "b"), (2000, 41, "d")]
+    assert job.written().count() == 5  # the late text has a row of its own, the last delivery none
+
+
+def test_leader_is_reported_per_hour(spark):
+    root, inbox = scratch_path(spark, "t-leader"), scratch_path(spark, "t-hours")
+    job = jobs.HashtagLeader(spark, root)
+    # made-up deliveries: no tag in the first hour; the last run reads two hours at once
+    for batch in ([(1, 0, "x"), (1, 1, "x")], [(2, 3600, "#b #b"), (3, 3700, None)],
+                  [(3, 7200, "#a #a #a"), (4, 7300, "#b"), (2, 10800, "#b #b"), (5, 10801, "#b")]):
+        _deliver(spark, inbox, batch)
+        job.run(read_feed_stream(spark, inbox), trigger_seconds=None)
+    assert [tuple(r)[1:] for r in job.result().orderBy("run_hour").collect()] == [
+        (2, 1, 1, None, None), (2, 2, 3, "#b", 2), (2, 1, 4, "#a", 3), (2, 1, 5, "#b", 4)]
+
+
+def test_sentiment_of_trending_tags(spark, feed_slices):
+    tables, files = feed_slices
+    weights = spark.createDataFrame([(f, 1.0 if f % 3 else -1.0) for f in range(10000)], "feature int, weight double")
+    job = _replay(spark, jobs.trending_sentiment_job(spark, scratch_path(spark, "t-scored"), weights), files)
+    statuses = distinct_statuses(read_table(spark, tables, "feed_posts"), "text").where("text is not null")
+    counts = {}
+    for at, tags, margin in statuses.select(F.unix_micros("first_received_at"), hashtags("text"),
+                                            text_margin("text", weights)).collect():
+        pane = at // 30_000_000
+        for window in range(pane - 9, pane + 1):
+            for tag in set(tags):
+                n = counts.setdefault(window, {}).setdefault(tag, [0, 0, 0])
+                n[0] += tags.count(tag)
+                n[1] += 1
+                n[2] += margin > 0
+    wanted = {(window * 30, rank): (tag, posts, positive) for window, tags in counts.items()
+              for rank, (tag, (_, posts, positive)) in
+              enumerate(sorted(tags.items(), key=lambda t: (-t[1][0], t[0]))[:10], 1)}
+    got = {(r[0], r["rank"]): (r["tag"], r["n_posts"], r["n_positive"]) for r in job.result().select(
+        F.unix_seconds("window_start"), "rank", "tag", "n_posts", "n_positive").collect()}
+    assert got == wanted
 
 
 def test_a_registered_job_goes_on_under_its_root(spark, tables):
-    from murmuration.plans import streams
     root = scratch_path(spark, "t-resumed")
     once = sorted(map(tuple, streams.trending_hashtags_stream(spark, tables, root).collect()))
-    # an interrupted batch left windows without its clock
-    spark.read.parquet(f"{root}/windows/batch=0").write.parquet(f"{root}/windows/batch=1")
     assert sorted(map(tuple, streams.trending_hashtags_stream(spark, tables, root).collect())) == once
