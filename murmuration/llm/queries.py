@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import (decontamination, language, lines, packing, passages, quality, sharding,
+from murmuration.llm import (decontamination, language, lines, packing, passages, pieces, quality, sharding,
                              simhash, suffixes)
 from murmuration.sources.tables import read_table
 
@@ -73,3 +73,11 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes removed from every document because a string of 100 bytes stands earlier."""
     out = suffixes.drop_repeated_strings(read_table(spark, tables_dir, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, and of the text they decode to."""
+    out = pieces.encode_pieces(read_table(spark, tables_dir, "documents"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return out.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
