@@ -108,8 +108,10 @@ class PieceTokenizer:
             yield b"".join([ids for ids, _ in found]), b"".join([decoded for _, decoded in found])[1:]
 
 
-# a Python worker runs many tasks, which share the words it remembers
-_tokenizer = lru_cache(maxsize=1)(PieceTokenizer)
+@lru_cache(maxsize=1)
+def _tokenizer(model_path: str) -> PieceTokenizer:
+    """One for all tasks of a Python worker, which thus share the words it remembers."""
+    return PieceTokenizer(model_path)
 
 
 def _run(model_path: str, end_id: int):
