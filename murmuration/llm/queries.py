@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.llm import (decontamination, language, lines, packing, passages, pieces, quality, sharding,
-                             simhash, suffixes)
+                             search, simhash, suffixes)
 from murmuration.sources.tables import read_table
 
 TRAINING_SHARDS = [f"shard-{i:04d}" for i in range(256)]
@@ -81,3 +81,8 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return out.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that fit every benchmark item best."""
+    return search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
