@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import (decontamination, language, lines, packing, passages, pieces, quality, sharding,
+from murmuration.llm import (collocations, decontamination, language, lines, packing, passages, pieces, quality, sharding,
                              search, simhash, suffixes)
 from murmuration.sources.tables import read_table
 
@@ -86,3 +86,8 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that fit every benchmark item best."""
     return search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.top_collocations(read_table(spark, tables_dir, "documents"))
