@@ -22,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,7 +148,7 @@ def _match(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _sorted_frequent(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = table.filter(pa.compute.equal(table["size"], size)) if len(table) else table
+    rows = table.filter(pc.equal(table["size"], size)) if len(table) else table
     keys = _joined(rows["keys"], np.uint64)
     order = np.argsort(keys)
     return keys[order], _joined(rows["counts"], np.int64)[order], _joined(rows["first"], bool)[order]
