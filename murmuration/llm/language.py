@@ -123,9 +123,9 @@ def best_path(scores: np.ndarray, first_word: np.ndarray, penalty: float) -> np.
     order = np.argsort(-counts, kind="stable")
     starts, counts = first_word[:-1][order], counts[order]
     active = np.searchsorted(-counts, -np.arange(counts.max(initial=0)), side="left")
-    path = np.zeros(len(scores), np.uint8)
+    path = np.zeros(len(scores), np.int32)
     stayed = np.zeros(scores.shape, bool)
-    best = np.zeros(len(scores), np.uint8)  # the language to come from when switching
+    best = np.zeros(len(scores), np.int32)  # the language to come from when switching
     total = np.zeros((len(counts), scores.shape[1]), np.float32)
     for t, n in enumerate(active):
         at, now = starts[:n] + t, total[:n]
@@ -146,12 +146,13 @@ def best_path(scores: np.ndarray, first_word: np.ndarray, penalty: float) -> np.
 def _label(model, penalty: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = model.value.languages
+        limit = BLOCK_BYTES * 8 // max(8, len(languages))  # a block has a score per word and language
         for batch in batches:
             preds, shares, spans = [], [], []
-            for _, texts in blocks(batch.column("text").to_pylist(), BLOCK_BYTES):
+            for _, texts in blocks(batch.column("text").to_pylist(), limit):
                 block = Block(texts)
                 path = (best_path(model.value.word_scores(block), block.first_word, penalty) if languages
-                        else np.zeros(len(block.word_starts), np.uint8))
+                        else np.zeros(len(block.word_starts), np.int32))
                 for i, text in enumerate(texts):
                     own = path[block.first_word[i]:block.first_word[i + 1]]
                     if not languages or not any(map(str.isalpha, text.decode("utf-8", "replace"))):
@@ -174,7 +175,7 @@ def _label(model, penalty: float):
 
 def has_letter(text: Column) -> Column:
     """Whether a text has a letter, so that a language can be told at all; false for a null."""
-    return F.udf(lambda t: t is not None and any(map(str.isalpha, t)), "boolean")(text)
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
