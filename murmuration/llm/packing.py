@@ -5,8 +5,8 @@ piece lengths).  Pieces go longest first into the sequence that has room in ever
 and scores best, by the weighted norm of what would be left or by the weighted dot product
 of the piece's demand and the room.
 
-Every task tokenises and packs its own documents, so nothing is shuffled; a task leaves
-sequences partly filled only once in ``HELD_TOKENS`` tokens.
+Every task tokenises and packs its own documents, so nothing is shuffled.  Small partitions
+share a task, so that few sequences stay partly filled however the table is cut.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 HELD_TOKENS = 12_000_000
+TASK_BYTES = 16 << 20
 HELD_WORDS = 600_000
 HELD_TEXTS = 1_000
 SCHEMA = ("doc_id long, piece int, start long, length long, ids binary, sequence_id long, "
@@ -87,7 +88,7 @@ class ByteTokenizer:
 @dataclass(frozen=True)
 class Capacity:
     tokens: int = 1024
-    documents: int = 256
+    documents: int = 1024
     attention: int = 1024 * 1024
 
 
@@ -198,4 +199,5 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, id_col: str =
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(_pack(path, end_id, capacity, rule), SCHEMA)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return texts.coalesce(1 + size // TASK_BYTES).mapInArrow(_pack(path, end_id, capacity, rule), SCHEMA)
