@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.llm.scan import Block, blocks, carried_schema, carry, stretch_hashes
+from murmuration.operators.ranking import top_k_per_group
 
 SYMBOLS = b"#*$%&|<>"
 CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other")
 COMMON_WORDS = 50
 HELD_WORDS = 2_000_000
-#: A task leaves out words under this share of its own words.
-LEAST_SHARE = 0.0005
 
 MADE = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
         "n_repeat_words": "long", "base_failed": "boolean", "kept": "boolean", "char_distance": "double",
@@ -75,12 +74,9 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows():
         for lang, counter in words.items():
-            total = counter.total()
-            kept = [(w, n) for w, n in counter.items() if n >= LEAST_SHARE * total]
-            kept += [(None, total - sum(n for _, n in kept))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(kept)), pa.array(["word"] * len(kept)),
-                 pa.array([w for w, _ in kept], pa.binary()), pa.array([n for _, n in kept], pa.int64())],
+                [pa.array([lang] * (len(counter) + 1)), pa.array(["word"] * len(counter) + ["total"]),
+                 pa.array([*counter, b""], pa.binary()), pa.array([*counter.values(), counter.total()], pa.int64())],
                 ["lang", "kind", "item", "n"])
         words.clear()
 
@@ -105,28 +101,24 @@ def learn_references(labelled: DataFrame, lang_col: str = "lang", text_col: str
                      common_words: int = COMMON_WORDS) -> list[Reference]:
     """The references of all languages, from every row with a language and a text.
 
-    A language's common words are its most frequent ones.  Tasks count all words and report
-    those with a share of at least ``LEAST_SHARE``, so a share is too low by that much at most.
+    A language's common words are its most frequent ones; of equally frequent ones, the first.
     """
     texts = labelled.select(F.col(lang_col).cast("string").alias("lang"),
                             F.col(text_col).cast("binary").alias("text")).dropna()
     counts = (texts.mapInArrow(_gather, "lang string, kind string, item binary, n long")
               .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang", "kind").agg(
-        F.sum("n").alias("total"),
-        F.slice(F.sort_array(F.collect_list(F.when(F.col("item").isNotNull(), F.struct("n", "item"))), asc=False),
-                1, max(common_words, len(CLASSES))).alias("items")).collect()
-    found = {(r["lang"], r["kind"]): r for r in totals}
+    top = top_k_per_group(counts, ["lang", "kind"], [F.col("n").desc(), F.col("item").asc()],
+                          max(common_words, len(CLASSES)))
+    found: dict[tuple, dict[bytes, int]] = {}
+    for r in top.orderBy("rank").collect():  # at most ``common_words`` rows a language
+        found.setdefault((r["lang"], r["kind"]), {})[bytes(r["item"])] = r["n"]
     out = []
     for lang in sorted({lang for lang, _ in found}):
-        by_class = {bytes(i["item"]).decode(): i["n"] for i in found[lang, "class"]["items"]}
-        words = found[lang, "word"]
-        top = [i for i in words["items"][:common_words] if bytes(i["item"])]
-        shares = np.array([i["n"] for i in top]) / max(1, words["total"])
-        classes = np.array([by_class.get(c, 0) for c in CLASSES], float)
+        classes = np.array([found[lang, "class"].get(c.encode(), 0) for c in CLASSES], float)
+        words = {w: n for w, n in list(found.get((lang, "word"), {}).items())[:common_words] if w}
+        shares = np.array(list(words.values())) / max(1, found[lang, "total"][b""])
         if classes.sum():
-            out.append(Reference(lang, classes / classes.sum(), [bytes(i["item"]) for i in top],
-                                 np.append(shares, 1 - shares.sum())))
+            out.append(Reference(lang, classes / classes.sum(), list(words), np.append(shares, 1 - shares.sum())))
     return out
 
 

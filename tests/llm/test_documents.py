@@ -1,7 +1,9 @@
 """Near duplicates, language, quality, benchmark matches and packing on small documents."""
 
+import itertools
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -119,6 +121,15 @@ def test_packing_is_gapless_and_keeps_every_token(spark):
         assert sum(n for _, n in own) <= 64 and len(own) <= 3 and sum(n * n for _, n in own) <= 3000
 
 
+def test_few_sequences_however_the_table_is_cut(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    one, many = (packing.pack_documents(docs.repartition(n, "doc_id")).select("sequence_id").distinct().count()
+                 for n in (1, 64))
+    assert many <= 1.01 * one
+    empty = spark.range(1024).selectExpr("id as doc_id", "'' as text")
+    assert packing.pack_documents(empty).select("sequence_id").distinct().count() == 1
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_needs_few_sequences(rule):
     lengths = np.random.default_rng(1).integers(1, 1025, 3000)
@@ -142,6 +153,32 @@ def test_language_of_mixed_text(spark):
     assert {got[i].lang_pred for i in (2, 3, 4)} == {"und"} and got[5].lang_pred == "ru"
 
 
+def test_hundreds_of_languages(spark):
+    # made-up languages of three words each
+    rng = random.Random(8)
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(3)] for i in range(300)}
+    rows = [(i, " ".join(rng.choices(own, k=40)), lang) for i, (lang, own) in enumerate(words.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs, language.train(docs), keep=("lang",))
+    assert found.where("lang = lang_pred").count() == 300
+
+
+def test_path_is_the_best_of_all_paths():
+    rng = np.random.default_rng(3)
+    sizes, penalty = [0, 1, 5, 3, 6], 1.5
+    scores = rng.normal(size=(sum(sizes), 3)).astype(np.float32)
+    first = np.cumsum([0, *sizes])
+    path = language.best_path(scores, first, penalty)
+
+    def value(own, part):
+        return sum(own[i, lang] for i, lang in enumerate(part)) - penalty * sum(a != b for a, b in itertools.pairwise(part))
+
+    for a, b in itertools.pairwise(first):
+        if b > a:
+            best = max(value(scores[a:b], part) for part in itertools.product(range(3), repeat=b - a))
+            assert value(scores[a:b], path[a:b]) == pytest.approx(best, abs=1e-5)
+
+
 def test_language_on_held_out_documents(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     model = language.train(docs.where("doc_id % 4 != 1"))
@@ -159,6 +196,36 @@ def test_quality_separates_junk_from_prose(spark, tables):
     assert shares[1] > 0.98 and shares[0] < 0.7
 
 
+def test_references_do_not_depend_on_the_partitioning(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
+    one, many = (quality.learn_references(docs.repartition(n, "doc_id")) for n in (1, 64))
+    counts = {}
+    for _, text, lang in docs.collect():
+        counts.setdefault(lang, Counter()).update(w.strip(b".,;:!?'\"()-") for w in (text or "").encode().lower().split())
+    for a, b in zip(one, many, strict=True):
+        wanted = sorted(((-n, w) for w, n in counts[a.lang].items()))[:50]
+        assert a.words == b.words == [w for _, w in wanted if w]
+        assert np.array_equal(a.shares, b.shares) and np.array_equal(a.classes, b.classes)
+        assert a.shares[0] == pytest.approx(counts[a.lang][a.words[0]] / counts[a.lang].total())
+
+
+def test_quality_counts_equal_plain_ones(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
+    rows = dict(docs.select("doc_id", "text").collect()) | {r[0]: r[1] for r in documents() if r[0] in (5, 6, 7, 12, 13)}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    for r in quality.judge(docs, []).collect():
+        text = rows[r.doc_id] or ""
+        words = re.findall("[^\x20\x09-\x0d]+", text)
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        often = Counter(windows)
+        repeated = {i + j for i, w in enumerate(windows) if often[w] > 1 for j in range(8)}
+        lines = [x for x in text.split("\n") if re.search("[^\x20\x09-\x0d]", x)]
+        failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, r.kept) == (
+            len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+            len(repeated), failed, not failed)
+
+
 def test_distance_of_distributions():
     assert quality.divergence(np.array([[2, 2], [4, 0], [0, 4]]), np.array([0.5, 0.5])).round(3).tolist() == [0, 0.558, 0.558]
     assert quality.divergence(np.array([[5, 0]]), np.array([0.0, 1.0])).tolist() == [1]
