@@ -23,44 +23,54 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language.train(docs)
     if not model.languages:
         return docs.where(language.has_letter(F.col("text")))
-    found = language.identify(docs, model, keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify(docs.select("text", F.struct("*").alias("row")), model, keep=("row",))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that an earlier document holds, and count the characters anew."""
-    out = lines.drop_repeated_lines(docs)
-    return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Drop lines that an earlier document holds, and count the characters anew.
+
+    A missing text stays missing, and rows without an id keep all their lines.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    out = lines.drop_repeated_lines(docs.select("doc_id", "text", row))
+    made = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return out.select(*[made.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """Tell rows apart by id and text, since ids may be missing or shared."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Whole rows with keys from their id and text, since ids may be missing or shared.
+
+    Operators tell rows apart by ``key``; ``check`` parts different rows that share it.
+    """
+    return docs.select("doc_id", "text", F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"),
+                       F.xxhash64(F.lit("check"), "text", "doc_id").alias("check"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
     Rows without an id come after all others; repeated rows of the kept one go as well.
+    Documents without a text or a word are near copies of each other.
     """
-    rows = _with_row_key(docs)
-    groups = simhash.near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
-    firsts = (rows.select("_row", "doc_id").distinct().join(groups, "_row")
-              .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-              .select("first._row"))
-    return rows.join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    rows = _keyed(docs)
+    groups = simhash.near_duplicates(rows, id_col="key").select(F.col("doc_id").alias("key"), "component_id").distinct()
+    firsts = (rows.select("key", "doc_id").distinct().join(groups, "key")
+              .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+              .select("first.key"))
+    return rows.join(firsts, "key", "left_semi").dropDuplicates(["key", "check"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    rows = _with_row_key(docs)
-    leaks = (decontamination.benchmark_matches(rows, read_table(spark, tables_dir, "benchmark"), id_col="_row")
-             .select(F.col("doc_id").alias("_row")).distinct())
-    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item; one without a text holds none."""
+    rows = _keyed(docs)
+    leaks = (decontamination.benchmark_matches(rows, read_table(spark, tables_dir, "benchmark"), id_col="key")
+             .select(F.col("doc_id").alias("key")).distinct())
+    return rows.join(leaks, "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, placed in training sequences."""
+    """Token ids of every document, placed in training sequences; a missing text is the end token."""
     return packing.pack_documents(docs)
 
 
