@@ -9,14 +9,14 @@ strings by their UTF-8 bytes, which is code-point order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions.text import hashtags
 from murmuration.operators.ranking import global_positions, top_k, top_k_per_group
 from murmuration.operators.statuses import distinct_statuses
-from murmuration.operators.windows import (expand_to_windows, pane_start, sliding_sums,
-                                           window_end)
+from murmuration.operators.windows import pane_start, panes_per_window, reaching_sums, sliding_sums
+
 
 def rank_order() -> list:
     """Count descending, then tag ascending by code point."""
@@ -123,15 +123,59 @@ def author_reach(statuses: DataFrame, ts: str, size_seconds: int = 300,
                  slide_seconds: int = 30) -> DataFrame:
     """Per window and tag: occurrences ``n`` and distinct authors ``n_authors``.
 
-    Rows are first reduced to distinct ``(pane, tag, author)`` triples with occurrence
-    counts, so the window step sees at most one row per author, tag and pane; the
-    distinct count per window then runs on that reduced set.
+    An author counts in each pane for those windows only that their previous use of the tag
+    does not reach, so that adding up the panes of a window counts everyone once.
+    """
+    occ = statuses.select(pane_start(ts, slide_seconds).alias("pane_start"), "user_id", F.explode("tags").alias("tag"))
+    uses = occ.groupBy("pane_start", "tag", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    before = F.lag("pane_start").over(Window.partitionBy("tag", "user_id").orderBy("pane_start"))
+    pause = (F.unix_seconds("pane_start") - F.unix_seconds(before)) / slide_seconds
+    most = panes_per_window(size_seconds, slide_seconds)
+    reach = F.least(F.coalesce(pause, F.lit(most)), F.lit(most)).cast("int")
+    panes = (uses.withColumn("reach", reach).groupBy("pane_start", "tag", "reach")
+             .agg(F.sum("n").alias("n"), F.count("user_id").alias("n_authors")))
+    return reaching_sums(panes, ["tag"], "n", "n_authors", "reach", size_seconds, slide_seconds)
+
+
+def revised_trends(statuses: DataFrame, delay_seconds: float = 0, k: int = 10, size_seconds: int = 300,
+                   slide_seconds: int = 30) -> DataFrame:
+    """How a window's top ``k`` tags by ``created_at`` change between a first report, which is
+    made ``delay_seconds`` after the window's end, and the final one.
+
+    Takes statuses with ``tags``, ``created_at`` and ``first_received_at``, and returns
+    ``window_start, window_end, tag, first_rank, final_rank, first_n, final_n`` for tags whose
+    ranks differ; a rank is null where the report leaves the tag out.
+    """
+    pane, slide = pane_start("created_at", slide_seconds), slide_seconds * 1_000_000
+    # how many slides after its pane's start a status came in time for the report
+    late = (F.unix_micros("first_received_at") - round(delay_seconds * 1_000_000) - F.unix_micros(pane)) / slide
+    most = panes_per_window(size_seconds, slide_seconds)
+    reach = F.greatest(F.lit(0), F.least(F.lit(most), F.ceil(most - late))).cast("int")
+    panes = (statuses.select(pane.alias("pane_start"), reach.alias("reach"), F.explode("tags").alias("tag"))
+             .groupBy("pane_start", "tag", "reach").agg(F.count(F.lit(1)).alias("final_n"))
+             .withColumn("first_n", F.col("final_n")))
+    counts = reaching_sums(panes, ["tag"], "final_n", "first_n", "reach", size_seconds, slide_seconds)
+
+    def report(n: str, rank: str) -> DataFrame:
+        order = [F.col(n).desc(), F.col("tag").asc()]
+        return top_k_per_group(counts.where(F.col(n) > 0), ["window_start"], order, k, rank)
+
+    both = report("first_n", "first_rank").unionByName(report("final_n", "final_rank"), allowMissingColumns=True)
+    ranks = [F.max(rank).cast("int").alias(rank) for rank in ("first_rank", "final_rank")]
+    return (both.groupBy("window_start", "window_end", "tag", "first_n", "final_n").agg(*ranks)
+            .where(~F.col("first_rank").eqNullSafe(F.col("final_rank")))
+            .select("window_start", "window_end", "tag", "first_rank", "final_rank", "first_n", "final_n"))
+
+
+def early_users(statuses: DataFrame, trends: DataFrame) -> DataFrame:
+    """``user_id, n_trends, n_early, early_share``: how many trends each author used, and how many
+    of them before they began.
+
+    ``trends`` has a row per ``tag`` with the time ``began``; statuses have ``user_id``,
+    ``created_at`` and ``tags``.
     """
-    occ = statuses.select(ts, "user_id", F.explode("tags").alias("tag"))
-    per_pane = (occ.select(pane_start(ts, slide_seconds).alias("pane_start"), "tag", "user_id")
-                .groupBy("pane_start", "tag", "user_id").agg(F.count(F.lit(1)).alias("n")))
-    windows = (expand_to_windows(per_pane, size_seconds, slide_seconds)
-               .groupBy("window_start", "tag")
-               .agg(F.sum("n").alias("n"), F.countDistinct("user_id").alias("n_authors")))
-    return windows.select("window_start", window_end(size_seconds).alias("window_end"), "tag",
-                          "n", "n_authors")
+    firsts = (statuses.select("user_id", "created_at", F.explode("tags").alias("tag"))
+              .groupBy("user_id", "tag").agg(F.min("created_at").alias("first_use")))
+    return (firsts.join(trends, "tag").groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_trends"), F.count_if(F.col("first_use") < F.col("began")).alias("n_early"))
+            .withColumn("early_share", F.col("n_early") / F.col("n_trends")))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import VectorUDT
@@ -210,6 +211,19 @@ def search_regularisation(examples: DataFrame, reg_params=(0.001, 0.01, 0.1), fo
     return spark.createDataFrame([(*m, m == best) for m in means], "l2 double, mean_auc double, best boolean")
 
 
+def cross_scored(examples: DataFrame, folds: int = 3, seed: int = 11) -> DataFrame:
+    """Examples with the ``margin`` that a model trained on other examples gives them.
+
+    An example's fold is a hash of its vector, so equal vectors share it, and each fold is
+    judged by a model trained on the others.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), "indices", "values"), F.lit(folds))
+    examples = materialize(examples.withColumn("_fold", fold))
+    parts = [score(examples.where(F.col("_fold") == i), svm_train(examples.where(F.col("_fold") != i)))
+             for i in range(folds)]
+    return reduce(DataFrame.unionByName, parts).drop("_fold", "prediction")
+
+
 def margin_auc(scored: DataFrame) -> DataFrame:
     """``auc, n_pos, n_neg`` of raw margins: the share of pairs of a positive and a negative row
     in which the positive one has the larger margin, ties counting one half.  Null if a class is

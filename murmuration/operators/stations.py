@@ -110,6 +110,29 @@ def mark_outliers(readings: DataFrame, limit: float) -> DataFrame:
     return marked.select(*readings.columns, "usual", F.coalesce(far, F.lit(False)).alias("outlier"))
 
 
+def day_curves(readings: DataFrame) -> DataFrame:
+    """``station_id, hour, temperature, n_readings`` for every hour of the day.
+
+    An hour's temperature is the mean of its readings.  An hour without any lies on a straight
+    line between the nearest ones before and after it, round the clock.  Readings without a
+    finite temperature or an hour from 0 to 23 are left out, and so are stations without others.
+    """
+    usable = readings.where(F.col("time").between(0, 23) & (F.abs("temperature") < float("inf")))
+    hours = (usable.groupBy("station_id", F.col("time").alias("hour"))
+             .agg(F.avg("temperature").alias("mean"), F.count(F.lit(1)).alias("n")))
+    known = F.sort_array(F.collect_list(F.struct("hour", "mean", "n")))  # at most 24
+    days = (hours.groupBy("station_id").agg(known.alias("known"))
+            .select("station_id", "known", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
+    before = F.element_at(F.concat(F.slice("known", -1, 1), F.filter("known", lambda x: x["hour"] <= F.col("hour"))), -1)
+    after = F.element_at(F.concat(F.filter("known", lambda x: x["hour"] >= F.col("hour")), F.slice("known", 1, 1)), 1)
+    since = F.pmod(F.col("hour") - F.col("before.hour"), F.lit(24))
+    gap = since + F.pmod(F.col("after.hour") - F.col("hour"), F.lit(24))
+    rise = F.when(gap > 0, (F.col("after.mean") - F.col("before.mean")) * since / gap).otherwise(0.0)
+    return (days.select("station_id", "hour", before.alias("before"), after.alias("after"))
+            .select("station_id", "hour", (F.col("before.mean") + rise).alias("temperature"),
+                    F.when(gap == 0, F.col("before.n")).otherwise(0).alias("n_readings")))
+
+
 def reading_quality(stations: DataFrame) -> DataFrame:
     """Per station: list present, list length, elements missing time or temperature,
     and how many rows the station has in the table."""

@@ -60,3 +60,20 @@ def sliding_sums(rows: DataFrame, ts: str, keys: list[str], measures: dict[str,
                .agg(*[F.sum(n).alias(n) for n in names]))
     return windows.select("window_start", window_end(size_seconds).alias("window_end"),
                           *keys, *names)
+
+
+def reaching_sums(panes: DataFrame, keys: list[str], whole: str, part: str, reach: str,
+                  size_seconds: int = 300, slide_seconds: int = 30) -> DataFrame:
+    """Sums per window and ``keys`` of ``whole``, and of ``part``, which enters only some of
+    its pane's windows.
+
+    A pane's windows are numbered from the one that starts with it (0) to the one that ends
+    with it; ``part`` enters those numbered below ``reach``.
+    """
+    n = panes_per_window(size_seconds, slide_seconds)
+    number = F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_number")
+    start = F.timestamp_micros(F.unix_micros("pane_start") - F.col("_number") * F.lit(slide_seconds * 1_000_000))
+    entering = F.when(F.col("_number") < F.col(reach), F.col(part)).otherwise(0)
+    return (panes.select("*", number).groupBy(start.alias("window_start"), *keys)
+            .agg(F.sum(whole).alias(whole), F.sum(entering).alias(part))
+            .select("window_start", window_end(size_seconds).alias("window_end"), *keys, whole, part))

@@ -10,7 +10,7 @@ from murmuration.operators import sentiment as sm
 from murmuration.operators.ranking import top_k_per_group
 from murmuration.operators.text_stats import text_stats
 from murmuration.plans.sql_text import CHARS, TOKENS
-from murmuration.session import materialize, scratch_path
+from murmuration.session import list_dirs, materialize, scratch_path
 from murmuration.sources import lines
 from murmuration.sources.tables import read_table
 
@@ -177,6 +177,49 @@ def time_split_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc")
 
 
+def suspect_labels_job(spark: SparkSession, tables_dir: str, limit: float = 0.5,
+                       kept_path: str | None = None) -> DataFrame:
+    """Reviews whose label contradicts, by a margin of ``limit``, a classifier trained on other
+    reviews; all others are written to ``kept_path``."""
+    judged = materialize(sm.cross_scored(labelled_examples(spark, tables_dir), seed=SEED))
+    against = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
+    suspect = F.coalesce(against >= limit, F.lit(False))
+    judged.where(~suspect).drop("margin").write.mode("overwrite").parquet(kept_path or scratch_path(spark, "kept-reviews"))
+    return judged.where(suspect).select("line_id", "label", "margin")
+
+
+def refresh_model(examples: DataFrame, quarter, models: str) -> tuple:
+    """Train on the examples before ``quarter`` and compare with the model saved last, on the
+    quarter's own examples that equal none of them.
+
+    The new model is saved in the folder ``models`` if there was none, or if it does better.
+    Returns quarter, n_train, n_test, saved_auc, new_auc and whether it was saved.
+    """
+    spark, same = examples.sparkSession, ["label", "indices", "values"]
+    train = examples.where(F.col("quarter") < F.lit(quarter))
+    test = materialize(sm.subtract_rows(examples.where(F.col("quarter") == F.lit(quarter)), train, same))
+    new = sm.svm_train(train)
+    area = sm.hard_auc(sm.score(test, new)).first()
+    saved = list_dirs(spark, models)
+    saved_auc = sm.hard_auc(sm.score(test, spark.read.parquet(f"{models}/{saved[-1]}"))).first()["auc"] if saved else None
+    replaced = not saved or None not in (area["auc"], saved_auc) and area["auc"] > saved_auc
+    if replaced:
+        new.coalesce(1).write.parquet(f"{models}/{quarter}")
+    return quarter, train.count(), area["n_pos"] + area["n_neg"], saved_auc, area["auc"], replaced
+
+
+def model_refresh_job(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
+    """Retrain the classifier every quarter, and replace the saved one only by a better one."""
+    dates = read_table(spark, tables_dir, "review_dates").where("reviewed_on is not null")
+    quarter = F.date_trunc("quarter", "reviewed_on").cast("date").alias("quarter")
+    examples = materialize(labelled_examples(spark, tables_dir).join(dates.select("line_id", quarter), "line_id"))
+    quarters = sorted(r[0] for r in examples.select("quarter").distinct().collect())
+    models = models or scratch_path(spark, "sentiment-models")
+    runs = [refresh_model(examples, quarter, models) for quarter in quarters[1:]]
+    return spark.createDataFrame(runs, "quarter date, n_train long, n_test long, saved_auc double, new_auc double, "
+                                       "replaced boolean")
+
+
 def sentiment_word_weights(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
     """The twenty words that count most for a positive verdict, and for a negative one."""
     return sm.word_weights(valid_reviews(spark, tables_dir), weights or svm_train(spark, tables_dir))

@@ -103,6 +103,12 @@ def station_band_job(spark: SparkSession, tables_dir: str,
     return totals
 
 
+def station_day_curve_job(spark: SparkSession, tables_dir: str, limit: float = 15.0) -> DataFrame:
+    """A full day of hourly temperatures for each station, without its outlying readings."""
+    marked = stn.mark_outliers(_readings(spark, tables_dir), limit)
+    return stn.day_curves(marked.where("not outlier"))
+
+
 def station_outlier_job(spark: SparkSession, tables_dir: str, limit: float = 15.0,
                         kept_path: str | None = None) -> DataFrame:
     """Readings more than ``limit`` degrees from what their city usually measures at that

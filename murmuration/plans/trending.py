@@ -142,6 +142,19 @@ def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ht.tag_pairs(ht.status_tags(_feed(spark, tables_dir)))
 
 
+def trend_revisions_job(spark: SparkSession, tables_dir: str, delay_seconds: float = 0) -> DataFrame:
+    """How posts that arrive late change the top ten of each creation-time window."""
+    statuses = ht.status_tags(_feed(spark, tables_dir), "created_at", arrival=True)
+    return ht.revised_trends(statuses, delay_seconds, TOP_K, WINDOW_SECONDS, SLIDE_SECONDS)
+
+
+def trend_setters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors who use hashtags before they trend; a trend begins with the end of its first
+    window in the top ten."""
+    trends = trending_hashtags(spark, tables_dir).groupBy("tag").agg(F.min("window_end").alias("began"))
+    return ht.early_users(ht.status_tags(_feed(spark, tables_dir), "created_at", "user_id"), trends)
+
+
 # Windows of a status: ten starts, from its 30-second pane back by nine slides.
 _WINDOWS_OF = ("(SELECT s.*, time_bucket(INTERVAL 30 SECOND, s.{ts}) - k * INTERVAL 30 SECOND "
                "AS window_start FROM {src} s, range(10) r(k))")
@@ -207,3 +220,23 @@ AUTHOR_REACH_PER_WINDOW_SQL = (
     + _WINDOWS_OF.format(ts="created_at",
                          src=f"(SELECT created_at, user_id, unnest({TAGS}) AS tag FROM {STATUSES})")
     + " GROUP BY window_start, tag")
+
+TREND_REVISIONS_JOB_SQL = (
+    "WITH c AS (SELECT window_start, tag, count(*) AS final_n, "
+    "count(*) FILTER (first_received_at < window_start + INTERVAL 300 SECOND) AS first_n FROM "
+    + _WINDOWS_OF.format(ts="created_at",
+                         src=f"(SELECT created_at, first_received_at, unnest({TAGS}) AS tag FROM {STATUSES})")
+    + " GROUP BY window_start, tag), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY first_n DESC, tag) AS a, "
+    "row_number() OVER (PARTITION BY window_start ORDER BY final_n DESC, tag) AS b FROM c), "
+    "k AS (SELECT *, CASE WHEN a <= 10 AND first_n > 0 THEN a END AS first_rank, "
+    "CASE WHEN b <= 10 THEN b END AS final_rank FROM r) "
+    "SELECT window_start, window_start + INTERVAL 300 SECOND AS window_end, tag, CAST(first_rank AS INTEGER) AS first_rank, "
+    "CAST(final_rank AS INTEGER) AS final_rank, first_n, final_n FROM k WHERE first_rank IS DISTINCT FROM final_rank")
+
+TREND_SETTERS_SQL = (
+    f"WITH t AS (SELECT tag, min(window_end) AS began FROM ({TRENDING_HASHTAGS_SQL}) GROUP BY tag), "
+    f"u AS (SELECT user_id, created_at, unnest({TAGS}) AS tag FROM {STATUSES}) "
+    "SELECT user_id, count(DISTINCT tag) AS n_trends, count(DISTINCT tag) FILTER (created_at < began) AS n_early, "
+    "count(DISTINCT tag) FILTER (created_at < began) / count(DISTINCT tag) AS early_share "
+    "FROM u JOIN t USING (tag) GROUP BY user_id")
