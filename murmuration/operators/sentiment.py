@@ -28,6 +28,9 @@ from murmuration.operators.ranking import global_positions, top_k_per_group
 from murmuration.operators.sets import subtract_rows
 from murmuration.session import materialize, scratch_path
 
+#: Each step of training runs a task per so many examples.
+TRAINED_PER_TASK = 20_000
+
 
 def term_vectors(df: DataFrame, text: str = "text",
                  num_features: int = NUM_FEATURES) -> DataFrame:
@@ -102,7 +105,11 @@ def svm_train(train_examples: DataFrame, max_iter: int = 100, reg_param: float =
 
 
 def fit_weights(data: DataFrame, max_iter: int = 100, reg_param: float = 0.01) -> DataFrame:
-    """``feature, weight`` of a linear SVM on rows with a ``label`` and a ``features`` vector."""
+    """``feature, weight`` of a linear SVM on rows with a ``label`` and a ``features`` vector.
+
+    Training takes hundreds of short steps, so small inputs are brought into few tasks.
+    """
+    data = data.coalesce(1 + data.count() // TRAINED_PER_TASK)
     model = LinearSVC(maxIter=max_iter, regParam=reg_param, fitIntercept=False,
                       standardization=False, featuresCol="features",
                       labelCol="label").fit(data)
@@ -185,7 +192,7 @@ def word_weights(reviews: DataFrame, weights: DataFrame, k: int = 20) -> DataFra
 
 
 def search_regularisation(examples: DataFrame, reg_params=(0.001, 0.01, 0.1), folds: int = 3,
-                          seed: int = 11) -> DataFrame:
+                          seed: int = 11, max_iter: int = 100) -> DataFrame:
     """Cross-validate L2 weights: ``l2, mean_auc, best``.
 
     An example's fold is a hash of its label and vector, so equal examples share it.  The
@@ -198,7 +205,7 @@ def search_regularisation(examples: DataFrame, reg_params=(0.001, 0.01, 0.1), fo
 
     def area(run: tuple[float, int]) -> float | None:
         l2, i = run
-        weights = fit_weights(vectors.where(F.col("fold") != i), reg_param=l2)
+        weights = fit_weights(vectors.where(F.col("fold") != i), max_iter, l2)
         return hard_auc(score(examples.where(F.col("fold") == i), weights)).first()["auc"]
 
     with ThreadPoolExecutor(folds) as pool:  # a fit is many short jobs, which leave room for others
@@ -211,7 +218,7 @@ def search_regularisation(examples: DataFrame, reg_params=(0.001, 0.01, 0.1), fo
     return spark.createDataFrame([(*m, m == best) for m in means], "l2 double, mean_auc double, best boolean")
 
 
-def cross_scored(examples: DataFrame, folds: int = 3, seed: int = 11) -> DataFrame:
+def cross_scored(examples: DataFrame, folds: int = 3, seed: int = 11, max_iter: int = 100) -> DataFrame:
     """Examples with the ``margin`` that a model trained on other examples gives them.
 
     An example's fold is a hash of its vector, so equal vectors share it, and each fold is
@@ -219,7 +226,7 @@ def cross_scored(examples: DataFrame, folds: int = 3, seed: int = 11) -> DataFra
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), "indices", "values"), F.lit(folds))
     examples = materialize(examples.withColumn("_fold", fold))
-    parts = [score(examples.where(F.col("_fold") == i), svm_train(examples.where(F.col("_fold") != i)))
+    parts = [score(examples.where(F.col("_fold") == i), svm_train(examples.where(F.col("_fold") != i), max_iter))
              for i in range(folds)]
     return reduce(DataFrame.unionByName, parts).drop("_fold", "prediction")
 

@@ -178,17 +178,17 @@ def time_split_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suspect_labels_job(spark: SparkSession, tables_dir: str, limit: float = 0.5,
-                       kept_path: str | None = None) -> DataFrame:
+                       kept_path: str | None = None, max_iter: int = 100) -> DataFrame:
     """Reviews whose label contradicts, by a margin of ``limit``, a classifier trained on other
     reviews; all others are written to ``kept_path``."""
-    judged = materialize(sm.cross_scored(labelled_examples(spark, tables_dir), seed=SEED))
+    judged = materialize(sm.cross_scored(labelled_examples(spark, tables_dir), seed=SEED, max_iter=max_iter))
     against = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
     suspect = F.coalesce(against >= limit, F.lit(False))
     judged.where(~suspect).drop("margin").write.mode("overwrite").parquet(kept_path or scratch_path(spark, "kept-reviews"))
     return judged.where(suspect).select("line_id", "label", "margin")
 
 
-def refresh_model(examples: DataFrame, quarter, models: str) -> tuple:
+def refresh_model(examples: DataFrame, quarter, models: str, max_iter: int = 100) -> tuple:
     """Train on the examples before ``quarter`` and compare with the model saved last, on the
     quarter's own examples that equal none of them.
 
@@ -198,7 +198,7 @@ def refresh_model(examples: DataFrame, quarter, models: str) -> tuple:
     spark, same = examples.sparkSession, ["label", "indices", "values"]
     train = examples.where(F.col("quarter") < F.lit(quarter))
     test = materialize(sm.subtract_rows(examples.where(F.col("quarter") == F.lit(quarter)), train, same))
-    new = sm.svm_train(train)
+    new = sm.svm_train(train, max_iter)
     area = sm.hard_auc(sm.score(test, new)).first()
     saved = list_dirs(spark, models)
     saved_auc = sm.hard_auc(sm.score(test, spark.read.parquet(f"{models}/{saved[-1]}"))).first()["auc"] if saved else None
@@ -208,14 +208,15 @@ def refresh_model(examples: DataFrame, quarter, models: str) -> tuple:
     return quarter, train.count(), area["n_pos"] + area["n_neg"], saved_auc, area["auc"], replaced
 
 
-def model_refresh_job(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
+def model_refresh_job(spark: SparkSession, tables_dir: str, models: str | None = None,
+                      max_iter: int = 100) -> DataFrame:
     """Retrain the classifier every quarter, and replace the saved one only by a better one."""
     dates = read_table(spark, tables_dir, "review_dates").where("reviewed_on is not null")
     quarter = F.date_trunc("quarter", "reviewed_on").cast("date").alias("quarter")
     examples = materialize(labelled_examples(spark, tables_dir).join(dates.select("line_id", quarter), "line_id"))
     quarters = sorted(r[0] for r in examples.select("quarter").distinct().collect())
     models = models or scratch_path(spark, "sentiment-models")
-    runs = [refresh_model(examples, quarter, models) for quarter in quarters[1:]]
+    runs = [refresh_model(examples, quarter, models, max_iter) for quarter in quarters[1:]]
     return spark.createDataFrame(runs, "quarter date, n_train long, n_test long, saved_auc double, new_auc double, "
                                        "replaced boolean")
 
@@ -225,13 +226,14 @@ def sentiment_word_weights(spark: SparkSession, tables_dir: str, weights: DataFr
     return sm.word_weights(valid_reviews(spark, tables_dir), weights or svm_train(spark, tables_dir))
 
 
-def svm_regularisation_search(spark: SparkSession, tables_dir: str, reg_params=(0.001, 0.01, 0.1)) -> DataFrame:
+def svm_regularisation_search(spark: SparkSession, tables_dir: str, reg_params=(0.001, 0.01, 0.1),
+                              max_iter: int = 100) -> DataFrame:
     """Mean area under ROC of each L2 weight in three-fold cross-validation."""
-    return sm.search_regularisation(labelled_examples(spark, tables_dir), reg_params, seed=SEED)
+    return sm.search_regularisation(labelled_examples(spark, tables_dir), reg_params, seed=SEED, max_iter=max_iter)
 
 
 def site_transfer_job(spark: SparkSession, files: str, trained_on: str = "film",
-                      out_path: str | None = None) -> DataFrame:
+                      out_path: str | None = None, max_iter: int = 100) -> DataFrame:
     """Train on one site's reviews, save the model, and measure the saved model on the other
     sites: ``source, n_valid, n_positive, auc``.
 
@@ -242,7 +244,7 @@ def site_transfer_job(spark: SparkSession, files: str, trained_on: str = "film",
     parsed = lines.parse_review_lines(lines.read_lines(spark, files), "value")
     parsed.malformed.write.mode("overwrite").parquet(f"{path}/quarantine")
     examples = sm.labelled_examples(lines.valid_reviews(parsed.rows), key="source")
-    trained = sm.svm_train(examples.where(F.col("source") == trained_on), work_path=f"{path}/train-vectors")
+    trained = sm.svm_train(examples.where(F.col("source") == trained_on), max_iter, work_path=f"{path}/train-vectors")
     trained.coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
     model = spark.read.parquet(f"{path}/model")
     areas = sm.hard_auc(sm.score(examples.where(F.col("source") != trained_on), model), "source")

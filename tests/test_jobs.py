@@ -17,6 +17,9 @@ from murmuration.streaming.feed_stream import FEED_SCHEMA
 REVIEWS = [(i, "film" if i % 2 else "shop", f"{word} place number {i % 7}\t{label}")
            for i in range(120) for word, label in [("great", 1) if i % 3 else ("awful", 0)]]
 
+# few steps of training do for so few words
+STEPS = 5
+
 
 @pytest.fixture(scope="module")
 def review_tables(spark, tmp_path_factory):
@@ -57,7 +60,7 @@ def test_feed_posts_are_scored_once(spark, tmp_path, review_tables):
 def test_model_of_one_site_is_measured_on_the_others(spark, tmp_path):
     spark.createDataFrame(REVIEWS, "line_id long, source string, line string").select("source", "line") \
         .write.partitionBy("source").text(f"{tmp_path}/files")
-    got = reviews.site_transfer_job(spark, f"{tmp_path}/files").collect()
+    got = reviews.site_transfer_job(spark, f"{tmp_path}/files", max_iter=STEPS).collect()
     assert [tuple(r) for r in got] == [("shop", 60, 40, 1.0)]
 
 
@@ -71,7 +74,7 @@ def test_sentiment_of_areas(spark, tmp_path, weights):
 
 
 def test_regularisation_search_takes_the_greatest_of_equal_weights(spark, review_tables):
-    got = reviews.svm_regularisation_search(spark, review_tables, (0.001, 0.01)).orderBy("l2").collect()
+    got = reviews.svm_regularisation_search(spark, review_tables, (0.001, 0.01), STEPS).orderBy("l2").collect()
     assert [tuple(r) for r in got] == [(0.001, 1.0, False), (0.01, 1.0, True)]
 
 
@@ -80,21 +83,21 @@ def test_flipped_labels_are_suspect(spark, tmp_path):
     rows = [(i, site, line[:-1] + str(1 - int(line[-1])) if i in flipped else line) for i, site, line in REVIEWS]
     spark.createDataFrame(rows, "line_id long, source string, line string").write.parquet(f"{tmp_path}/review_lines.parquet")
     kept = scratch_path(spark, "t-kept")
-    suspects = {r["line_id"] for r in reviews.suspect_labels_job(spark, str(tmp_path), kept_path=kept).collect()}
+    suspects = {r["line_id"] for r in reviews.suspect_labels_job(spark, str(tmp_path), kept_path=kept, max_iter=STEPS).collect()}
     assert suspects == flipped
     assert {r["line_id"] for r in spark.read.parquet(kept).collect()} == set(range(120)) - flipped
 
 
 def test_equal_vectors_share_a_fold(spark, review_tables):
     examples = sm.labelled_examples(reviews.valid_reviews(spark, review_tables))
-    scored = sm.cross_scored(examples)
+    scored = sm.cross_scored(examples, max_iter=STEPS)
     assert scored.count() == 120
     assert scored.groupBy("indices", "values").agg(F.countDistinct("margin").alias("n")).where("n > 1").count() == 0
 
 
 def test_model_is_replaced_by_a_better_one_only(spark, review_tables):
     models = scratch_path(spark, "t-models")
-    runs = reviews.model_refresh_job(spark, review_tables, models).orderBy("quarter").collect()
+    runs = reviews.model_refresh_job(spark, review_tables, models, STEPS).orderBy("quarter").collect()
     assert [(str(r["quarter"]), r["replaced"]) for r in runs] == [("2025-04-01", True), ("2025-07-01", False), ("2025-10-01", False)]
     assert runs[0]["saved_auc"] is None and [r["n_train"] for r in runs] == sorted(r["n_train"] for r in runs)
     assert spark.read.parquet(f"{models}/2025-04-01").count() == 10_000
