@@ -27,8 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmuration.llm.scan import blocks, byte_values, mix, stretch_hashes
-from murmuration.session import materialize
+from murmuration.llm.scan import binaries, blocks, byte_values, dealt, joined, mix, stretch_hashes
 
 BLOCK_TEXT = 16 << 20
 PART_TEXT = 8 << 20
@@ -102,17 +101,6 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block += 1
 
 
-def _binaries(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The stretches of ``values`` between neighbouring ``cuts``, as a binary each."""
-    data = np.ascontiguousarray(values)
-    offsets = (cuts * data.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def _joined(column, dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
-
-
 def _longer(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The key of each phrase that begins with one phrase and ends with the next."""
     return mix(keys * np.uint64(0x9E3779B97F4A7C15) + following)
@@ -149,9 +137,9 @@ def _match(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def _sorted_frequent(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = table.filter(pc.equal(table["size"], size)) if len(table) else table
-    keys = _joined(rows["keys"], np.uint64)
+    keys = joined(rows["keys"], np.uint64)
     order = np.argsort(keys)
-    return keys[order], _joined(rows["counts"], np.int64)[order], _joined(rows["first"], bool)[order]
+    return keys[order], joined(rows["counts"], np.int64)[order], joined(rows["first"], bool)[order]
 
 
 def _counted(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
@@ -159,8 +147,8 @@ def _counted(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa
     part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(part, prepend=-1))
     cuts = np.append(first, len(keys))
-    return pa.table([pa.array(part[first]), pa.array(np.full(len(first), block)), _binaries(keys, cuts),
-                     _binaries(counts.astype(np.int32), cuts)], ["part", "block", "keys", "counts"])
+    return pa.table([pa.array(part[first]), pa.array(np.full(len(first), block)), binaries(keys, cuts),
+                     binaries(counts.astype(np.int32), cuts)], ["part", "block", "keys", "counts"])
 
 
 def _count_words(parts: int):
@@ -194,7 +182,7 @@ def _extend(size: int, parts: int):
 def _frequent(size: int, min_count: int):
     """Add up the counts of a part's phrases, and tell each block which of its own are frequent."""
     def run(table: pa.Table) -> pa.Table:
-        keys, counts = _joined(table["keys"], np.uint64), _joined(table["counts"], np.int32)
+        keys, counts = joined(table["keys"], np.uint64), joined(table["counts"], np.int32)
         held = np.array([len(k) // 8 for k in table["keys"].to_pylist()])
         block = np.repeat(np.array(table["block"]), held)
         order = np.lexsort((block, keys))
@@ -208,7 +196,7 @@ def _frequent(size: int, min_count: int):
         begins = np.flatnonzero(np.append(True, np.diff(block[kept]) != 0)[:len(kept)])
         cuts = np.append(begins, len(kept))
         return pa.table([pa.array(block[kept][begins]), pa.array(np.full(len(begins), size, np.int32)),
-                         _binaries(keys[kept], cuts), _binaries(totals[kept], cuts), _binaries(first[kept], cuts)],
+                         binaries(keys[kept], cuts), binaries(totals[kept], cuts), binaries(first[kept], cuts)],
                         ["block", "size", "keys", "counts", "first"])
 
     return run
@@ -248,20 +236,6 @@ def _phrases(max_size: int):
     return run
 
 
-def _dealt(df: DataFrame, parts: int, by: str) -> DataFrame:
-    """Save ``df`` dealt by a column, so that joining it by that column need not move it again.
-
-    Only a plan that is fixed beforehand tells how its rows are dealt.
-    """
-    conf = df.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.enabled")
-    conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return materialize(df.repartition(parts, by))
-    finally:
-        conf.set("spark.sql.adaptive.enabled", adaptive)
-
-
 def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, text_col: str = "text",
                  lang_col: str = "lang") -> DataFrame:
     """``lang, phrase, a, l, r, n, score`` for phrases of 2 to ``max_words`` words that a language's
@@ -280,7 +254,7 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, text
     parts = 1 + size // PART_TEXT
     texts = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"),
                         F.col(f"`{text_col}`").cast("binary").alias("text"))
-    relation = _dealt(texts.mapInArrow(_occurrences, RELATION), parts, "block")
+    relation = dealt(texts.mapInArrow(_occurrences, RELATION), parts, "block")
     counted = relation.mapInArrow(_count_words(parts), COUNTED)
     levels = []
     for n in range(1, max_words + 1):
@@ -288,7 +262,7 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, text
             counted = (relation.groupBy("block").cogroup(levels[-1].groupBy("block"))
                        .applyInArrow(_extend(n, parts), COUNTED))
         frequent = counted.repartition(parts, "part").groupBy("part").applyInArrow(_frequent(n, min_count), FREQUENT)
-        levels.append(_dealt(frequent, parts, "block"))
+        levels.append(dealt(frequent, parts, "block"))
     phrases = (relation.groupBy("block").cogroup(reduce(DataFrame.union, levels).groupBy("block"))
                .applyInArrow(_phrases(max_words), PHRASES))
     words = relation.groupBy("lang").agg(F.sum("n_words").alias("n"))

@@ -1,13 +1,12 @@
 """Removing lines that stand in several documents.
 
-Two Bloom filters tell lines seen in one document from lines seen in more.  Tasks send the
-few bit positions that their lines set, and the filters are merged piece by piece.  Only
-lines that the second filter suspects are shuffled, as 128-bit digests, to confirm the
-repeat and to find the first document that holds the line.
-
-The filters' size is fixed, so they can be broadcast at any input size.  In an input with
-many more distinct lines than ``filter_bits`` / 8 the second filter suspects more lines and
-more digests are shuffled; the result stays the same.
+The corpus is read into blocks of line digests.  Two Bloom filters tell lines seen once from
+lines seen more often.  They are cut into parts, as many as the corpus needs: a block sends
+each part the bits of its own lines and hears which of them are suspected repeats.  Only those
+are shuffled, to confirm the repeat and to find the first document that holds the line.
+
+A block sends each line once, however many of its documents hold it, and tells them itself
+what to drop.  So a line that stands everywhere costs a row per block.
 """
 
 from __future__ import annotations
@@ -15,17 +14,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmuration.llm.scan import WHITESPACE, carried_schema, carry, mix
+from murmuration.llm.scan import WHITESPACE, binaries, carried_schema, carry, dealt, joined, mix
+
+#: Bits of each filter in a part, and the bytes of text that share a part.
+FILTER_BITS = 1 << 23
+PART_TEXT = 32 << 20
+HELD_LINES = 200_000
+DIGEST_BYTES = 16
 
-FILTER_BITS = 1 << 27
-PIECES = 64
-HELD_LINES = 1_000_000
+BLOCKS = "block long, keys binary, firsts binary, lasts binary, docs binary, lines binary"
+SENT = "part long, block long, bits binary, several binary"
+SUSPECTED = "block long, part long, suspected binary"
+HELD = "part long, block long, keys binary, lines binary, firsts binary, lasts binary"
+FIRSTS = "block long, lines binary, firsts binary"
 
 
 def line_key(line: bytes) -> bytes:
@@ -38,103 +45,148 @@ def _long_keys(text: bytes | None, min_chars: int) -> set[bytes]:
     return {k for k in keys if len(k) >= min_chars and len(k.decode("utf-8", "replace")) >= min_chars}
 
 
-def _bits(digests: np.ndarray, filter_bits: int) -> np.ndarray:
-    """The two filter positions of every digest."""
-    return np.stack([mix(digests, i) % np.uint64(filter_bits) for i in (1, 2)]).astype(np.uint32)
+def _table(schema: str, *columns) -> pa.Table:
+    """A table of binaries and 64-bit integers; without columns, an empty one."""
+    fields = [field.split() for field in schema.split(", ")]
+    kinds = [pa.binary() if kind == "binary" else pa.int64() for _, kind in fields]
+    return pa.table([pa.array(c, kind) for c, kind in zip(columns or [[]] * len(kinds), kinds)], [n for n, _ in fields])
+
+
+def _pairs(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, 2)
 
 
-def _set_bits(min_chars: int, filter_bits: int):
-    """Per task: the positions set by one document, and by more than one."""
-    width = filter_bits // PIECES
+def _new(keys: np.ndarray) -> np.ndarray:
+    """Which of the ordered keys differ from the one before."""
+    return np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[:len(keys)]
 
-    def rows(held: list[int]) -> pa.RecordBatch:
-        found, counts = np.unique(_bits(np.array(held, np.uint64), filter_bits), return_counts=True)
-        cuts = np.searchsorted(found, np.arange(PIECES + 1) * width)
-        parts = [(found[a:b] % width, counts[a:b] > 1) for a, b in zip(cuts[:-1], cuts[1:])]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(range(PIECES), pa.int32()),
-             pa.array([p[~twice].tobytes() for p, twice in parts], pa.binary()),
-             pa.array([p[twice].tobytes() for p, twice in parts], pa.binary())],
-            ["piece", "once", "twice"])
+
+def _blocks(min_chars: int):
+    """Blocks of distinct lines in order, with their first and last document, and of all holders."""
+    def block_of(number: int, docs: list[int], digests: list[bytes]) -> pa.RecordBatch:
+        keys, docs = _pairs(np.frombuffer(b"".join(digests), np.uint64)), np.array(docs, np.int64)
+        order = np.lexsort((docs, keys[:, 1], keys[:, 0]))
+        keys, docs = keys[order], docs[order]
+        new = _new(keys)
+        begins = np.flatnonzero(new)
+        lasts = docs[np.append(begins[1:], len(docs)) - 1]
+        lines = (np.cumsum(new) - 1).astype(np.int32)
+        return _table(BLOCKS, [number], *[[x.tobytes()] for x in (keys[begins], docs[begins], lasts, docs, lines)]).to_batches()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[int] = []
+        number, docs, digests = TaskContext.get().partitionId() << 32, [], []
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                held.extend(map(xxhash.xxh3_64_intdigest, _long_keys(text, min_chars)))
-                if len(held) >= HELD_LINES:
-                    yield rows(held)
-                    held = []
-        if held:
-            yield rows(held)
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                digests.extend(map(xxhash.xxh3_128_digest, _long_keys(text, min_chars)))
+                docs.extend([doc] * (len(digests) - len(docs)))
+                if len(digests) >= HELD_LINES:
+                    yield block_of(number, docs, digests)
+                    number, docs, digests = number + 1, [], []
+        if digests:
+            yield block_of(number, docs, digests)
 
     return run
 
 
-def _merge_piece(filter_bits: int):
-    def run(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once = np.zeros(filter_bits // PIECES, bool)
-        twice = np.zeros_like(once)
-        for part in parts:
-            for one, two in zip(part["once"], part["twice"]):
-                one, two = np.frombuffer(one, np.uint32), np.frombuffer(two, np.uint32)
-                twice[one[once[one]]] = True
-                twice[two] = True
-                once[one] = True
-                once[two] = True
-        yield pd.DataFrame({"piece": [key[0]], "twice": [np.packbits(twice).tobytes()]})
-
-    return run
+def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that ordered keys belong to, and the cuts between them."""
+    part = ((keys[:, 0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    begins = np.flatnonzero(np.diff(part, prepend=-1))
+    return part[begins], np.append(begins, len(part))
 
 
-def _suspects(min_chars: int, filter_bits: int, seen_twice):
-    """Digests of the lines whose bits are all set in the second filter."""
+def _send_bits(parts: int, filter_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(seen_twice.value, np.uint8)
         for batch in batches:
-            found_ids, found_keys = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found_keys.extend(_long_keys(text, min_chars))
-                found_ids.extend([doc] * (len(found_keys) - len(found_ids)))
-            at = _bits(np.fromiter(map(xxhash.xxh3_64_intdigest, found_keys), np.uint64, len(found_keys)),
-                       filter_bits)
-            repeated = ((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)
-            kept = np.flatnonzero(repeated)
-            digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(found_keys[i]) for i in kept), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(found_ids, np.int64)[kept]), pa.array(digests[0::2]),
-                 pa.array(digests[1::2])], ["doc", "high", "low"])
+            for row in batch.to_pylist():
+                keys = _pairs(np.frombuffer(row["keys"], np.uint64))
+                bits = np.stack([mix(keys[:, 1], i) % np.uint64(filter_bits) for i in (1, 2)], axis=1).astype(np.uint32)
+                part, cuts = _by_part(keys, parts)
+                yield from _table(SENT, part, np.full(len(part), row["block"]), binaries(bits.view(np.uint64).ravel(), cuts),
+                                  binaries(np.frombuffer(row["firsts"], np.int64) < np.frombuffer(row["lasts"], np.int64),
+                                           cuts)).to_batches()
 
     return run
 
 
-def _drop(min_chars: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, lines, dropped = [], [], []
-            for text, drop in zip(batch.column("text").to_pylist(), batch.column("drop").to_pylist()):
-                parts = (text or b"").split(b"\n")
-                kept = parts
-                if drop:
-                    gone = {(d["high"], d["low"]) for d in drop}
-                    kept = [x for x in parts if _digest(line_key(x)) not in gone]
-                texts.append(None if text is None else b"\n".join(kept))
-                lines.append(len(parts))
-                dropped.append(len(parts) - len(kept))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("rest"), pa.array(texts, pa.binary()), pa.array(lines, pa.int64()),
-                 pa.array(dropped, pa.int64())], ["rest", "text", "n_lines", "n_dropped"])
+def _suspect(filter_bits: int):
+    """Fill a part's two filters, and tell each block which of its lines have all bits in the second."""
+    def run(sent: pa.Table) -> pa.Table:
+        once, twice = np.zeros(filter_bits, bool), np.zeros(filter_bits, bool)
+        bits = [np.frombuffer(b, np.uint32) for b in sent["bits"].to_pylist()]
+        for own, several in zip(bits, sent["several"].to_pylist()):
+            twice[own[once[own]]] = True
+            twice[_pairs(own)[np.frombuffer(several, bool)]] = True
+            once[own] = True
+        return _table(SUSPECTED, sent["block"].to_numpy(), sent["part"].to_numpy(),
+                      [twice[_pairs(own)].all(axis=1).tobytes() for own in bits])
+
+    return run
+
+
+def _send_suspects(parts: int):
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(block):
+            return _table(HELD)
+        at = np.flatnonzero(joined(answers.sort_by("part")["suspected"], bool))
+        keys = _pairs(joined(block["keys"], np.uint64))[at]
+        part, cuts = _by_part(keys, parts)
+        return _table(HELD, part, np.full(len(part), block["block"][0].as_py()), binaries(keys.ravel(), 2 * cuts),
+                      binaries(at, cuts), *[binaries(joined(block[name], np.int64)[at], cuts) for name in ("firsts", "lasts")])
 
     return run
 
 
-def _digest(key: bytes) -> tuple[int, int]:
-    d = xxhash.xxh3_128_digest(key)
-    return int.from_bytes(d[:8], "little", signed=True), int.from_bytes(d[8:], "little", signed=True)
+def _first_documents(held: pa.Table) -> pa.Table:
+    """The first document of every line, for blocks in which a later one holds it."""
+    keys = _pairs(joined(held["keys"], np.uint64))
+    lines, firsts, lasts = (joined(held[name], np.int64) for name in ("lines", "firsts", "lasts"))
+    block = np.repeat(held["block"].to_numpy(), [len(x) // 8 for x in held["lines"].to_pylist()])
+    order = np.lexsort((keys[:, 1], keys[:, 0]))
+    begins = np.flatnonzero(_new(keys[order]))
+    first = np.empty(len(keys), np.int64)
+    first[order] = np.repeat(np.minimum.reduceat(firsts[order], begins), np.diff(np.append(begins, len(keys))))
+    later = np.flatnonzero(lasts > first)
+    later = later[np.argsort(block[later], kind="stable")]
+    begins = np.flatnonzero(np.diff(block[later], prepend=-1))
+    cuts = np.append(begins, len(later))
+    return _table(FIRSTS, block[later][begins], binaries(lines[later], cuts), binaries(first[later], cuts))
+
+
+def _tell_documents(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """The digests of the lines that each document has to drop."""
+    if not len(block) or not len(answers):
+        return _table("doc long, gone binary")
+    keys, docs = _pairs(joined(block["keys"], np.uint64)), joined(block["docs"], np.int64)
+    first = np.full(len(keys), np.iinfo(np.int64).max)
+    first[joined(answers["lines"], np.int64)] = joined(answers["firsts"], np.int64)
+    lines = joined(block["lines"], np.int32)
+    gone = np.flatnonzero(docs > first[lines])
+    gone = gone[np.argsort(docs[gone], kind="stable")]
+    begins = np.flatnonzero(np.append(True, np.diff(docs[gone]) != 0)[:len(gone)])
+    cuts = np.append(begins, len(gone))
+    return _table("doc long, gone binary", docs[gone][begins], binaries(keys[lines[gone]].ravel(), 2 * cuts))
+
+
+def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, lines, dropped = [], [], []
+        for text, found in zip(batch.column("text").to_pylist(), batch.column("gone").to_pylist()):
+            parts = (text or b"").split(b"\n")
+            kept = parts
+            if found:
+                gone = {x[i:i + DIGEST_BYTES] for x in found for i in range(0, len(x), DIGEST_BYTES)}
+                kept = [x for x in parts if xxhash.xxh3_128_digest(line_key(x)) not in gone]
+            texts.append(None if text is None else b"\n".join(kept))
+            lines.append(len(parts))
+            dropped.append(len(parts) - len(kept))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("rest"), pa.array(texts, pa.binary()), pa.array(lines, pa.int64()),
+             pa.array(dropped, pa.int64())], ["rest", "text", "n_lines", "n_dropped"])
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = 10, filter_bits: int = FILTER_BITS) -> DataFrame:
+                        min_chars: int = 10, filter_bits: int = FILTER_BITS, part_text: int = PART_TEXT) -> DataFrame:
     """Drop each line that a document with a smaller id holds too.
 
     Lines are compared without white space at their ends and without regard to the case of
@@ -145,28 +197,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns all columns of ``docs`` with the text replaced, plus n_lines (before) and
     n_dropped; columns already called that are replaced.
     """
-    spark = docs.sparkSession
     known = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text"))
-
-    pieces = (known.select("text").mapInArrow(_set_bits(min_chars, filter_bits),
-                                              "piece int, once binary, twice binary")
-              .groupBy("piece").applyInPandas(_merge_piece(filter_bits), "piece int, twice binary"))
-    # at most filter_bits / 8 bytes in all, whatever the input
-    merged = {r["piece"]: r["twice"] for r in pieces.collect()}
-    empty = bytes(filter_bits // PIECES // 8)
-    seen_twice = spark.sparkContext.broadcast(b"".join(merged.get(i, empty) for i in range(PIECES)))
-
-    suspects = known.mapInArrow(_suspects(min_chars, filter_bits, seen_twice),
-                                "doc long, high long, low long")
-    firsts = (suspects.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where("first < last"))
-    drops = (suspects.join(firsts, ["high", "low"]).where("doc > first")
-             .groupBy("doc").agg(F.collect_set(F.struct("high", "low")).alias("drop")))
+    parts = 1 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_text
+    held = dealt(known.mapInArrow(_blocks(min_chars), BLOCKS), parts, "block")
+    suspected = held.mapInArrow(_send_bits(parts, filter_bits), SENT).groupBy("part").applyInArrow(_suspect(filter_bits), SUSPECTED)
+    firsts = (held.groupBy("block").cogroup(suspected.groupBy("block")).applyInArrow(_send_suspects(parts), HELD)
+              .groupBy("part").applyInArrow(_first_documents, FIRSTS))
+    drops = (held.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_tell_documents, "doc long, gone binary")
+             .groupBy("doc").agg(F.collect_list("gone").alias("gone")))
 
     made = {text_col, "n_lines", "n_dropped"}
     source = carry(docs, text_col, [c for c in docs.columns if c not in made])
-    joined = source.join(drops, source[f"rest.{id_col}"] == drops["doc"], "left").select("rest", "text", "drop")
-    out = joined.mapInArrow(_drop(min_chars), carried_schema(source, "text binary, n_lines long, n_dropped long"))
+    told = source.join(drops, source[f"rest.{id_col}"] == drops["doc"], "left").select("rest", "text", "gone")
+    out = told.mapInArrow(_drop, carried_schema(source, "text binary, n_lines long, n_dropped long"))
     return out.select(*[F.col("text").cast("string").alias(c) if c == text_col else F.col(f"rest.`{c}`")
                         for c in docs.columns if c not in made - {text_col}], "n_lines", "n_dropped")

@@ -12,10 +12,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from murmuration.session import materialize
+
 WHITESPACE = b" \t\n\r\x0b\x0c"
 BLOCK_BYTES = 1 << 20
 
@@ -101,3 +104,29 @@ def carry(docs: DataFrame, text_col: str, columns: list[str]) -> DataFrame:
 def carried_schema(carried: DataFrame, made: str) -> StructType:
     """The schema of the carried struct followed by the fields that ``made`` lists."""
     return StructType([carried.schema["rest"], *StructType.fromDDL(made).fields])
+
+
+def binaries(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The stretches of ``values`` between neighbouring ``cuts``, as a binary each."""
+    data = np.ascontiguousarray(values)
+    offsets = (cuts * data.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def joined(column, dtype) -> np.ndarray:
+    """The values of a column of binaries, one after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def dealt(df: DataFrame, parts: int, by: str) -> DataFrame:
+    """Save ``df`` dealt by a column, so that joining it by that column need not move it again.
+
+    Only a plan that is fixed beforehand tells how its rows are dealt.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return materialize(df.repartition(parts, by))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)

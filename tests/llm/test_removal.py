@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from murmuration.llm import passages, repeats, suffixes
+from murmuration.llm import lines, passages, repeats, suffixes
 from murmuration.llm.lines import drop_repeated_lines
 from murmuration.llm.passages import drop_repeated_passages
 from murmuration.llm.suffixes import drop_repeated_strings, earlier_places
@@ -113,7 +114,8 @@ def test_earlier_places_against_a_dictionary(alphabet):
         assert earlier_places(strings, window).tolist() == expected
 
 
-def test_lines(spark):
+@pytest.mark.parametrize("sizes", [{}, {"filter_bits": 64, "part_text": 500}])
+def test_lines(spark, sizes):
     def key(line):
         return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in line.strip(" \t\n\r\x0b\x0c"))
 
@@ -124,15 +126,29 @@ def test_lines(spark):
                 holders.setdefault(key(line), set()).add(doc)
     expected = []
     for doc, text, *_ in documents():
-        lines = (text or "").split("\n")
-        kept = [x for x in lines if doc is None or min(holders.get(key(x), {doc})) == doc]
-        expected.append((doc, None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept), "rest"))
-    got = drop_repeated_lines(frame(spark))
+        own = (text or "").split("\n")
+        kept = [x for x in own if doc is None or min(holders.get(key(x), {doc})) == doc]
+        expected.append((doc, None if text is None else "\n".join(kept), len(own), len(own) - len(kept), "rest"))
+    got = drop_repeated_lines(frame(spark), **sizes)
     assert got.columns == [*frame(spark).columns, "n_lines", "n_dropped"]
     assert ordered((r.doc_id, r.text, r.n_lines, r.n_dropped, r.rest or "rest") for r in got.collect()) == ordered(expected)
     assert sum(e[3] for e in expected) > 3
 
 
+def test_few_lines_are_suspected_however_many_there_are(spark):
+    """Small filters grow in number with the text; a line held everywhere is sent once per block."""
+    rows = [(i, f"common line\n{i:012d}\nrepeated {i // 2:09d}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc long, text string").select("doc", F.col("text").cast("binary")).repartition(4)
+    for n in (1000, 4000):
+        parts = n // 100
+        held = docs.where(F.col("doc") < n).mapInArrow(lines._blocks(10), lines.BLOCKS).cache()
+        suspected = (held.mapInArrow(lines._send_bits(parts, 1 << 12), lines.SENT).groupBy("part")
+                     .applyInArrow(lines._suspect(1 << 12), lines.SUSPECTED))
+        sent = (held.groupBy("block").cogroup(suspected.groupBy("block"))
+                .applyInArrow(lines._send_suspects(parts), lines.HELD).collect())
+        assert n / 2 < sum(len(r["lines"]) // 8 for r in sent) < 1.2 * n + 8
+
+
 @pytest.mark.parametrize("operator", [drop_repeated_lines, drop_repeated_passages, drop_repeated_strings])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
