@@ -226,8 +226,9 @@ def cross_scored(examples: DataFrame, folds: int = 3, seed: int = 11, max_iter:
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), "indices", "values"), F.lit(folds))
     examples = materialize(examples.withColumn("_fold", fold))
-    parts = [score(examples.where(F.col("_fold") == i), svm_train(examples.where(F.col("_fold") != i), max_iter))
-             for i in range(folds)]
+    with ThreadPoolExecutor(folds) as pool:
+        models = list(pool.map(lambda i: svm_train(examples.where(F.col("_fold") != i), max_iter), range(folds)))
+    parts = [score(examples.where(F.col("_fold") == i), model) for i, model in enumerate(models)]
     return reduce(DataFrame.unionByName, parts).drop("_fold", "prediction")
 
 
