@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -84,9 +85,24 @@ def _fill(points: DataFrame, centres, k: int) -> list[tuple[float, float]]:
 
 
 def _means(points: DataFrame, centres) -> list[tuple[float, float]]:
-    """The mean of each centre's points, without centres that have none."""
-    return _ordered(r[1:] for r in assign(points, centres).groupBy("cluster")
-                    .agg(F.avg("x"), F.avg("y")).collect())  # one row per centre
+    """The mean of each centre's points, in the order of the centres, without those that have none."""
+    rows = assign(points, centres).groupBy("cluster").agg(F.avg("x"), F.avg("y")).collect()  # one row per centre
+    return [(x, y) for _, x, y in sorted(rows)]
+
+
+def _ahead(steps) -> list[tuple[float, float]]:
+    """Where the last few ``steps`` (centres, means of their points) lead to.
+
+    Among many points, centres creep towards their place by ever shorter moves.  The mix of the
+    steps whose moves cancel out best is taken for that place (Anderson acceleration).  After a
+    move longer than the one before, the next centres are simply the means.
+    """
+    centres, means = (np.array(s, dtype=float).reshape(len(steps), -1) for s in zip(*steps))
+    moves = means - centres
+    ahead = means[-1]
+    if len(steps) > 1 and np.linalg.norm(moves[-1]) <= np.linalg.norm(moves[-2]):
+        ahead = ahead - np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1])[0] @ np.diff(means, axis=0)
+    return [(float(x), float(y)) for x, y in ahead.reshape(-1, 2)]
 
 
 def _cells(points: DataFrame, per_axis: int = 200) -> DataFrame:
@@ -104,9 +120,9 @@ def fit_centres(points: DataFrame, k: int = 4, max_iter: int = 40, seed: int = 1
     """Fit k centres on ``x, y`` and return them ordered by ``x``, then ``y``.
 
     Spark's fit on grid cells, weighted by their points, gives the start.  At most
-    ``max_iter`` steps over the points follow, until no centre moves more than ``tol``, so
-    each returned centre lies within about ``tol`` of the mean of its points.  Centres that
-    have not settled by then are an error.
+    ``max_iter`` steps over the points follow, each from where the last ones lead to, until no
+    centre moves more than ``tol``, so each returned centre lies within about ``tol`` of the
+    mean of its points.  Centres that have not settled by then are an error.
 
     A centre without points moves to the point farthest from the others.  There are thus
     fewer than k centres only if there are fewer distinct points, and none without points.
@@ -118,12 +134,16 @@ def fit_centres(points: DataFrame, k: int = 4, max_iter: int = 40, seed: int = 1
     model = KMeans(k=k, maxIter=200, seed=seed, tol=tol / 100, featuresCol="features",
                    weightCol="n").fit(vec)
     centres = _fill(points, [(float(x), float(y)) for x, y in model.clusterCenters()], k)
+    steps = []
     for _ in range(max_iter):
         means = _means(points, centres)
-        if len(means) == len(centres) and all(
-                abs(a - c) + abs(b - d) <= tol for (a, b), (c, d) in zip(means, centres)):
-            return means
-        centres = _fill(points, means, k)
+        if len(means) < len(centres):
+            centres, steps = _fill(points, means, k), []
+            continue
+        if all(abs(a - c) + abs(b - d) <= tol for (a, b), (c, d) in zip(means, centres)):
+            return _ordered(means)
+        steps = [*steps[-5:], (centres, means)]
+        centres = _ahead(steps)
     raise RuntimeError(f"the centres still move after {max_iter} steps")
 
 

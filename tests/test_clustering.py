@@ -74,3 +74,12 @@ def test_centres_settle_for_every_k(spark, tables):
         assert len(means) == k
         for r in means:
             assert abs(r["avg(x)"] - centres[r["cluster"]][0]) + abs(r["avg(y)"] - centres[r["cluster"]][1]) < 1e-3
+
+
+def test_slowly_moving_centres_settle(spark):
+    # made-up points along a line, thinner towards its end: plain steps need hundreds of moves
+    points = spark.range(100_000).selectExpr("id * id / 1e7 as x", "0D as y").cache()
+    centres = cl.fit_centres(points, 8)
+    means = cl.assign(points, centres).groupBy("cluster").agg({"x": "avg"}).collect()
+    assert len(means) == 8
+    assert all(abs(r["avg(x)"] - centres[r["cluster"]][0]) < 1e-3 for r in means)
