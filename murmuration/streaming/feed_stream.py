@@ -8,9 +8,11 @@ query's offsets, so that a stopped query goes on without loss or repetition.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor
@@ -47,22 +49,46 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.load(path)
 
 
-class _Deliveries:
-    """What the deliveries of one status in one micro-batch say together."""
+def _plain(rows: DataFrame, name: str) -> Column:
+    """Numbers and times as BIGINT without nulls, which pandas keeps exactly; others as they are."""
+    kind = rows.schema[name].dataType
+    if isinstance(kind, T.TimestampType):
+        return F.coalesce(F.unix_micros(name), F.lit(0)).alias(name)
+    return F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) if isinstance(kind, T.IntegralType) else F.col(name)
+
+
+def _restored(field: T.StructField, bit: int) -> Column:
+    """The column behind a plain one; ``given_`` tells by ``bit`` whether it has a value."""
+    value = F.timestamp_micros(field.name) if isinstance(field.dataType, T.TimestampType) else F.col(field.name)
+    return F.when(F.col("given_").bitwiseAND(1 << bit) != 0, value.cast(field.dataType)).alias(field.name)
+
 
-    def __init__(self):
-        self.first = None
-        self.count = 0
-        self.values: dict[str, tuple] = {}
+def _times(micros: np.ndarray, given: np.ndarray | bool = True) -> pd.Series:
+    times = np.where(given, micros.astype("datetime64[us]"), np.datetime64("NaT", "us"))
+    return pd.Series(times).dt.tz_localize("UTC")
 
-    def add(self, row: Row, names: list[str]) -> None:
-        self.count += 1
-        if self.first is None or row["_at"] < self.first["_at"]:
-            self.first = row
-        for name in names:
-            value = row[name]
-            if value is not None and (name not in self.values or row["_at"] < self.values[name][0]):
-                self.values[name] = (row["_at"], value)
+
+class _Deliveries:
+    """Deliveries ordered by status, period and arrival, and where each status and period begins."""
+
+    def __init__(self, rows: pd.DataFrame, n_values: int):
+        self.rows = rows = rows.take(np.lexsort((rows["at_"], rows["period_"], rows["id_"])))
+        ids, periods, given = (rows[c].to_numpy() for c in ("id_", "period_", "given_"))
+        new_status = np.append(True, ids[1:] != ids[:-1])
+        new_period = new_status | np.append(True, periods[1:] != periods[:-1])
+        self.statuses, self.periods = np.flatnonzero(new_status), np.flatnonzero(new_period)
+        self.status_of = np.cumsum(new_status)[self.periods] - 1
+        #: for each value, the first delivery in each period that has it (else the number of rows)
+        self.having = [np.minimum.reduceat(np.where(given >> i & 1, np.arange(len(ids)), len(ids)), self.periods)
+                       for i in range(n_values)]
+        self.counts = np.add.reduceat(rows["count_"].to_numpy(), self.periods)
+
+    def needed(self) -> pd.DataFrame:
+        """The deliveries that come first or bring a value first; the others are only counted."""
+        count = np.zeros(len(self.rows), dtype="int64")
+        count[self.periods] = self.counts
+        places = np.unique(np.concatenate([self.periods, *self.having]))
+        return self.rows.assign(count_=count).take(places[places < len(count)])
 
 
 class FirstDeliveries(StatefulProcessor):
@@ -79,37 +105,53 @@ class FirstDeliveries(StatefulProcessor):
         self.repeats = repeats
 
     def init(self, handle) -> None:
-        self.seen = handle.getValueState("seen", "statuses array<struct<id: bigint, first: bigint, known: bigint>>")
+        self.seen = handle.getValueState("seen", "id binary, first binary, known binary")
 
     def handleInputRows(self, key, rows, timerValues):
-        batch: dict[tuple, _Deliveries] = {}
-        for row in rows:
-            batch.setdefault((row["_period"], row["status_id"]), _Deliveries()).add(row, self.values)
-        stored = self.seen.get()
-        seen = {status: (first, known) for status, first, known in stored[0]} if stored else {}
-        watermark = timerValues.getCurrentWatermarkInMs() * 1000 if self.event_time else None
-        changed = False
-        for (_, status), found in sorted(batch.items(), key=lambda item: item[0][0] or 0):
-            row = found.first
-            first, known = seen.get(status, (None, 0))
-            new = {name: found.values[name][1] for i, name in enumerate(self.values)
-                   if name in found.values and not known >> i & 1}
-            arrival = row["_at"] if first is None else first
-            if first is None or new:
-                known |= sum(1 << i for i, name in enumerate(self.values) if name in new)
-                seen[status] = (arrival, known)
-                changed = True
-            elif not self.repeats:
-                continue
-            if watermark and (arrival if self.event_time == "first_received_at" else row["_event"]) < watermark:
-                continue  # its windows are written already
-            yield Row(status_id=status, received_at=row["received_at"],
-                      first_received_at=row["received_at"] + timedelta(microseconds=arrival - row["_at"]),
-                      seen_before=first is not None, n_deliveries=found.count,
-                      **{name: row[name] for name in self.attributes},
-                      **{name: new.get(name) for name in self.values})
-        if changed:
-            self.seen.update(([(status, *state) for status, state in seen.items()],))
+        parts = [_Deliveries(part.assign(count_=1), len(self.values)).needed() for part in rows]
+        batch = _Deliveries(pd.concat(parts), len(self.values))
+        at, given = batch.rows["at_"].to_numpy(), batch.rows["given_"].to_numpy()
+        ids = batch.rows["id_"].to_numpy()[batch.statuses]
+        of, firsts = batch.status_of, batch.periods
+
+        seen_id, seen_first, seen_known = (np.frombuffer(s, dtype="int64") for s in self.seen.get() or (b"", b"", b""))
+        place = np.searchsorted(seen_id, ids)
+        stored = np.isin(ids, seen_id)
+        arrival, known = at[batch.statuses], np.zeros(len(ids), dtype="int64")
+        arrival[stored], known[stored] = seen_first[place[stored]], seen_known[place[stored]]
+
+        seen_before = stored[of] | (firsts != batch.statuses[of])
+        out = {"id_": ids[of], "has_id_": np.full(len(of), key[1]), "received_at": at[firsts],
+               "first_received_at": arrival[of], "seen_before": seen_before, "n_deliveries": batch.counts}
+        out |= {name: batch.rows[name].to_numpy()[firsts] for name in self.attributes}
+        brought = np.zeros(len(of), dtype="int64")
+        for i, (name, having) in enumerate(zip(self.values, batch.having)):
+            new = (having < len(at)) & (having == np.minimum.reduceat(having, np.searchsorted(firsts, batch.statuses))[of])
+            new &= known[of] >> i & 1 == 0
+            column = batch.rows[name].to_numpy()
+            out[name] = np.zeros(len(of), dtype=column.dtype) if column.dtype != object else np.full(len(of), None)
+            out[name][new] = column[having[new]]
+            brought |= new.astype("int64") << i
+        out["given_"] = brought | given[firsts] >> len(self.values) << len(self.values)
+
+        now_known = known.copy()
+        np.bitwise_or.at(now_known, of, brought)
+        if not stored.all() or (now_known != known).any():
+            seen_known = seen_known.copy()
+            seen_known[place[stored]] = now_known[stored]
+            state = [np.insert(old, place[~stored], new[~stored])
+                     for old, new in ((seen_id, ids), (seen_first, arrival), (seen_known, now_known))]
+            self.seen.update(tuple(column.tobytes() for column in state))
+
+        passed = ~seen_before | (brought != 0) | self.repeats
+        if self.event_time:
+            event = out[self.event_time]
+            dated = self.event_time not in self.attributes or (
+                out["given_"] >> len(self.values) + self.attributes.index(self.event_time) & 1 == 1)
+            # windows that end before the watermark are written already
+            passed &= ~(dated & (event < timerValues.getCurrentWatermarkInMs() * 1000))
+            out[self.event_time] = _times(event, dated)
+        yield pd.DataFrame(out)[passed]
 
     def close(self) -> None:
         pass
@@ -117,7 +159,7 @@ class FirstDeliveries(StatefulProcessor):
 
 def first_deliveries(feed: DataFrame, *values: Column | str, attributes: tuple[str, ...] = (),
                      event_time: str | None = None, delay_seconds: int = DELAY_SECONDS, repeats: bool = False,
-                     period_seconds: int | None = None, block_bits: int = 10) -> DataFrame:
+                     period_seconds: int | None = None, block_bits: int = 15) -> DataFrame:
     """A stream of statuses: ``status_id``, ``received_at`` (earliest in this batch),
     ``first_received_at``, ``seen_before``, ``n_deliveries``, ``attributes`` and ``values``.
 
@@ -131,18 +173,35 @@ def first_deliveries(feed: DataFrame, *values: Column | str, attributes: tuple[s
     ``event_time`` (``first_received_at`` or an attribute) lets windows follow, with a
     watermark ``delay_seconds`` behind the feed.  State grows by some 20 bytes per status.
     """
-    at = F.unix_micros("received_at")
-    period = at - F.pmod(at, F.lit(period_seconds * 1_000_000)) if period_seconds else F.lit(None).cast("long")
-    given = feed.select(*attributes, *values)
-    rows = feed.select("status_id", "received_at", at.alias("_at"), period.alias("_period"),
-                       F.unix_micros(event_time if event_time in attributes else "received_at").alias("_event"),
-                       F.shiftright("status_id", block_bits).alias("_block"), *attributes, *values)
+    carried = feed.select(*values, *attributes)
+    names = carried.columns
+    at = F.coalesce(F.unix_micros("received_at"), F.raise_error(F.lit("a delivery without received_at")).cast("long"))
+    period = at - F.pmod(at, F.lit(period_seconds * 1_000_000)) if period_seconds else F.lit(0).cast("long")
+    rows = feed.select("received_at", F.coalesce("status_id", F.lit(0)).alias("id_"), at.alias("at_"),
+                       period.alias("period_"), F.col("status_id").isNotNull().alias("has_id_"), *values, *attributes)
     if event_time:
         rows = rows.withWatermark("received_at", f"{delay_seconds} seconds")
+    given = reduce(Column.bitwiseOR, [F.when(F.col(name).isNotNull(), F.lit(1 << i)).otherwise(0).cast("long")
+                                      for i, name in enumerate(names)], F.lit(0).cast("long"))
+    rows = rows.select("id_", "at_", "period_", "has_id_", given.alias("given_"),
+                       F.shiftright("id_", block_bits).alias("block_"), *[_plain(carried, name) for name in names])
+
+    def kind(name: str, other: T.DataType) -> T.DataType:
+        return T.TimestampType() if name == event_time else other
+
+    plain = rows.select(*names).schema
     schema = T.StructType([
-        T.StructField("status_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
-        T.StructField("first_received_at", T.TimestampType()), T.StructField("seen_before", T.BooleanType()),
-        T.StructField("n_deliveries", T.LongType()), *[T.StructField(f.name, f.dataType) for f in given.schema]])
-    keep = FirstDeliveries(given.columns[len(attributes):], attributes, event_time, repeats)
-    return rows.groupBy("_block").transformWithState(
+        T.StructField("id_", T.LongType()), T.StructField("has_id_", T.BooleanType()),
+        T.StructField("received_at", T.LongType()),
+        T.StructField("first_received_at", kind("first_received_at", T.LongType())),
+        T.StructField("seen_before", T.BooleanType()), T.StructField("n_deliveries", T.LongType()),
+        T.StructField("given_", T.LongType()), *[T.StructField(f.name, kind(f.name, f.dataType)) for f in plain]])
+    keep = FirstDeliveries(names[:len(names) - len(attributes)], attributes, event_time, repeats)
+    passed = rows.groupBy("block_", "has_id_").transformWithStateInPandas(
         keep, schema, "Append", "EventTime" if event_time else "None", eventTimeColumnName=event_time or "")
+    arrival = F.col("first_received_at")
+    return passed.select(
+        F.when(F.col("has_id_"), F.col("id_")).alias("status_id"), F.timestamp_micros("received_at").alias("received_at"),
+        arrival if event_time == "first_received_at" else F.timestamp_micros(arrival).alias("first_received_at"),
+        "seen_before", "n_deliveries",
+        *[F.col(f.name) if f.name == event_time else _restored(f, i) for i, f in enumerate(carried.schema)])

@@ -1,13 +1,17 @@
 """Word weights, sessions, station outliers and late texts on small rows made up for the tests."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
+import pandas as pd
+
 from murmuration.functions.hashing import term_feature
 from murmuration.operators.sentiment import text_margin, word_weights
 from murmuration.operators.sessions import activity_spans, sessions
 from murmuration.operators.stations import mark_outliers
 from murmuration.session import scratch_path
-from murmuration.streaming.feed_stream import StatusLedger
+from murmuration.streaming.feed_stream import FEED_SCHEMA, FirstDeliveries, first_deliveries, read_feed_stream
+from murmuration.streaming.windowed import run_checkpointed
 
 START = datetime(2026, 1, 1)
 
@@ -52,12 +56,45 @@ def test_outliers_need_a_city_time_and_temperature(spark):
 
 
 def test_a_text_that_comes_in_a_later_batch_is_taken(spark):
-    ledger = StatusLedger(spark, scratch_path(spark, "t-late-text"))
-    schema = "status_id long, received_at timestamp, text string"
+    inbox, root = scratch_path(spark, "t-late-inbox"), scratch_path(spark, "t-late-text")
     batches = [[(1, 0, None), (2, 1, "b")], [(1, 5, "a"), (2, 6, "b")], [(1, 9, "a")]]
-    seen = [[(r["status_id"], r["text"], r["seen_before"], r["first_received_at"]) for r in ledger.new_statuses(
-        spark.createDataFrame([(i, START + timedelta(seconds=s), t) for i, s, t in rows], schema), n, ["text"])
-        .orderBy("status_id").collect()] for n, rows in enumerate(batches)]
+    seen, written = [], Counter()
+    for rows in batches:
+        spark.createDataFrame([(i, 1, START, START + timedelta(seconds=s), "en", t) for i, s, t in rows],
+                              FEED_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        statuses = first_deliveries(read_feed_stream(spark, inbox), "text")
+        run_checkpointed(statuses, f"{root}/checkpoint", f"{root}/rows", trigger_seconds=None)
+        now = Counter((r["status_id"], r["text"], r["seen_before"], r["first_received_at"])
+                      for r in spark.read.parquet(f"{root}/rows").collect())
+        seen.append(sorted((now - written).elements()))
+        written = now
     later = START + timedelta(seconds=1)
     assert seen == [[(1, None, False, START), (2, "b", False, later)], [(1, "a", True, START)], []]
-    assert sorted((r["status_id"], r["text"]) for r in ledger.read().collect()) == [(1, "a"), (2, "b")]
+    texts = spark.read.parquet(f"{root}/rows").groupBy("status_id").agg({"text": "min"}).collect()
+    assert sorted(map(tuple, texts)) == [(1, "a"), (2, "b")]
+
+
+def test_deliveries_are_taken_as_columns():
+    class Saved:
+        value = None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    # made-up deliveries of two neighbouring statuses, one of them delivered very often
+    often, other = 2**60 + 1, 2**60 + 2
+    parts = [pd.DataFrame({"id_": [often] * 9999 + [other], "at_": range(start, start + 10000), "period_": 0,
+                           "given_": [0] * 9998 + [1, 1], "text": [None] * 9998 + ["late", "x"]})
+             for start in (20000, 0, 10000)]
+    keep = FirstDeliveries(["text"], (), None, False)
+    keep.seen = Saved()
+
+    def passed():
+        rows = pd.concat(keep.handleInputRows((2**45, True), iter(parts), None))
+        return rows[["id_", "first_received_at", "n_deliveries", "text"]].values.tolist()
+
+    assert passed() == [[often, 0, 29997, "late"], [other, 9999, 3, "x"]]
+    assert passed() == []
