@@ -171,7 +171,7 @@ def first_deliveries(feed: DataFrame, *values: Column | str, attributes: tuple[s
     batch holds both.
 
     ``event_time`` (``first_received_at`` or an attribute) lets windows follow, with a
-    watermark ``delay_seconds`` behind the feed.  State grows by some 20 bytes per status.
+    watermark ``delay_seconds`` behind the feed.  State grows by 24 bytes per status.
     """
     carried = feed.select(*values, *attributes)
     names = carried.columns
