@@ -8,13 +8,16 @@ query's offsets, so that a stopped query goes on without loss or repetition.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor
 
 from murmuration.session import is_file
@@ -31,6 +34,11 @@ FEED_SCHEMA = T.StructType([
 # Redeliveries come up to 90 seconds late; a text they bring still enters its windows.
 DELAY_SECONDS = 90
 
+# Blocks of neighbouring ids are dealt to this many groups, so that ids that lie far apart share groups too.
+GROUPS = 4096
+# Deliveries are packed, and unpacked, in portions of about this size.
+PORTION_ROWS, PORTION_BYTES = 65_536, 64 << 20
+
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                      file_format: str = "parquet") -> DataFrame:
@@ -63,6 +71,36 @@ def _restored(field: T.StructField, bit: int) -> Column:
     return F.when(F.col("given_").bitwiseAND(1 << bit) != 0, value.cast(field.dataType)).alias(field.name)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, whole batches put together into tables of a bounded size."""
+    waiting, n_rows, n_bytes = [], 0, 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows, n_bytes = n_rows + batch.num_rows, n_bytes + batch.nbytes
+        if n_rows >= PORTION_ROWS or n_bytes >= PORTION_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_rows, n_bytes = [], 0, 0
+    if n_rows:
+        yield pa.Table.from_batches(waiting)
+
+
+def _pack(schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Puts deliveries of one group into one row: a state operator in Python is handed its rows one by one."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _portions(batches):
+            group, has_id = (table[c].to_numpy() for c in ("group_", "has_id_"))
+            order = np.lexsort((has_id, group))
+            group, has_id = group[order], has_id[order]
+            starts = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (has_id[1:] != has_id[:-1])))
+            rows = table.select(schema.names).cast(schema).take(order).combine_chunks().to_batches()[0]
+            packed = [rows.slice(start, end - start).serialize().to_pybytes()
+                      for start, end in zip(starts, np.append(starts[1:], len(order)))]
+            yield pa.RecordBatch.from_arrays([pa.array(group[starts]), pa.array(has_id[starts]),
+                                              pa.array(packed, pa.binary())], ["group_", "has_id_", "rows_"])
+
+    return pack
+
+
 def _times(micros: np.ndarray, given: np.ndarray | bool = True) -> pd.Series:
     times = np.where(given, micros.astype("datetime64[us]"), np.datetime64("NaT", "us"))
     return pd.Series(times).dt.tz_localize("UTC")
@@ -94,8 +132,8 @@ class _Deliveries:
 class FirstDeliveries(StatefulProcessor):
     """Passes each status on once, and once more whenever another of its values is known.
 
-    Statuses are kept in blocks of neighbouring ids: ids grow with time, so a micro-batch
-    touches few blocks, and a block holds a bounded number of statuses.
+    Statuses are kept in groups made of blocks of neighbouring ids: ids grow with time, so a
+    micro-batch touches few groups.
     """
 
     def __init__(self, values: list[str], attributes: tuple[str, ...], event_time: str | None, repeats: bool):
@@ -157,9 +195,21 @@ class FirstDeliveries(StatefulProcessor):
         pass
 
 
+class PackedFirstDeliveries(FirstDeliveries):
+    """The same for deliveries that come packed, many in a row."""
+
+    def __init__(self, schema: pa.Schema, *settings):
+        super().__init__(*settings)
+        self.schema = schema
+
+    def handleInputRows(self, key, rows, timerValues):
+        packed = (pa.ipc.read_record_batch(pa.py_buffer(row), self.schema) for part in rows for row in part["rows_"])
+        return super().handleInputRows(key, (table.to_pandas() for table in _portions(packed)), timerValues)
+
+
 def first_deliveries(feed: DataFrame, *values: Column | str, attributes: tuple[str, ...] = (),
                      event_time: str | None = None, delay_seconds: int = DELAY_SECONDS, repeats: bool = False,
-                     period_seconds: int | None = None, block_bits: int = 15) -> DataFrame:
+                     period_seconds: int | None = None, block_bits: int = 18) -> DataFrame:
     """A stream of statuses: ``status_id``, ``received_at`` (earliest in this batch),
     ``first_received_at``, ``seen_before``, ``n_deliveries``, ``attributes`` and ``values``.
 
@@ -183,8 +233,11 @@ def first_deliveries(feed: DataFrame, *values: Column | str, attributes: tuple[s
         rows = rows.withWatermark("received_at", f"{delay_seconds} seconds")
     given = reduce(Column.bitwiseOR, [F.when(F.col(name).isNotNull(), F.lit(1 << i)).otherwise(0).cast("long")
                                       for i, name in enumerate(names)], F.lit(0).cast("long"))
-    rows = rows.select("id_", "at_", "period_", "has_id_", given.alias("given_"),
-                       F.shiftright("id_", block_bits).alias("block_"), *[_plain(carried, name) for name in names])
+    group = F.pmod(F.xxhash64(F.shiftright("id_", block_bits)), F.lit(GROUPS)).alias("group_")
+    rows = rows.select("id_", "at_", "period_", given.alias("given_"), *[_plain(carried, name) for name in names],
+                       group, "has_id_")
+    columns = to_arrow_schema(rows.drop("group_", "has_id_").schema)
+    packed = rows.mapInArrow(_pack(columns), "group_ long, has_id_ boolean, rows_ binary")
 
     def kind(name: str, other: T.DataType) -> T.DataType:
         return T.TimestampType() if name == event_time else other
@@ -196,8 +249,8 @@ def first_deliveries(feed: DataFrame, *values: Column | str, attributes: tuple[s
         T.StructField("first_received_at", kind("first_received_at", T.LongType())),
         T.StructField("seen_before", T.BooleanType()), T.StructField("n_deliveries", T.LongType()),
         T.StructField("given_", T.LongType()), *[T.StructField(f.name, kind(f.name, f.dataType)) for f in plain]])
-    keep = FirstDeliveries(names[:len(names) - len(attributes)], attributes, event_time, repeats)
-    passed = rows.groupBy("block_", "has_id_").transformWithStateInPandas(
+    keep = PackedFirstDeliveries(columns, names[:len(names) - len(attributes)], attributes, event_time, repeats)
+    passed = packed.groupBy("group_", "has_id_").transformWithStateInPandas(
         keep, schema, "Append", "EventTime" if event_time else "None", eventTimeColumnName=event_time or "")
     arrival = F.col("first_received_at")
     return passed.select(

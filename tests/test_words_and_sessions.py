@@ -4,13 +4,16 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from murmuration.functions.hashing import term_feature
 from murmuration.operators.sentiment import text_margin, word_weights
 from murmuration.operators.sessions import activity_spans, sessions
 from murmuration.operators.stations import mark_outliers
 from murmuration.session import scratch_path
-from murmuration.streaming.feed_stream import FEED_SCHEMA, FirstDeliveries, first_deliveries, read_feed_stream
+from murmuration.streaming.feed_stream import (FEED_SCHEMA, GROUPS, FirstDeliveries, first_deliveries,
+                                               read_feed_stream)
+from murmuration.streaming.jobs import StatusIngest
 from murmuration.streaming.windowed import run_checkpointed
 
 START = datetime(2026, 1, 1)
@@ -98,3 +101,18 @@ def test_deliveries_are_taken_as_columns():
 
     assert passed() == [[often, 0, 29997, "late"], [other, 9999, 3, "x"]]
     assert passed() == []
+
+
+def test_ids_that_lie_far_apart_share_groups(spark):
+    inbox, job = scratch_path(spark, "t-far-inbox"), StatusIngest(spark, scratch_path(spark, "t-far"))
+    n = 6000
+    # made-up deliveries, each status twice in the second batch
+    for repeats in (1, 2):
+        far = spark.range(n * repeats).select((F.col("id") % n * 2**40).alias("status_id"), F.lit(1).cast("long").alias("user_id"),
+                                              F.lit(START).alias("created_at"), F.lit(START).alias("received_at"),
+                                              F.lit("en").alias("lang"), F.lit("a").alias("text"))
+        far.coalesce(1).write.mode("append").parquet(inbox)
+        query = job.run(read_feed_stream(spark, inbox), trigger_seconds=None)
+    kept = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    assert 0 < kept <= GROUPS < n
+    assert job.written().count() == job.result().count() == n
