@@ -31,12 +31,19 @@ def _one(name: str = "n") -> Column:
 
 
 def _tags() -> Column:
-    return hashtags("text", null_as_empty=False).alias("tags")
+    """A text's hashtags in one string, which passes through a state operator faster than a
+    list.  No hashtag has a space in it."""
+    return F.array_join(hashtags("text", null_as_empty=False), " ").alias("tags")
+
+
+def _tag_list() -> Column:
+    """The list of hashtags that ``_tags`` joined; null if there is none."""
+    return F.when(F.col("tags") != "", F.split("tags", " ")).alias("tags")
 
 
 def _tag_rows(feed: DataFrame) -> DataFrame:
     return (first_deliveries(feed, _tags(), event_time="first_received_at")
-            .select("first_received_at", F.explode("tags").alias("tag"), _one()))
+            .select("first_received_at", F.explode(_tag_list()).alias("tag"), _one()))
 
 
 def trending_job(spark: SparkSession, root: str, k: int = TOP_K) -> WindowJob:
@@ -57,6 +64,7 @@ def trending_sentiment_job(spark: SparkSession, root: str, weights: DataFrame, k
     def rows(feed: DataFrame) -> DataFrame:
         positive = (text_margin("text", weights) > 0).cast("long").alias("n_positive")
         each = (first_deliveries(feed, _tags(), positive, event_time="first_received_at")
+                .select("first_received_at", "n_positive", _tag_list())
                 .select("*", F.explode(F.array_distinct("tags")).alias("tag")))
         uses = F.size(F.filter("tags", lambda t: t == F.col("tag"))).cast("long")
         return each.select("first_received_at", "tag", uses.alias("n"), _one("n_posts"), "n_positive")
@@ -83,7 +91,7 @@ class EventTimeTrending(WindowJob):
         def rows(feed: DataFrame) -> DataFrame:
             statuses = first_deliveries(feed, _tags(), attributes=("created_at",), event_time="created_at",
                                         delay_seconds=lateness_seconds + DELAY_SECONDS)
-            return statuses.where(~self.is_late).select("created_at", F.explode("tags").alias("tag"), _one())
+            return statuses.where(~self.is_late).select("created_at", F.explode(_tag_list()).alias("tag"), _one())
 
         super().__init__(spark, root, rows=rows, ts="created_at", keys=["tag"], measures=["n"],
                          finish=lambda windows: trending(windows, k), ranked=True)
@@ -165,7 +173,7 @@ class HashtagLeader(AppendJob):
     def rows(self, feed: DataFrame) -> DataFrame:
         return (first_deliveries(feed, _tags(), repeats=True, period_seconds=3600)
                 .select(pane_start("received_at", 3600).alias("run_hour"), "n_deliveries",
-                        (~F.col("seen_before")).cast("long").alias("is_new"), "tags"))
+                        (~F.col("seen_before")).cast("long").alias("is_new"), _tag_list()))
 
     def result(self) -> DataFrame:
         """One row per run: its hour of arrival, rows, new statuses, all statuses so far, and

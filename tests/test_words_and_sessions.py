@@ -13,7 +13,7 @@ from murmuration.operators.stations import mark_outliers
 from murmuration.session import scratch_path
 from murmuration.streaming.feed_stream import (FEED_SCHEMA, GROUPS, FirstDeliveries, first_deliveries,
                                                read_feed_stream)
-from murmuration.streaming.jobs import StatusIngest
+from murmuration.streaming.jobs import StatusIngest, _tag_list, _tags
 from murmuration.streaming.windowed import run_checkpointed
 
 START = datetime(2026, 1, 1)
@@ -116,3 +116,11 @@ def test_ids_that_lie_far_apart_share_groups(spark):
     kept = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
     assert 0 < kept <= GROUPS < n
     assert job.written().count() == job.result().count() == n
+
+
+def test_hashtags_pass_as_one_string(spark):
+    texts = ["#a #a x #b,c", "#", "#\t#x  #", "x", "", "  ", None]
+    joined = spark.createDataFrame([(t,) for t in texts], "text string").select(_tags())
+    assert joined.schema["tags"].dataType.typeName() == "string"
+    assert [r["tags"] for r in joined.select(_tag_list()).collect()] == [
+        ["#a", "#a", "#b,c"], ["#"], ["#\t#x", "#"], None, None, None, None]
