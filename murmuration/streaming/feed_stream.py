@@ -38,6 +38,8 @@ DELAY_SECONDS = 90
 GROUPS = 4096
 # Deliveries are packed, and unpacked, in portions of about this size.
 PORTION_ROWS, PORTION_BYTES = 65_536, 64 << 20
+# A pack has about this size at most, since a batch that Spark hands to Python is limited by its number of rows.
+PACK_BYTES = 64 << 10
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -91,7 +93,10 @@ def _pack(schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             group, has_id = (table[c].to_numpy() for c in ("group_", "has_id_"))
             order = np.lexsort((has_id, group))
             group, has_id = group[order], has_id[order]
-            starts = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (has_id[1:] != has_id[:-1])))
+            new_group = np.append(True, (group[1:] != group[:-1]) | (has_id[1:] != has_id[:-1]))
+            place = np.arange(len(order))
+            place -= np.maximum.accumulate(np.where(new_group, place, 0))
+            starts = np.flatnonzero(place % max(1, PACK_BYTES * len(order) // table.nbytes) == 0)
             rows = table.select(schema.names).cast(schema).take(order).combine_chunks().to_batches()[0]
             packed = [rows.slice(start, end - start).serialize().to_pybytes()
                       for start, end in zip(starts, np.append(starts[1:], len(order)))]

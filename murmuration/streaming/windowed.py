@@ -22,13 +22,15 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 @contextmanager
 def state_settings(spark: SparkSession) -> Iterator[None]:
     """Keep state in RocksDB, in as many partitions as the cluster has cores, and hand rows to
-    Python in batches of a bounded size.
+    Python in batches of a bounded number.  A limit in bytes makes Spark add up the size of the
+    batch for every row, which takes longer than handing the row over.
 
     A query's number of state partitions is fixed when it first starts.
     """
     settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE,
                 "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-                "spark.sql.execution.arrow.maxBytesPerBatch": "64MB"}
+                "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+                "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}  # no limit
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
